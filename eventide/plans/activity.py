@@ -141,3 +141,87 @@ def approx_heavy_users(spark: SparkSession, root: str, share: float = 0.01) -> D
     per_user = rows.groupBy("userId").agg(F.count(F.lit(1)).alias("approx_messages"))
     total = per_user.agg(F.sum("approx_messages")).first()[0] or 0
     return per_user.where(F.col("approx_messages") >= F.lit(share * total))
+
+
+# --- Reference SQL (DuckDB, tables as views under their own names) -----------------------------
+# Each statement restates one job above in plain SQL over the raw tables; the
+# tests run both and compare.
+
+DECODED_ACTIVITY_SQL = """
+SELECT partition, "offset", CAST(json_extract_string(s, '$.userId') AS BIGINT) AS userId, timestamp AS ts,
+       epoch_us(timestamp) // 1000 AS t_ms
+FROM (SELECT DISTINCT partition, "offset", timestamp, decode(value) AS s
+      FROM activity_topic WHERE value IS NOT NULL AND octet_length(value) > 0)
+WHERE json_valid(s) AND json_type(s) = 'OBJECT'
+  AND json_type(s, '$.userId') IN ('BIGINT', 'UBIGINT')
+  AND try_cast(json_extract_string(s, '$.userId') AS BIGINT) IS NOT NULL
+"""
+
+DECODE_ACTIVITY_SQL = f"SELECT partition, \"offset\", userId, ts FROM ({DECODED_ACTIVITY_SQL})"
+
+ACTIVITY_WINDOWS_SQL = f"""
+SELECT userId, t_ms // 10000 * 10000 AS start_ms, t_ms // 10000 * 10000 + 9999 AS end_ms, count(*) AS n
+FROM ({DECODED_ACTIVITY_SQL}) GROUP BY ALL
+"""
+
+ACTIVITY_WINDOWS_DAILY_SQL = f"""
+SELECT userId, t_ms // 86400000 * 86400000 AS start_ms, t_ms // 86400000 * 86400000 + 86399999 AS end_ms,
+       count(*) AS n
+FROM ({DECODED_ACTIVITY_SQL}) GROUP BY ALL
+"""
+
+WINDOW_STREAKS_SQL = f"""
+WITH a AS (SELECT DISTINCT userId, t_ms // 10000 AS w FROM ({DECODED_ACTIVITY_SQL})),
+g AS (SELECT *, w - row_number() OVER (PARTITION BY userId ORDER BY w) AS island FROM a)
+SELECT userId, w * 10000 AS start_ms, w * 10000 + 9999 AS end_ms,
+       row_number() OVER (PARTITION BY userId, island ORDER BY w) AS streak
+FROM g
+"""
+
+USER_DAILY_STREAKS_SQL = f"""
+WITH a AS (SELECT DISTINCT userId, t_ms // 86400000 AS w FROM ({DECODED_ACTIVITY_SQL})),
+g AS (SELECT *, w - row_number() OVER (PARTITION BY userId ORDER BY w) AS island FROM a)
+SELECT userId, w * 86400000 AS start_ms, w * 86400000 + 86399999 AS end_ms,
+       row_number() OVER (PARTITION BY userId, island ORDER BY w) AS streak
+FROM g
+"""
+
+USER_STREAKS_NESTED_SQL = f"""
+SELECT {{'userId': userId, 'startTimestamp': start_ms, 'endTimestamp': end_ms}} AS userActivity, streak
+FROM ({WINDOW_STREAKS_SQL})
+"""
+
+LATEST_STREAKS_SQL = f"""
+SELECT userId, max(end_ms) AS end_ms, arg_max(streak, end_ms) AS streak FROM ({WINDOW_STREAKS_SQL}) GROUP BY userId
+"""
+
+LONGEST_STREAK_SQL = f"""
+SELECT userId, max(streak) AS longest, arg_min(end_ms, (-streak, end_ms)) AS end_ms,
+       count(*) FILTER (WHERE streak = 1) AS runs
+FROM ({WINDOW_STREAKS_SQL}) GROUP BY userId
+"""
+
+STREAK_HISTOGRAM_SQL = f"""
+WITH r AS (SELECT userId, start_ms - (streak - 1) * 10000 AS run_start, max(streak) AS length
+           FROM ({WINDOW_STREAKS_SQL}) GROUP BY ALL)
+SELECT length, count(*) AS runs FROM r GROUP BY length
+"""
+
+TOP_STREAK_USERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY longest DESC, userId) AS INTEGER) AS rank, userId, longest
+FROM (SELECT userId, max(streak) AS longest FROM ({WINDOW_STREAKS_SQL}) GROUP BY userId)
+ORDER BY longest DESC, userId LIMIT 100
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+WITH d AS ({DECODED_ACTIVITY_SQL}),
+l AS (SELECT userId, max(streak) AS longest_streak FROM ({WINDOW_STREAKS_SQL}) GROUP BY userId)
+SELECT d.userId, count(*) AS messages, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(DISTINCT t_ms // 10000) AS active_windows, any_value(l.longest_streak) AS longest_streak
+FROM d JOIN l USING (userId) GROUP BY d.userId
+"""
+
+HOURLY_ACTIVE_USERS_SQL = f"""
+SELECT t_ms // 3600000 * 3600000 AS start_ms, count(*) AS messages, count(DISTINCT userId) AS users
+FROM ({DECODED_ACTIVITY_SQL}) GROUP BY 1
+"""

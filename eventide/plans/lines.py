@@ -145,3 +145,89 @@ def prefix_count(spark: SparkSession, root: str, prefix: str = "N") -> DataFrame
     """Occurrences of each whole line that starts with ``prefix``."""
     lines = _text(spark, root).where(F.col("value").startswith(prefix))
     return lines.groupBy(F.col("value").alias("line")).agg(F.count(F.lit(1)).alias("n"))
+
+
+# --- Reference SQL (DuckDB, tables as views under their own names) -----------------------------
+
+_INT = r"'^\s*[+-]?[0-9]+\s*$'"
+
+DECODE_PAIRS_SQL = f"""
+SELECT line_id, key, value FROM (
+  SELECT line_id, try_cast(trim(split_part(value, ',', 1), ' \t\n\r') AS BIGINT) AS key,
+         try_cast(trim(split_part(value, ',', 2), ' \t\n\r') AS BIGINT) AS value
+  FROM pair_lines
+  WHERE len(string_split(value, ',')) >= 2
+    AND regexp_matches(split_part(value, ',', 1), {_INT})
+    AND regexp_matches(split_part(value, ',', 2), {_INT}))
+WHERE key IS NOT NULL AND value IS NOT NULL
+"""
+
+COUNT_WINDOW_PAIRS_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY line_id) - 1 AS pos FROM ({DECODE_PAIRS_SQL}))
+SELECT key, pos // 10 AS batch_no, list(value ORDER BY pos) AS "values", CAST(sum(value) AS BIGINT) AS total
+FROM p GROUP BY key, pos // 10 HAVING count(*) = 10
+"""
+
+COUNT_WINDOW_PENDING_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY line_id) - 1 AS pos FROM ({DECODE_PAIRS_SQL}))
+SELECT key, pos // 10 AS next_batch_no, list(value ORDER BY pos) AS pending
+FROM p GROUP BY key, pos // 10 HAVING count(*) < 10
+"""
+
+PAIR_KEY_COUNTS_SQL = f"""
+SELECT key, count(*) AS n, CAST(sum(value) AS DECIMAL(38, 0)) AS total FROM ({DECODE_PAIRS_SQL}) GROUP BY key
+"""
+
+DECODE_PROFIT_SQL = f"""
+SELECT line_id, arrived, split_part(value, ',', 2) AS "month", split_part(value, ',', 3) AS category,
+       split_part(value, ',', 4) AS product,
+       CAST(trim(split_part(value, ',', 5), ' \t\n\r') AS INTEGER) AS profit, 1 AS n
+FROM profit_lines
+WHERE len(string_split(value, ',')) >= 5 AND regexp_matches(split_part(value, ',', 5), {_INT})
+  AND try_cast(trim(split_part(value, ',', 5), ' \t\n\r') AS INTEGER) IS NOT NULL
+"""
+
+PROFIT_BY_MONTH_CATEGORY_SQL = f"""
+SELECT "month", category, CAST(sum(profit) AS BIGINT) AS total, count(*) AS n, count(DISTINCT product) AS products
+FROM ({DECODE_PROFIT_SQL}) GROUP BY ALL
+"""
+
+PROFIT_DAILY_BY_MONTH_SQL = f"""
+SELECT "month", (epoch_us(arrived) // 1000) // 86400000 * 86400000 AS start_ms,
+       (epoch_us(arrived) // 1000) // 86400000 * 86400000 + 86399999 AS end_ms,
+       arg_min(category, line_id) AS category, arg_min(product, line_id) AS product,
+       CAST(sum(profit) AS BIGINT) AS total, count(*) AS n, sum(profit) / count(*) AS average
+FROM ({DECODE_PROFIT_SQL}) GROUP BY 1, 2, 3
+"""
+
+MONTHLY_PROFIT_SQL = PROFIT_DAILY_BY_MONTH_SQL.replace("86400000", "2000").replace("86399999", "1999")
+
+DECODE_NUMBERS_SQL = f"""
+SELECT line_id, arrived, CAST(trim(value, ' \t\n\r') AS INTEGER) AS value FROM number_lines
+WHERE regexp_matches(value, {_INT}) AND try_cast(trim(value, ' \t\n\r') AS INTEGER) IS NOT NULL
+"""
+
+EVEN_ODD_SQL = f"""
+SELECT line_id, value, CASE WHEN value % 2 = 0 THEN 'even' ELSE 'odd' END AS label FROM ({DECODE_NUMBERS_SQL})
+"""
+
+ROUTE_NUMBER_LABELS_SQL = f"""
+SELECT label, count(*) AS n, CAST(sum(value) AS BIGINT) AS total FROM (
+  SELECT value, unnest(list_filter([CASE WHEN value % 2 = 0 THEN 'even' ELSE 'odd' END,
+                                    CASE WHEN value < 0 THEN 'negative' END,
+                                    CASE WHEN value = 0 THEN 'zero' END], lambda x: x IS NOT NULL)) AS label
+  FROM ({DECODE_NUMBERS_SQL}))
+GROUP BY label
+"""
+
+COUNT_BY_LINE_SQL = "SELECT value AS line, count(*) AS n FROM text_lines GROUP BY value"
+
+LINES_STARTING_WITH_N_SQL = "SELECT line_id, value FROM text_lines WHERE starts_with(value, 'N')"
+
+PREFIX_COUNT_SQL = "SELECT value AS line, count(*) AS n FROM text_lines WHERE starts_with(value, 'N') GROUP BY value"
+
+BATCHES_OF_TEN_SQL = f"""
+SELECT '(' || list_aggregate(list_transform("values", lambda v: ' ' || CAST(v AS VARCHAR)), 'string_agg', '')
+       || ',' || CAST(total AS VARCHAR) || ')' AS value
+FROM ({COUNT_WINDOW_PAIRS_SQL})
+"""

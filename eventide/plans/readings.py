@@ -123,3 +123,86 @@ def iterate_offsets_mod_six(spark: SparkSession, root: str, target: int = 10,
     seeds = records.withColumn("seed", F.pmod("offset", F.lit(6))).withColumn("value", F.col("seed"))
     out = iterate_until(seeds, "value", lambda v: v + 1, lambda v: v == target, max_steps=max_steps)
     return out.select("partition", "offset", "seed", "value", F.col("steps").cast("int").alias("steps"))
+
+
+# --- Reference SQL (DuckDB, tables as views under their own names) -----------------------------
+
+_INT = r"'^\s*[+-]?[0-9]+\s*$'"
+
+DECODED_READINGS_SQL = f"""
+SELECT partition, "offset", decode(key) AS sensor, timestamp AS arrival,
+       CAST(trim(split_part(s, ',', 1), ' \t\n\r') AS BIGINT) AS event_ms,
+       CAST(trim(split_part(s, ',', 2), ' \t\n\r') AS INTEGER) AS reading
+FROM (SELECT DISTINCT partition, "offset", key, timestamp, decode(value) AS s FROM reading_topic
+      WHERE value IS NOT NULL)
+WHERE len(string_split(s, ',')) >= 2
+  AND regexp_matches(split_part(s, ',', 1), {_INT}) AND regexp_matches(split_part(s, ',', 2), {_INT})
+  AND try_cast(trim(split_part(s, ',', 1), ' \t\n\r') AS BIGINT) IS NOT NULL
+  AND try_cast(trim(split_part(s, ',', 2), ' \t\n\r') AS INTEGER) IS NOT NULL
+"""
+
+DECODE_READINGS_SQL = f"""
+SELECT partition, "offset", arrival, event_ms, make_timestamp(event_ms * 1000) AS event_time, reading
+FROM ({DECODED_READINGS_SQL})
+"""
+
+READING_WINDOW_SUM_SQL = f"""
+SELECT event_ms // 5000 * 5000 AS start_ms, event_ms // 5000 * 5000 + 4999 AS end_ms,
+       CAST(sum(reading) AS BIGINT) AS total, count(*) AS n
+FROM ({DECODED_READINGS_SQL}) GROUP BY ALL
+"""
+
+READING_HOURLY_SUM_SQL = f"""
+SELECT event_ms // 3600000 * 3600000 AS start_ms, event_ms // 3600000 * 3600000 + 3599999 AS end_ms,
+       CAST(sum(reading) AS BIGINT) AS total
+FROM ({DECODED_READINGS_SQL}) GROUP BY ALL
+"""
+
+SENSOR_MINUTE_SUM_SQL = f"""
+SELECT sensor, event_ms // 60000 * 60000 AS start_ms, event_ms // 60000 * 60000 + 59999 AS end_ms,
+       CAST(sum(reading) AS BIGINT) AS total, count(*) AS n
+FROM ({DECODED_READINGS_SQL}) GROUP BY ALL
+"""
+
+SENSOR_BATCHES_SQL = f"""
+WITH x AS (SELECT *, row_number() OVER (PARTITION BY sensor ORDER BY arrival, partition, "offset") - 1 AS pos
+           FROM ({DECODED_READINGS_SQL}) WHERE sensor IS NOT NULL)
+SELECT sensor, pos // 100 AS batch_no, arg_min(partition, pos) AS first_partition,
+       arg_min("offset", pos) AS first_offset, arg_max(partition, pos) AS last_partition,
+       arg_max("offset", pos) AS last_offset, CAST(sum(reading) AS BIGINT) AS total
+FROM x GROUP BY ALL HAVING count(*) = 100
+"""
+
+_SEEN_SQL = f"""
+SELECT *, max(event_ms) OVER (ORDER BY arrival, partition, "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen_ms
+FROM ({DECODED_READINGS_SQL})
+"""
+
+READING_LATE_ROWS_SQL = f"""
+SELECT partition, "offset", event_ms, reading, event_ms // 5000 * 5000 AS window_start_ms, max_seen_ms
+FROM ({_SEEN_SQL}) WHERE max_seen_ms >= event_ms // 5000 * 5000 + 5000
+"""
+
+
+def _on_time_sql(delay_ms: int) -> str:
+    return f"""
+SELECT event_ms // 5000 * 5000 AS start_ms, event_ms // 5000 * 5000 + 4999 AS end_ms,
+       CAST(sum(reading) AS BIGINT) AS total
+FROM ({_SEEN_SQL})
+WHERE max_seen_ms IS NULL OR max_seen_ms < event_ms // 5000 * 5000 + {5000 + delay_ms}
+GROUP BY ALL
+"""
+
+
+READING_WINDOW_SUM_STRICT_SQL = _on_time_sql(0)
+READING_WINDOW_SUM_DELAYED_SQL = _on_time_sql(60_000)
+
+ITERATE_OFFSETS_MOD_SIX_SQL = """
+WITH RECURSIVE seeds AS (SELECT DISTINCT partition, "offset", "offset" % 6 AS seed FROM reading_topic),
+loop(partition, "offset", seed, value, steps) AS (
+  SELECT partition, "offset", seed, seed, 0 FROM seeds
+  UNION ALL
+  SELECT partition, "offset", seed, value + 1, steps + 1 FROM loop WHERE value <> 10)
+SELECT partition, "offset", seed, value, CAST(steps AS INTEGER) AS steps FROM loop WHERE value = 10
+"""

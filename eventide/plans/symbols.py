@@ -136,3 +136,95 @@ def pattern_counts_per_hour(spark: SparkSession, root: str) -> DataFrame:
     hour = (F.col("start_ms") - F.pmod("start_ms", F.lit(HOUR_MS))).alias("hour_start_ms")
     return m.groupBy("pattern", hour).agg(F.count(F.lit(1)).alias("matches"),
                                           F.avg(F.col("end_ms") - F.col("start_ms")).alias("mean_span_ms"))
+
+
+# --- Reference SQL (DuckDB, tables as views under their own names) -----------------------------
+
+SYMBOL_EVENTS_SQL = """
+SELECT DISTINCT partition, "offset", decode(key) AS device, decode(value) AS symbol, timestamp AS ts,
+       epoch_us(timestamp) // 1000 AS t_ms
+FROM symbol_topic
+"""
+
+DECODE_SYMBOLS_SQL = f"""
+SELECT partition, "offset", device, symbol, ts, row_number() OVER (ORDER BY ts, partition, "offset") - 1 AS seq
+FROM ({SYMBOL_EVENTS_SQL})
+"""
+
+COUNT_BY_SYMBOL_SQL = f"SELECT device, symbol, count(*) AS n FROM ({SYMBOL_EVENTS_SQL}) GROUP BY ALL"
+
+
+def _numbered(keyed: bool) -> str:
+    part = "PARTITION BY device" if keyed else ""
+    where = "WHERE device IS NOT NULL" if keyed else ""
+    return f"""
+SELECT *, row_number() OVER ({part} ORDER BY ts, partition, "offset") AS rn,
+       min(CASE WHEN symbol = 'b' THEN rn0 END) OVER ({part} ORDER BY ts, partition, "offset"
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_b_rn
+FROM (SELECT *, row_number() OVER ({part} ORDER BY ts, partition, "offset") AS rn0
+      FROM ({SYMBOL_EVENTS_SQL}) {where})
+"""
+
+
+def _pairs_sql(keyed: bool, bound: str) -> str:
+    dev = "a.device," if keyed else ""
+    on_dev = "AND b.device = a.device" if keyed else ""
+    return f"""
+WITH e AS ({_numbered(keyed)})
+SELECT {dev} a.rn AS arn, b.rn AS brn, a.partition AS start_partition, a."offset" AS start_offset,
+       b.partition AS end_partition, b."offset" AS end_offset, a.t_ms AS start_ms, b.t_ms AS end_ms,
+       a.symbol AS a_symbol, b.symbol AS b_symbol
+FROM e AS a JOIN e AS b ON b.rn = a.next_b_rn {on_dev}
+WHERE a.symbol = 'a' {bound}
+"""
+
+
+FOLLOWED_BY_UNKEYED_SQL = f"""
+SELECT start_partition, start_offset, end_partition, end_offset, start_ms, end_ms
+FROM ({_pairs_sql(False, "AND b.t_ms - a.t_ms < 10000")})
+"""
+
+FOLLOWED_BY_PER_DEVICE_SQL = f"""
+SELECT device, start_partition, start_offset, end_partition, end_offset, start_ms, end_ms,
+       MAP {{'start': [a_symbol], 'end': [b_symbol]}} AS match
+FROM ({_pairs_sql(True, "AND b.t_ms - a.t_ms < 10000")})
+"""
+
+
+def _thrice_sql(keyed: bool, pair_bound: str, match_bound: str) -> str:
+    dev = "p1.device," if keyed else ""
+    same = "AND p2.device = p1.device" if keyed else ""
+    same3 = "AND p3.device = p1.device" if keyed else ""
+    return f"""
+WITH p AS ({_pairs_sql(keyed, pair_bound)})
+SELECT {dev} p1.start_partition, p1.start_offset, p3.end_partition, p3.end_offset, p1.start_ms, p3.end_ms,
+       MAP {{'start': [p1.a_symbol, p2.a_symbol, p3.a_symbol], 'end': [p1.b_symbol, p2.b_symbol, p3.b_symbol]}} AS match
+FROM p AS p1 JOIN p AS p2 ON p2.arn = p1.brn + 1 {same} JOIN p AS p3 ON p3.arn = p2.brn + 1 {same3}
+WHERE TRUE {match_bound}
+"""
+
+
+REPEATED_PAIRS_PER_DEVICE_SQL = _thrice_sql(True, "AND b.t_ms - a.t_ms < 10000", "")
+REPEATED_PAIRS_MATCH_SCOPE_SQL = _thrice_sql(True, "", "AND p3.end_ms - p1.start_ms < 10000")
+REPEATED_PAIRS_UNBOUNDED_SQL = _thrice_sql(True, "", "")
+
+TIMED_OUT_STARTS_SQL = f"""
+WITH e AS ({_numbered(True)})
+SELECT a.device, a.partition, a."offset", a.t_ms AS start_ms, b.t_ms AS next_b_ms
+FROM e AS a LEFT JOIN e AS b ON b.rn = a.next_b_rn AND b.device = a.device
+WHERE a.symbol = 'a' AND (b.t_ms IS NULL OR b.t_ms - a.t_ms >= 10000)
+"""
+
+SYMBOL_PATTERNS_SQL = f"""
+SELECT 'pair' AS pattern, start_partition, start_offset, end_partition, end_offset, start_ms, end_ms,
+       MAP {{'start': [a_symbol], 'end': [b_symbol]}} AS match
+FROM ({_pairs_sql(False, "AND b.t_ms - a.t_ms < 10000")})
+UNION ALL
+SELECT 'thrice' AS pattern, * FROM ({_thrice_sql(False, "AND b.t_ms - a.t_ms < 10000", "")})
+"""
+
+PATTERN_COUNTS_PER_HOUR_SQL = f"""
+SELECT pattern, start_ms // 3600000 * 3600000 AS hour_start_ms, count(*) AS matches,
+       avg(end_ms - start_ms) AS mean_span_ms
+FROM ({SYMBOL_PATTERNS_SQL}) GROUP BY ALL
+"""

@@ -78,3 +78,40 @@ def out_of_order_records(spark: SparkSession, root: str) -> DataFrame:
 def topic_replay_rows(spark: SparkSession, root: str) -> DataFrame:
     """The activity topic from its earliest offset, each record once, envelope unchanged."""
     return dedupe_records(read_topic(spark, root, "activity_topic"))
+
+
+# --- Reference SQL (DuckDB, tables as views under their own names) -----------------------------
+
+_ALL_TOPICS = "(SELECT * FROM activity_topic UNION ALL SELECT * FROM symbol_topic UNION ALL SELECT * FROM reading_topic)"
+
+DEDUPE_ENVELOPES_SQL = f"""
+SELECT key, value, topic, partition, "offset", timestamp, timestampType, count(*) AS copies
+FROM {_ALL_TOPICS} GROUP BY ALL
+"""
+
+PARTITION_OFFSET_RANGES_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM {_ALL_TOPICS})
+SELECT topic, partition, min("offset") AS earliest, max("offset") AS latest, count(*) AS records,
+       max("offset") - min("offset") + 1 - count(*) AS missing, min(timestamp) AS first_ts, max(timestamp) AS last_ts
+FROM r GROUP BY ALL
+"""
+
+TOPIC_FROM_TIMESTAMP_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", timestamp, value FROM activity_topic),
+s AS (SELECT partition, min("offset") AS start FROM r WHERE timestamp >= TIMESTAMPTZ '2024-03-11 00:00:00+00'
+      GROUP BY partition)
+SELECT r.partition, r."offset", r.timestamp, r.value FROM r JOIN s USING (partition) WHERE r."offset" >= s.start
+"""
+
+OUT_OF_ORDER_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", timestamp
+           FROM (SELECT * FROM activity_topic UNION ALL SELECT * FROM reading_topic)),
+x AS (SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM r)
+SELECT topic, partition, "offset", timestamp, (epoch_us(prior) - epoch_us(timestamp)) // 1000 AS lag_ms
+FROM x WHERE prior > timestamp
+"""
+
+TOPIC_REPLAY_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", timestamp, timestampType FROM activity_topic
+"""
