@@ -231,3 +231,26 @@ SELECT '(' || list_aggregate(list_transform("values", lambda v: ' ' || CAST(v AS
        || ',' || CAST(total AS VARCHAR) || ')' AS value
 FROM ({COUNT_WINDOW_PAIRS_SQL})
 """
+
+
+def prefix_count_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Count lines starting with N and write ``line n`` as unquoted text, replacing the output folder.
+
+    Returns the written rows read back as ``line, n``.
+    """
+    from eventide.sinks.text import write_delimited
+    from eventide.streaming.runner import new_job_dir
+    path = out or new_job_dir(spark, "prefix-count") + "/out"
+    write_delimited(prefix_count(spark, root), path, sep=" ")
+    text = spark.read.text(path)
+    parts = F.regexp_extract("value", r"^(.*) ([0-9]+)$", 1), F.regexp_extract("value", r"^(.*) ([0-9]+)$", 2)
+    return text.select(parts[0].alias("line"), parts[1].cast("bigint").alias("n"))
+
+
+def monthly_profit_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Monthly profit per 2-second arrival window, also written as ``(month,category,product,total,n)`` lines."""
+    from eventide.sinks.text import write_lines
+    from eventide.streaming.runner import new_job_dir
+    rollup = monthly_profit(spark, root)
+    write_lines(monthly_profit_text(rollup), out or new_job_dir(spark, "monthly-profit") + "/out")
+    return rollup

@@ -70,3 +70,166 @@ def profit_lines_ingest(spark: SparkSession, root: str, job_dir: str | None = No
                            f"{job}/typed", f"{job}/quarantine", f"{job}/checkpoint")
     run_to_end(q)
     return landing.read_landed(spark, f"{job}/typed", cols)
+
+
+# --- stateful stream jobs ---------------------------------------------------------------------
+
+from eventide.operators.count_window import render_group
+from eventide.operators.routing import by_label, parity_rules, route
+from eventide.streaming import incremental, stateful
+from eventide.streaming.runner import use_rocksdb, write_batch
+
+STREAK_WINDOW_MS = 10_000
+DAY_MS = 86_400_000
+# How far past a window's end the newest arrival must be before the window is final.
+ACTIVITY_DELAY_MS = 3_600_000
+
+
+def _pair_rows_stream(spark: SparkSession, root: str) -> DataFrame:
+    return dec.decode_pairs(read_lines_stream(spark, source_glob(root, "pair_lines")))
+
+
+def _append_parquet(df: DataFrame, job: str, trigger: dict | None = None):
+    return (df.writeStream.format("parquet").option("path", f"{job}/sink")
+            .option("checkpointLocation", f"{job}/checkpoint").outputMode("append")
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def count_window_stream(spark: SparkSession, root: str, job_dir: str | None = None, n: int = 10) -> DataFrame:
+    """Groups of ten values per key from arriving key,value files; unfinished groups wait in state."""
+    job = job_dir or new_job_dir(spark, "count-window")
+    use_rocksdb(spark)
+    run_to_end(_append_parquet(stateful.count_window_stream(_pair_rows_stream(spark, root), n), job))
+    return spark.read.parquet(f"{job}/sink")
+
+
+def batches_of_ten(spark: SparkSession, root: str, job_dir: str | None = None, n: int = 10) -> DataFrame:
+    """Full groups of ten per key written as ``'( v1 ... v10,total)'`` text lines."""
+    job = job_dir or new_job_dir(spark, "batches-of-ten")
+    use_rocksdb(spark)
+    groups = stateful.count_window_stream(_pair_rows_stream(spark, root), n)
+    text = groups.select(render_group(F.col("values"), F.col("total")).alias("value"))
+    q = (text.writeStream.format("text").option("path", f"{job}/text")
+         .option("checkpointLocation", f"{job}/checkpoint").outputMode("append")
+         .trigger(availableNow=True).start())
+    run_to_end(q)
+    return spark.read.text(f"{job}/text")
+
+
+def even_odd(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+    """Route arriving integer lines to an even and an odd text output."""
+    job = job_dir or new_job_dir(spark, "even-odd")
+    nums = dec.decode_numbers(read_lines_stream(spark, source_glob(root, "number_lines"))).select("line_id", "value")
+    routed = by_label(route(nums, parity_rules()))
+
+    def write(batch: DataFrame, bid: int) -> None:
+        batch = batch.persist()
+        for label in ("even", "odd"):
+            write_batch(batch.where(F.col("label") == label).select(F.col("value").cast("string")),
+                        f"{job}/{label}", bid, fmt="text")
+        write_batch(batch, f"{job}/routed", bid)
+        batch.unpersist()
+
+    q = (routed.writeStream.foreachBatch(write).option("checkpointLocation", f"{job}/checkpoint")
+         .trigger(availableNow=True).start())
+    run_to_end(q)
+    return spark.read.parquet(f"{job}/routed").select("line_id", "value", "label")
+
+
+def followed_by_stream_per_device(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+    """Per-device 'a' then next 'b' within 10 seconds, emitted as pairs complete."""
+    job = job_dir or new_job_dir(spark, "followed-by")
+    use_rocksdb(spark)
+    topic = read_topic_stream(spark, source_glob(root, "symbol_topic"))
+    ev = topic.dropDuplicates(["topic", "partition", "offset"]).where(F.col("key").isNotNull()).select(
+        F.col("key").cast("string").alias("device"), F.col("value").cast("string").alias("symbol"),
+        F.unix_micros("timestamp").alias("ts_us"), epoch_ms(F.col("timestamp")).alias("t_ms"),
+        "partition", "offset")
+    run_to_end(_append_parquet(stateful.followed_by_stream(ev), job))
+    return spark.read.parquet(f"{job}/sink")
+
+
+def _reading_sums(spark: SparkSession, root: str, delay_ms: int, job_dir: str | None, name: str) -> DataFrame:
+    job = job_dir or new_job_dir(spark, name)
+    topic = read_topic_stream(spark, source_glob(root, "reading_topic"))
+    rows = dec.good(dec.decode_reading_records(topic)).select(
+        "topic", "partition", "offset", "arrival", "event_ms", "reading").dropDuplicates(["topic", "partition", "offset"])
+    rows = rows.withColumn("_chunk", F.floor(epoch_ms(F.col("arrival")) / F.lit(60_000)))
+    q = incremental.late_window_sums(rows, job, ["arrival", "partition", "offset"], "event_ms", "reading",
+                                     5_000, delay_ms, "_chunk")
+    run_to_end(q)
+    return incremental.late_window_sums_result(spark, job, 5_000)
+
+
+def reading_window_sum_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+    """Stream of 5-second event-time window sums; records for closed windows are ignored."""
+    return _reading_sums(spark, root, 0, job_dir, "reading-sums")
+
+
+def reading_window_sum_delayed_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+    """Stream of 5-second window sums tolerating one minute of lateness."""
+    return _reading_sums(spark, root, 60_000, job_dir, "reading-sums-delayed")
+
+
+def _activity_job(spark: SparkSession, root: str, size_ms: int, name: str, job_dir: str | None,
+                  processing_time: bool = False) -> str:
+    job = job_dir or new_job_dir(spark, name)
+    topic = read_topic_stream(spark, source_glob(root, "activity_topic"))
+    rows = dec.good(dec.decode_activity_records(topic)).select("topic", "partition", "offset", "userId", "t_ms") \
+        .dropDuplicates(["topic", "partition", "offset"])
+    if processing_time:
+        # Window by when the micro-batch runs rather than by the record timestamp.
+        rows = rows.withColumn("t_ms", epoch_ms(F.current_timestamp()))
+    run_to_end(incremental.activity_windows_stream(rows, job, size_ms, ACTIVITY_DELAY_MS))
+    incremental.finish_windows(spark, job, size_ms)
+    return job
+
+
+def activity_windows_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+    """Messages per user and 10-second arrival window, appended once each window is complete."""
+    job = _activity_job(spark, root, STREAK_WINDOW_MS, "activity-windows", job_dir)
+    return spark.read.parquet(f"{job}/windows").select("userId", "start_ms", "end_ms", "n")
+
+
+def user_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+    """Streak rows per user and active 10-second window, nested as user activity records."""
+    job = _activity_job(spark, root, STREAK_WINDOW_MS, "user-streaks", job_dir)
+    s = spark.read.parquet(f"{job}/streaks")
+    return s.select(F.struct(F.col("userId"), F.col("start_ms").alias("startTimestamp"),
+                             F.col("end_ms").alias("endTimestamp")).alias("userActivity"), "streak")
+
+
+def user_daily_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+    """Daily activity streaks per user, each active UTC day appended once."""
+    job = _activity_job(spark, root, DAY_MS, "daily-streaks", job_dir)
+    return spark.read.parquet(f"{job}/streaks").select("userId", "start_ms", "end_ms", "streak")
+
+
+def _users_state(spark: SparkSession, job: str) -> DataFrame:
+    return incremental.VersionedState(spark, f"{job}/state").latest("users", incremental.USERS_SCHEMA)
+
+
+def latest_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+    """The per-user state of the streak job: latest window end and its streak."""
+    job = _activity_job(spark, root, STREAK_WINDOW_MS, "latest-streaks", job_dir)
+    return _users_state(spark, job).select(
+        "userId", (F.col("last_slot") * STREAK_WINDOW_MS + STREAK_WINDOW_MS - 1).alias("end_ms"),
+        F.col("last_streak").alias("streak"))
+
+
+def latest_streaks_merge(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+    """Latest window, streak and number of streak rows per user, merged batch by batch."""
+    job = _activity_job(spark, root, STREAK_WINDOW_MS, "streaks-merge", job_dir)
+    return _users_state(spark, job).select(
+        "userId", (F.col("last_slot") * STREAK_WINDOW_MS + STREAK_WINDOW_MS - 1).alias("end_ms"),
+        F.col("last_streak").alias("streak"), F.col("windows").alias("updated_windows"))
+
+
+def live_processing_time_streaks(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+    """Streaks over 10-second windows of the time each record is processed.
+
+    Results depend on when and how fast the stream runs: a replay processed in
+    one micro-batch puts every user in a single window.
+    """
+    job = _activity_job(spark, root, STREAK_WINDOW_MS, "live-streaks", job_dir, processing_time=True)
+    return spark.read.parquet(f"{job}/streaks").select("userId", "start_ms", "end_ms", "streak")

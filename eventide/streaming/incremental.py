@@ -1,0 +1,213 @@
+"""Exact incremental window jobs driven by ``foreachBatch``.
+
+Spark's built-in watermark advances once per micro-batch, so which records
+count as late would depend on how the stream is cut.  These jobs apply the
+record-by-record rule instead and keep their own small state tables:
+
+* ``seen``  - the largest event time seen so far (one row);
+* ``open``  - partial aggregates of windows that may still change;
+* ``users`` - per key, the last emitted window and its streak.
+
+Each micro-batch reads the state written by the previous batch, writes its
+closed windows to the sink and its new state under its own batch id.  A
+batch that is re-run after a failure reads the same previous state and
+replaces its own outputs, so the result is exactly-once.  State tables hold
+only open windows and one row per key, never the event history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from eventide.operators.ordered import consecutive_runs, prior_max
+from eventide.operators.windows import checked_long, window_start
+from eventide.streaming.runner import write_batch
+
+
+class VersionedState:
+    """State tables stored as ``<root>/<name>/v=<batch id>`` Parquet folders."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def load(self, name: str, batch_id: int, schema: str) -> DataFrame:
+        if batch_id > 0:
+            try:
+                return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={batch_id - 1}")
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+        return self.spark.createDataFrame([], schema)
+
+    def save(self, name: str, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={batch_id}")
+
+    def latest(self, name: str, schema: str) -> DataFrame:
+        """The newest saved version of ``name`` (empty if none)."""
+        try:
+            all_versions = self.spark.read.parquet(f"{self.root}/{name}")
+        except Exception:
+            return self.spark.createDataFrame([], schema)
+        newest = all_versions.agg(F.max("v")).first()[0]
+        cols = self.spark.createDataFrame([], schema).columns
+        return all_versions.where(F.col("v") == newest).select(*cols)
+
+
+def _scalar(df: DataFrame, col: str):
+    return df.agg(F.max(col)).first()[0]
+
+
+# --- event-time window sums with the record-by-record lateness rule -------------------------------
+
+def late_window_sums(rows: DataFrame, job: str, arrival_order: Sequence[str], event_ms: str, value: str,
+                     size_ms: int, delay_ms: int, chunk: str, trigger: dict | None = None):
+    """Start a query summing ``value`` per event-time window, ignoring late records.
+
+    ``rows`` is a stream of good records with the ``arrival_order`` columns,
+    ``event_ms``, ``value`` and an arrival-time chunk column ``chunk``.
+    Closed windows go to ``<job>/sink``.
+    """
+    spark = rows.sparkSession
+
+    def batch(df: DataFrame, bid: int) -> None:
+        state = VersionedState(spark, f"{job}/state")
+        df = df.persist()
+        carry = _scalar(state.load("seen", bid, "max_seen_ms bigint"), "max_seen_ms")
+        marked = prior_max(df, [], arrival_order, F.col(chunk), event_ms, "_prior")
+        seen = F.greatest(F.col("_prior"), F.lit(carry).cast("bigint"))
+        start = window_start(event_ms, size_ms)
+        on_time = marked.where(seen.isNull() | (seen < start + F.lit(size_ms + delay_ms)))
+        sums = on_time.groupBy(start.alias("start_ms")).agg(F.sum(F.col(value).cast("decimal(38,0)")).alias("total"))
+        opened = state.load("open", bid, "start_ms bigint, total decimal(38,0)")
+        merged = opened.unionByName(sums).groupBy("start_ms").agg(F.sum("total").cast("decimal(38,0)").alias("total"))
+        batch_max = _scalar(df, event_ms)
+        new_seen = max([v for v in (carry, batch_max) if v is not None], default=None)
+        merged = merged.persist()
+        if new_seen is None:
+            closed, still = merged.limit(0), merged
+        else:
+            is_closed = F.col("start_ms") + F.lit(size_ms + delay_ms) <= F.lit(new_seen)
+            closed, still = merged.where(is_closed), merged.where(~is_closed)
+        write_batch(_window_rows(closed, size_ms), f"{job}/sink", bid)
+        state.save("open", still, bid)
+        state.save("seen", spark.createDataFrame([(new_seen,)], "max_seen_ms bigint"), bid)
+        merged.unpersist()
+        df.unpersist()
+
+    return (rows.writeStream.foreachBatch(batch).option("checkpointLocation", f"{job}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def _window_rows(windows: DataFrame, size_ms: int) -> DataFrame:
+    return windows.select("start_ms", (F.col("start_ms") + F.lit(size_ms - 1)).alias("end_ms"),
+                          checked_long(F.col("total"), "window total").alias("total"))
+
+
+def late_window_sums_result(spark: SparkSession, job: str, size_ms: int, include_open: bool = True) -> DataFrame:
+    """Closed windows in the sink, plus (for a finished bounded run) the windows still open."""
+    try:
+        closed = spark.read.parquet(f"{job}/sink").select("start_ms", "end_ms", "total")
+    except Exception:
+        closed = spark.createDataFrame([], "start_ms bigint, end_ms bigint, total bigint")
+    if not include_open:
+        return closed
+    opened = VersionedState(spark, f"{job}/state").latest("open", "start_ms bigint, total decimal(38,0)")
+    return closed.unionByName(_window_rows(opened, size_ms))
+
+
+# --- per-key activity windows and streaks -----------------------------------------------------
+
+OPEN_SCHEMA = "userId bigint, slot bigint, n bigint"
+USERS_SCHEMA = "userId bigint, last_slot bigint, last_streak bigint, windows bigint"
+
+
+def activity_windows_stream(rows: DataFrame, job: str, size_ms: int, delay_ms: int,
+                            trigger: dict | None = None):
+    """Start a query that appends each user's complete windows and their streaks.
+
+    ``rows`` is a stream of de-duplicated good activity rows (``userId, t_ms``).
+    A window is complete once the newest arrival time seen is at least
+    ``delay_ms`` past its end.  Outputs: ``<job>/windows`` (userId, start_ms,
+    end_ms, n), ``<job>/streaks`` (userId, start_ms, end_ms, streak) and the
+    per-user state ``<job>/state/users`` (latest window, streak and count).
+    """
+    spark = rows.sparkSession
+
+    def batch(df: DataFrame, bid: int) -> None:
+        close_windows(spark, job, df, bid, size_ms, delay_ms, force=False)
+
+    return (rows.writeStream.foreachBatch(batch).option("checkpointLocation", f"{job}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def close_windows(spark: SparkSession, job: str, df: DataFrame | None, bid: int, size_ms: int,
+                  delay_ms: int, force: bool) -> None:
+    """One step of the windows job; ``force`` closes every open window (end of a bounded run)."""
+    state = VersionedState(spark, f"{job}/state")
+    carry = _scalar(state.load("seen", bid, "max_seen_ms bigint"), "max_seen_ms")
+    opened = state.load("open", bid, OPEN_SCHEMA)
+    users = state.load("users", bid, USERS_SCHEMA)
+    if df is not None:
+        df = df.persist()
+        fresh = df.groupBy("userId", F.floor(F.col("t_ms") / F.lit(size_ms)).cast("bigint").alias("slot")) \
+            .agg(F.count(F.lit(1)).alias("n"))
+        batch_max = _scalar(df, "t_ms")
+    else:
+        fresh, batch_max = spark.createDataFrame([], OPEN_SCHEMA), None
+    merged = opened.unionByName(fresh).groupBy("userId", "slot").agg(F.sum("n").cast("bigint").alias("n")).persist()
+    new_seen = max([v for v in (carry, batch_max) if v is not None], default=None)
+    if force:
+        closed, still = merged, merged.limit(0)
+    elif new_seen is None:
+        closed, still = merged.limit(0), merged
+    else:
+        is_closed = (F.col("slot") + 1) * F.lit(size_ms) + F.lit(delay_ms) <= F.lit(new_seen)
+        closed, still = merged.where(is_closed), merged.where(~is_closed)
+    closed = closed.persist()
+    write_batch(closed.select("userId", (F.col("slot") * size_ms).alias("start_ms"),
+                              (F.col("slot") * size_ms + size_ms - 1).alias("end_ms"), "n"),
+                f"{job}/windows", bid)
+    streak_rows = _continue_streaks(closed, users).persist()
+    write_batch(streak_rows.select("userId", (F.col("slot") * size_ms).alias("start_ms"),
+                                   (F.col("slot") * size_ms + size_ms - 1).alias("end_ms"), "streak"),
+                f"{job}/streaks", bid)
+    latest = Window.partitionBy("userId")
+    touched = streak_rows.withColumn("_cnt", F.count(F.lit(1)).over(latest)) \
+        .withColumn("_max", F.max("slot").over(latest)).where(F.col("slot") == F.col("_max")) \
+        .select("userId", F.col("slot").alias("last_slot"), F.col("streak").alias("last_streak"),
+                F.col("_cnt").alias("_new"))
+    updated = touched.join(users.select("userId", "windows"), "userId", "left").select(
+        "userId", "last_slot", "last_streak", (F.coalesce("windows", F.lit(0)) + F.col("_new")).alias("windows"))
+    kept = users.join(touched.select("userId"), "userId", "left_anti")
+    state.save("users", kept.unionByName(updated), bid)
+    state.save("open", still, bid)
+    state.save("seen", spark.createDataFrame([(new_seen,)], "max_seen_ms bigint"), bid)
+    streak_rows.unpersist()
+    closed.unpersist()
+    merged.unpersist()
+    if df is not None:
+        df.unpersist()
+
+
+def _continue_streaks(closed: DataFrame, users: DataFrame) -> DataFrame:
+    """Streaks of newly closed windows, continuing each user's previous run."""
+    runs = consecutive_runs(closed.select("userId", "slot"), ["userId"], "slot")
+    first = runs.groupBy("userId").agg(F.min("slot").alias("_first"))
+    runs = runs.join(first, "userId").join(users.select("userId", "last_slot", "last_streak"), "userId", "left")
+    continues = (F.col("run_start") == F.col("_first")) & (F.col("last_slot") == F.col("_first") - 1)
+    streak = F.when(continues, F.col("streak") + F.col("last_streak")).otherwise(F.col("streak"))
+    return runs.select("userId", "slot", streak.cast("bigint").alias("streak"))
+
+
+def finish_windows(spark: SparkSession, job: str, size_ms: int) -> None:
+    """Close every window still open after a bounded run, as if the input had ended."""
+    try:
+        last = spark.read.parquet(f"{job}/state/seen").agg(F.max("v")).first()[0]
+    except Exception:
+        last = None
+    if last is None:
+        return
+    close_windows(spark, job, None, int(last) + 1, size_ms, 0, force=True)

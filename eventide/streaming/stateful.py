@@ -1,0 +1,106 @@
+"""Per-key streaming state kept by Spark's state store (Python state functions).
+
+* ``count_window_stream``: per key, the unfinished group of ``n`` values is
+  the key's state; each micro-batch appends the key's new values in order
+  and emits every group that fills.  Exact whatever the batch cuts, as long
+  as batches follow the arrival order.
+* ``followed_by_stream``: per device, the ``a`` events still waiting for a
+  ``b`` are the state; a ``b`` completes all of them and those under the
+  bound are emitted.  Waiting events that can no longer match (older than
+  the bound relative to the newest event seen) are dropped from state.
+
+Both run through ``applyInPandasWithState``: Spark shuffles rows by key,
+hands each key's rows of a micro-batch to one Python call with Arrow, and
+checkpoints the state with the query.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+_LONG_MIN, _LONG_MAX = -(2 ** 63), 2 ** 63 - 1
+
+GROUP_SCHEMA = T.StructType([
+    T.StructField("key", T.LongType()),
+    T.StructField("batch_no", T.LongType()),
+    T.StructField("values", T.ArrayType(T.LongType())),
+    T.StructField("total", T.LongType()),
+])
+GROUP_STATE = T.StructType([
+    T.StructField("next_batch_no", T.LongType()),
+    T.StructField("pending", T.ArrayType(T.LongType())),
+])
+
+
+def count_window_stream(rows: DataFrame, n: int = 10) -> DataFrame:
+    """Full groups ``key, batch_no, values, total`` from a stream of ``key, value, line_id``."""
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(batches)).sort_values("line_id")
+        next_no, pending = (state.get[0], list(state.get[1])) if state.exists else (0, [])
+        values = pending + [int(v) for v in new["value"]]
+        out = []
+        while len(values) >= n:
+            group, values = values[:n], values[n:]
+            total = sum(group)
+            if total < _LONG_MIN or total > _LONG_MAX:
+                raise ValueError(f"group total exceeds the 64-bit range for key {key[0]}")
+            out.append((key[0], next_no, group, total))
+            next_no += 1
+        state.update((next_no, values))
+        if out:
+            yield pd.DataFrame(out, columns=["key", "batch_no", "values", "total"])
+
+    return rows.select("key", "value", "line_id").groupBy("key").applyInPandasWithState(
+        step, GROUP_SCHEMA, GROUP_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+PAIR_SCHEMA = T.StructType([
+    T.StructField("device", T.StringType()),
+    T.StructField("start_partition", T.IntegerType()),
+    T.StructField("start_offset", T.LongType()),
+    T.StructField("end_partition", T.IntegerType()),
+    T.StructField("end_offset", T.LongType()),
+    T.StructField("start_ms", T.LongType()),
+    T.StructField("end_ms", T.LongType()),
+])
+WAITING_STATE = T.StructType([
+    T.StructField("max_ms", T.LongType()),
+    T.StructField("a_partition", T.ArrayType(T.IntegerType())),
+    T.StructField("a_offset", T.ArrayType(T.LongType())),
+    T.StructField("a_ms", T.ArrayType(T.LongType())),
+])
+
+
+def followed_by_stream(events: DataFrame, first: str = "a", then: str = "b", within_ms: int = 10_000) -> DataFrame:
+    """Pairs ``device, start_*, end_*`` from a stream of ``device, symbol, ts_us, t_ms, partition, offset``."""
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        ev = pd.concat(list(batches)).sort_values(["ts_us", "partition", "offset"])
+        if state.exists:
+            max_ms, parts, offs, times = state.get
+            waiting = list(zip(parts, offs, times))
+        else:
+            max_ms, waiting = None, []
+        out = []
+        for sym, part, off, ms in zip(ev["symbol"], ev["partition"], ev["offset"], ev["t_ms"]):
+            ms = int(ms)
+            max_ms = ms if max_ms is None else max(max_ms, ms)
+            if sym == first:
+                waiting.append((int(part), int(off), ms))
+            elif sym == then:
+                out.extend((key[0], a_p, a_o, int(part), int(off), a_ms, ms)
+                           for a_p, a_o, a_ms in waiting if ms - a_ms < within_ms)
+                waiting = []
+        waiting = [w for w in waiting if max_ms - w[2] < within_ms]
+        state.update((max_ms, [w[0] for w in waiting], [w[1] for w in waiting], [w[2] for w in waiting]))
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in PAIR_SCHEMA.fields])
+
+    return events.select("device", "symbol", "ts_us", "t_ms", "partition", "offset").groupBy("device") \
+        .applyInPandasWithState(step, PAIR_SCHEMA, WAITING_STATE, "append", GroupStateTimeout.NoTimeout)
