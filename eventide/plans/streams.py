@@ -18,11 +18,27 @@ from eventide.sources import read_lines_stream, read_topic_stream
 from eventide.streaming import landing
 from eventide.streaming.runner import new_job_dir, run_to_end, source_glob
 
+# Session setting that caps how many input files one micro-batch takes.
+FILES_PER_BATCH_CONF = "spark.eventide.stream.maxFilesPerTrigger"
+
+
+def _files_per_batch(spark: SparkSession) -> int | None:
+    value = spark.conf.get(FILES_PER_BATCH_CONF, None)
+    return int(value) if value else None
+
+
+def _topic_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return read_topic_stream(spark, source_glob(root, table), _files_per_batch(spark))
+
+
+def _lines_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return read_lines_stream(spark, source_glob(root, table), max_files_per_trigger=_files_per_batch(spark))
+
 
 def topic_replay(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
     """Replay the activity topic from its earliest offset, each record once, into a Parquet sink."""
     job = job_dir or new_job_dir(spark, "topic-replay")
-    stream = read_topic_stream(spark, source_glob(root, "activity_topic"))
+    stream = _topic_stream(spark, root, "activity_topic")
     run_to_end(landing.replay_topic(stream, f"{job}/sink", f"{job}/checkpoint"))
     return spark.read.parquet(f"{job}/sink")
 
@@ -35,7 +51,7 @@ def _activity_decode(stream: DataFrame) -> DataFrame:
 def activity_typed_table(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
     """Land the activity topic as typed rows partitioned by UTC day, rejects quarantined."""
     job = job_dir or new_job_dir(spark, "activity-typed")
-    stream = read_topic_stream(spark, source_glob(root, "activity_topic"))
+    stream = _topic_stream(spark, root, "activity_topic")
     q = landing.land_typed(stream, _activity_decode, ["partition", "offset", "userId", "ts", "day"],
                            ["partition", "offset", "value", "reason"], f"{job}/typed", f"{job}/quarantine",
                            f"{job}/checkpoint", partition_by=("day",),
@@ -52,7 +68,7 @@ def _readings_decode(stream: DataFrame) -> DataFrame:
 def readings_typed_table(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
     """Land the readings topic as typed rows partitioned by event day, bad payloads quarantined."""
     job = job_dir or new_job_dir(spark, "readings-typed")
-    stream = read_topic_stream(spark, source_glob(root, "reading_topic"))
+    stream = _topic_stream(spark, root, "reading_topic")
     cols = ["partition", "offset", "sensor", "arrival", "event_time", "reading", "day"]
     q = landing.land_typed(stream, _readings_decode, cols, ["partition", "offset", "value"],
                            f"{job}/typed", f"{job}/quarantine", f"{job}/checkpoint", partition_by=("day",),
@@ -64,7 +80,7 @@ def readings_typed_table(spark: SparkSession, root: str, job_dir: str | None = N
 def profit_lines_ingest(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
     """Load arriving profit line files into a typed table, malformed lines quarantined."""
     job = job_dir or new_job_dir(spark, "profit-ingest")
-    stream = read_lines_stream(spark, source_glob(root, "profit_lines"))
+    stream = _lines_stream(spark, root, "profit_lines")
     cols = ["line_id", "file_name", "arrived", "month", "category", "product", "profit"]
     q = landing.land_typed(stream, dec.decode_profit_records, cols, ["line_id", "file_name", "value"],
                            f"{job}/typed", f"{job}/quarantine", f"{job}/checkpoint")
@@ -86,7 +102,7 @@ ACTIVITY_DELAY_MS = 3_600_000
 
 
 def _pair_rows_stream(spark: SparkSession, root: str) -> DataFrame:
-    return dec.decode_pairs(read_lines_stream(spark, source_glob(root, "pair_lines")))
+    return dec.decode_pairs(_lines_stream(spark, root, "pair_lines"))
 
 
 def _append_parquet(df: DataFrame, job: str, trigger: dict | None = None):
@@ -119,7 +135,7 @@ def batches_of_ten(spark: SparkSession, root: str, job_dir: str | None = None, n
 def even_odd(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
     """Route arriving integer lines to an even and an odd text output."""
     job = job_dir or new_job_dir(spark, "even-odd")
-    nums = dec.decode_numbers(read_lines_stream(spark, source_glob(root, "number_lines"))).select("line_id", "value")
+    nums = dec.decode_numbers(_lines_stream(spark, root, "number_lines")).select("line_id", "value")
     routed = by_label(route(nums, parity_rules()))
 
     def write(batch: DataFrame, bid: int) -> None:
@@ -140,7 +156,7 @@ def followed_by_stream_per_device(spark: SparkSession, root: str, job_dir: str |
     """Per-device 'a' then next 'b' within 10 seconds, emitted as pairs complete."""
     job = job_dir or new_job_dir(spark, "followed-by")
     use_rocksdb(spark)
-    topic = read_topic_stream(spark, source_glob(root, "symbol_topic"))
+    topic = _topic_stream(spark, root, "symbol_topic")
     ev = topic.dropDuplicates(["topic", "partition", "offset"]).where(F.col("key").isNotNull()).select(
         F.col("key").cast("string").alias("device"), F.col("value").cast("string").alias("symbol"),
         F.unix_micros("timestamp").alias("ts_us"), epoch_ms(F.col("timestamp")).alias("t_ms"),
@@ -151,7 +167,7 @@ def followed_by_stream_per_device(spark: SparkSession, root: str, job_dir: str |
 
 def _reading_sums(spark: SparkSession, root: str, delay_ms: int, job_dir: str | None, name: str) -> DataFrame:
     job = job_dir or new_job_dir(spark, name)
-    topic = read_topic_stream(spark, source_glob(root, "reading_topic"))
+    topic = _topic_stream(spark, root, "reading_topic")
     rows = dec.good(dec.decode_reading_records(topic)).select(
         "topic", "partition", "offset", "arrival", "event_ms", "reading").dropDuplicates(["topic", "partition", "offset"])
     rows = rows.withColumn("_chunk", F.floor(epoch_ms(F.col("arrival")) / F.lit(60_000)))
@@ -174,7 +190,7 @@ def reading_window_sum_delayed_stream(spark: SparkSession, root: str, job_dir: s
 def _activity_job(spark: SparkSession, root: str, size_ms: int, name: str, job_dir: str | None,
                   processing_time: bool = False) -> str:
     job = job_dir or new_job_dir(spark, name)
-    topic = read_topic_stream(spark, source_glob(root, "activity_topic"))
+    topic = _topic_stream(spark, root, "activity_topic")
     rows = dec.good(dec.decode_activity_records(topic)).select("topic", "partition", "offset", "userId", "t_ms") \
         .dropDuplicates(["topic", "partition", "offset"])
     if processing_time:
