@@ -197,20 +197,19 @@ def _activity_job(spark: SparkSession, root: str, size_ms: int, name: str, job_d
         # Window by when the micro-batch runs rather than by the record timestamp.
         rows = rows.withColumn("t_ms", epoch_ms(F.current_timestamp()))
     run_to_end(incremental.activity_windows_stream(rows, job, size_ms, ACTIVITY_DELAY_MS))
-    incremental.finish_windows(spark, job, size_ms)
     return job
 
 
 def activity_windows_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
     """Messages per user and 10-second arrival window, appended once each window is complete."""
     job = _activity_job(spark, root, STREAK_WINDOW_MS, "activity-windows", job_dir)
-    return spark.read.parquet(f"{job}/windows").select("userId", "start_ms", "end_ms", "n")
+    return incremental.windows_view(spark, job, STREAK_WINDOW_MS)[0]
 
 
 def user_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
     """Streak rows per user and active 10-second window, nested as user activity records."""
     job = _activity_job(spark, root, STREAK_WINDOW_MS, "user-streaks", job_dir)
-    s = spark.read.parquet(f"{job}/streaks")
+    s = incremental.windows_view(spark, job, STREAK_WINDOW_MS)[1]
     return s.select(F.struct(F.col("userId"), F.col("start_ms").alias("startTimestamp"),
                              F.col("end_ms").alias("endTimestamp")).alias("userActivity"), "streak")
 
@@ -218,11 +217,11 @@ def user_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = No
 def user_daily_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
     """Daily activity streaks per user, each active UTC day appended once."""
     job = _activity_job(spark, root, DAY_MS, "daily-streaks", job_dir)
-    return spark.read.parquet(f"{job}/streaks").select("userId", "start_ms", "end_ms", "streak")
+    return incremental.windows_view(spark, job, DAY_MS)[1]
 
 
 def _users_state(spark: SparkSession, job: str) -> DataFrame:
-    return incremental.VersionedState(spark, f"{job}/state").latest("users", incremental.USERS_SCHEMA)
+    return incremental.windows_view(spark, job, STREAK_WINDOW_MS)[2]
 
 
 def latest_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
@@ -248,4 +247,4 @@ def live_processing_time_streaks(spark: SparkSession, root: str, job_dir: str |
     one micro-batch puts every user in a single window.
     """
     job = _activity_job(spark, root, STREAK_WINDOW_MS, "live-streaks", job_dir, processing_time=True)
-    return spark.read.parquet(f"{job}/streaks").select("userId", "start_ms", "end_ms", "streak")
+    return incremental.windows_view(spark, job, STREAK_WINDOW_MS)[1]

@@ -108,10 +108,8 @@ def _window_rows(windows: DataFrame, size_ms: int) -> DataFrame:
 
 def late_window_sums_result(spark: SparkSession, job: str, size_ms: int, include_open: bool = True) -> DataFrame:
     """Closed windows in the sink, plus (for a finished bounded run) the windows still open."""
-    try:
-        closed = spark.read.parquet(f"{job}/sink").select("start_ms", "end_ms", "total")
-    except Exception:
-        closed = spark.createDataFrame([], "start_ms bigint, end_ms bigint, total bigint")
+    closed = spark.read.schema("start_ms bigint, end_ms bigint, total bigint, load_batch bigint") \
+        .parquet(f"{job}/sink").select("start_ms", "end_ms", "total")
     if not include_open:
         return closed
     opened = VersionedState(spark, f"{job}/state").latest("open", "start_ms bigint, total decimal(38,0)")
@@ -122,6 +120,8 @@ def late_window_sums_result(spark: SparkSession, job: str, size_ms: int, include
 
 OPEN_SCHEMA = "userId bigint, slot bigint, n bigint"
 USERS_SCHEMA = "userId bigint, last_slot bigint, last_streak bigint, windows bigint"
+WINDOWS_SCHEMA = "userId bigint, start_ms bigint, end_ms bigint, n bigint, load_batch bigint"
+STREAKS_SCHEMA = "userId bigint, start_ms bigint, end_ms bigint, streak bigint, load_batch bigint"
 
 
 def activity_windows_stream(rows: DataFrame, job: str, size_ms: int, delay_ms: int,
@@ -137,43 +137,54 @@ def activity_windows_stream(rows: DataFrame, job: str, size_ms: int, delay_ms: i
     spark = rows.sparkSession
 
     def batch(df: DataFrame, bid: int) -> None:
-        close_windows(spark, job, df, bid, size_ms, delay_ms, force=False)
+        close_windows(spark, job, df, bid, size_ms, delay_ms)
 
     return (rows.writeStream.foreachBatch(batch).option("checkpointLocation", f"{job}/checkpoint")
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def close_windows(spark: SparkSession, job: str, df: DataFrame | None, bid: int, size_ms: int,
-                  delay_ms: int, force: bool) -> None:
-    """One step of the windows job; ``force`` closes every open window (end of a bounded run)."""
+def close_windows(spark: SparkSession, job: str, df: DataFrame, bid: int, size_ms: int, delay_ms: int) -> None:
+    """One micro-batch of the windows job."""
     state = VersionedState(spark, f"{job}/state")
     carry = _scalar(state.load("seen", bid, "max_seen_ms bigint"), "max_seen_ms")
     opened = state.load("open", bid, OPEN_SCHEMA)
     users = state.load("users", bid, USERS_SCHEMA)
-    if df is not None:
-        df = df.persist()
-        fresh = df.groupBy("userId", F.floor(F.col("t_ms") / F.lit(size_ms)).cast("bigint").alias("slot")) \
-            .agg(F.count(F.lit(1)).alias("n"))
-        batch_max = _scalar(df, "t_ms")
-    else:
-        fresh, batch_max = spark.createDataFrame([], OPEN_SCHEMA), None
+    df = df.persist()
+    fresh = df.groupBy("userId", F.floor(F.col("t_ms") / F.lit(size_ms)).cast("bigint").alias("slot")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    batch_max = _scalar(df, "t_ms")
     merged = opened.unionByName(fresh).groupBy("userId", "slot").agg(F.sum("n").cast("bigint").alias("n")).persist()
     new_seen = max([v for v in (carry, batch_max) if v is not None], default=None)
-    if force:
-        closed, still = merged, merged.limit(0)
-    elif new_seen is None:
+    if new_seen is None:
         closed, still = merged.limit(0), merged
     else:
         is_closed = (F.col("slot") + 1) * F.lit(size_ms) + F.lit(delay_ms) <= F.lit(new_seen)
         closed, still = merged.where(is_closed), merged.where(~is_closed)
     closed = closed.persist()
-    write_batch(closed.select("userId", (F.col("slot") * size_ms).alias("start_ms"),
-                              (F.col("slot") * size_ms + size_ms - 1).alias("end_ms"), "n"),
-                f"{job}/windows", bid)
-    streak_rows = _continue_streaks(closed, users).persist()
-    write_batch(streak_rows.select("userId", (F.col("slot") * size_ms).alias("start_ms"),
-                                   (F.col("slot") * size_ms + size_ms - 1).alias("end_ms"), "streak"),
-                f"{job}/streaks", bid)
+    write_batch(_windows_out(closed, size_ms), f"{job}/windows", bid)
+    streak_rows, users_next = _advance(closed, users)
+    streak_rows = streak_rows.persist()
+    write_batch(_streaks_out(streak_rows, size_ms), f"{job}/streaks", bid)
+    state.save("users", users_next, bid)
+    state.save("open", still, bid)
+    state.save("seen", spark.createDataFrame([(new_seen,)], "max_seen_ms bigint"), bid)
+    for cached in (streak_rows, closed, merged, df):
+        cached.unpersist()
+
+
+def _windows_out(windows: DataFrame, size_ms: int) -> DataFrame:
+    return windows.select("userId", (F.col("slot") * size_ms).alias("start_ms"),
+                          (F.col("slot") * size_ms + size_ms - 1).alias("end_ms"), "n")
+
+
+def _streaks_out(rows: DataFrame, size_ms: int) -> DataFrame:
+    return rows.select("userId", (F.col("slot") * size_ms).alias("start_ms"),
+                       (F.col("slot") * size_ms + size_ms - 1).alias("end_ms"), "streak")
+
+
+def _advance(closed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Streak rows of newly closed windows and the per-user state after them."""
+    streak_rows = _continue_streaks(closed, users)
     latest = Window.partitionBy("userId")
     touched = streak_rows.withColumn("_cnt", F.count(F.lit(1)).over(latest)) \
         .withColumn("_max", F.max("slot").over(latest)).where(F.col("slot") == F.col("_max")) \
@@ -182,14 +193,26 @@ def close_windows(spark: SparkSession, job: str, df: DataFrame | None, bid: int,
     updated = touched.join(users.select("userId", "windows"), "userId", "left").select(
         "userId", "last_slot", "last_streak", (F.coalesce("windows", F.lit(0)) + F.col("_new")).alias("windows"))
     kept = users.join(touched.select("userId"), "userId", "left_anti")
-    state.save("users", kept.unionByName(updated), bid)
-    state.save("open", still, bid)
-    state.save("seen", spark.createDataFrame([(new_seen,)], "max_seen_ms bigint"), bid)
-    streak_rows.unpersist()
-    closed.unpersist()
-    merged.unpersist()
-    if df is not None:
-        df.unpersist()
+    return streak_rows, kept.unionByName(updated)
+
+
+def windows_view(spark: SparkSession, job: str, size_ms: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(windows, streaks, users)`` as they stand if the input ended now.
+
+    Emitted rows come from the sinks; windows still open are evaluated on the
+    fly from the latest state without changing it, so a later run on the same
+    job folder continues exactly where the stream stopped.
+    """
+    state = VersionedState(spark, f"{job}/state")
+    opened = state.latest("open", OPEN_SCHEMA)
+    users = state.latest("users", USERS_SCHEMA)
+    pending_streaks, users_now = _advance(opened, users)
+    windows = spark.read.schema(WINDOWS_SCHEMA).parquet(f"{job}/windows").select("userId", "start_ms", "end_ms", "n") \
+        .unionByName(_windows_out(opened, size_ms))
+    streak_rows = spark.read.schema(STREAKS_SCHEMA).parquet(f"{job}/streaks") \
+        .select("userId", "start_ms", "end_ms", "streak") \
+        .unionByName(_streaks_out(pending_streaks, size_ms))
+    return windows, streak_rows, users_now
 
 
 def _continue_streaks(closed: DataFrame, users: DataFrame) -> DataFrame:
@@ -200,14 +223,3 @@ def _continue_streaks(closed: DataFrame, users: DataFrame) -> DataFrame:
     continues = (F.col("run_start") == F.col("_first")) & (F.col("last_slot") == F.col("_first") - 1)
     streak = F.when(continues, F.col("streak") + F.col("last_streak")).otherwise(F.col("streak"))
     return runs.select("userId", "slot", streak.cast("bigint").alias("streak"))
-
-
-def finish_windows(spark: SparkSession, job: str, size_ms: int) -> None:
-    """Close every window still open after a bounded run, as if the input had ended."""
-    try:
-        last = spark.read.parquet(f"{job}/state/seen").agg(F.max("v")).first()[0]
-    except Exception:
-        last = None
-    if last is None:
-        return
-    close_windows(spark, job, None, int(last) + 1, size_ms, 0, force=True)
