@@ -49,24 +49,38 @@ def activity_fields(value: Column) -> tuple[Column, Column]:
     out of range or wrongly cased).
     """
     text = utf8_text(value)
+    return _classify(value, text, F.from_json(text, "userId bigint").getField("userId"))
+
+
+def _classify(value: Column, text: Column, parsed_user: Column) -> tuple[Column, Column]:
     trimmed = F.trim(text, F.lit(_WS))
-    is_object = (F.json_object_keys(text).isNotNull()
-                 & trimmed.startswith("{") & trimmed.endswith("}"))
-    user = F.from_json(text, "userId bigint").getField("userId")
+    braces = trimmed.startswith("{") & trimmed.endswith("}")
+    user_ok = parsed_user.isNotNull() & braces
+    # Conditions run in order, so good rows never pay for the object-key scan.
     reason = (F.when(value.isNull(), F.lit("null"))
               .when(F.length(value) == 0, F.lit("empty"))
-              .when(text.isNull() | ~is_object, F.lit("not_json"))
-              .when(user.isNull(), F.lit("no_user_id")))
-    return F.when(reason.isNull(), user), reason
+              .when(user_ok, F.lit(None).cast("string"))
+              .when(text.isNull() | ~braces | F.json_object_keys(text).isNull(), F.lit("not_json"))
+              .otherwise(F.lit("no_user_id")))
+    return F.when(user_ok, parsed_user), reason
 
 
 def decode_activity_records(topic: DataFrame) -> DataFrame:
-    """Activity envelope rows with ``userId``, ``ts``, ``t_ms`` and ``reason`` added."""
-    user, reason = activity_fields(F.col("value"))
-    return topic.select("topic", "partition", "offset", "value",
-                        F.col("timestamp").alias("ts"),
-                        user.alias("userId"), reason.alias("reason")) \
-                .withColumn("t_ms", epoch_ms(F.col("ts")))
+    """Activity envelope rows with ``userId``, ``ts``, ``t_ms`` and ``reason`` added.
+
+    The payload is parsed once per record: the parse sits in a one-row
+    ``inline`` so that filters on its result stay above it instead of being
+    pushed down and re-parsing the payload.
+    """
+    text = utf8_text(F.col("value"))
+    parsed = topic.select(
+        "topic", "partition", "offset", "value", F.col("timestamp").alias("ts"),
+        F.inline(F.array(F.struct(text.alias("_text"),
+                                  F.from_json(text, "userId bigint").getField("userId").alias("_user")))))
+    user, reason = _classify(F.col("value"), F.col("_text"), F.col("_user"))
+    return parsed.select("topic", "partition", "offset", "value", "ts",
+                         user.alias("userId"), reason.alias("reason")) \
+                 .withColumn("t_ms", epoch_ms(F.col("ts")))
 
 
 def activity_rows(topic: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -63,41 +63,52 @@ def timed_out(events: DataFrame, keys: Sequence[str], order: Sequence[str], ms:
     return p.where(late)
 
 
-def repeated(events: DataFrame, keys: Sequence[str], order: Sequence[str], ms: str, first: Column,
-             then: Column, times: int, within_ms: int | None, chunk: Column, scope: str = "pair",
-             carry: Sequence[str] = ()) -> DataFrame:
-    """Runs of ``times`` pairs with nothing between repetitions.
+def next_events(events: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column) -> DataFrame:
+    """Each event's identity (``_b_<order>``) and the identity of the event right after it (``_n_<order>``)."""
+    nxt = neighbor(events, list(keys), order, chunk, direction="next", name="_after")
+    return nxt.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in order],
+                      *[F.col("_after").getField(c).alias(f"_n_{c}") for c in order])
 
-    Returns ``keys, pairs`` where ``pairs`` is an array of ``times`` structs
-    ``{a, b}`` in match order.
+
+def chain(p: DataFrame, after: DataFrame, keys: Sequence[str], order: Sequence[str], ms: str, times: int,
+          within_ms: int | None, scope: str = "pair") -> DataFrame:
+    """Runs of ``times`` matched pairs ``p`` (``keys, a, b``) with nothing between repetitions.
+
+    ``after`` comes from ``next_events``.  Returns ``keys, pairs``.
     """
-    if scope not in ("pair", "match"):
-        raise ValueError("scope must be 'pair' or 'match'")
     keys = list(keys)
-    p = followed_by(events, keys, order, ms, first, then, within_ms, chunk, carry)
-    # The event right after each event, identified by its order columns.
-    nxt = neighbor(events, keys, order, chunk, direction="next", name="_after")
-    after = nxt.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in order],
-                       *[F.col("_after").getField(c).alias(f"_n_{c}") for c in order])
     p = p.select(*keys, "a", "b", *[F.col("b").getField(c).alias(f"_b_{c}") for c in order])
     p = _join_on(p, after, keys + [f"_b_{c}" for c in order]).drop(*[f"_b_{c}" for c in order])
     # p: keys, a, b, _n_<order> (identity of the event after b)
-    chain = p.select(*keys, F.array(F.struct("a", "b")).alias("pairs"),
-                     *[F.col(f"_n_{c}") for c in order])
+    runs = p.select(*keys, F.array(F.struct("a", "b")).alias("pairs"), *[F.col(f"_n_{c}") for c in order])
     for _ in range(times - 1):
         step = p.select(*keys, *[F.col("a").getField(c).alias(f"_n_{c}") for c in order],
                         F.struct("a", "b").alias("_pair"),
                         *[F.col(f"_n_{c}").alias(f"_m_{c}") for c in order])
-        joined = _join_on(chain, step, keys + [f"_n_{c}" for c in order])
-        chain = joined.select(*keys, F.concat("pairs", F.array("_pair")).alias("pairs"),
-                              *[F.col(f"_m_{c}").alias(f"_n_{c}") for c in order])
-    out = chain.select(*keys, "pairs")
+        joined = _join_on(runs, step, keys + [f"_n_{c}" for c in order])
+        runs = joined.select(*keys, F.concat("pairs", F.array("_pair")).alias("pairs"),
+                             *[F.col(f"_m_{c}").alias(f"_n_{c}") for c in order])
+    out = runs.select(*keys, "pairs")
     if scope == "match" and within_ms is not None:
         span = F.element_at("pairs", -1)["b"][ms] - F.element_at("pairs", 1)["a"][ms]
         out = out.where(span < F.lit(within_ms))
     return out
 
 
+def repeated(events: DataFrame, keys: Sequence[str], order: Sequence[str], ms: str, first: Column,
+             then: Column, times: int, within_ms: int | None, chunk: Column, scope: str = "pair",
+             carry: Sequence[str] = ()) -> DataFrame:
+    """Runs of ``times`` pairs with nothing between repetitions.
+
+    Returns ``keys, pairs`` where ``pairs`` is an array of ``times`` structs
+    ``{a, b}`` in match order.
+    """
+    if scope not in ("pair", "match"):
+        raise ValueError("scope must be 'pair' or 'match'")
+    p = followed_by(events, keys, order, ms, first, then, within_ms, chunk, carry)
+    return chain(p, next_events(events, keys, order, chunk), keys, order, ms, times, within_ms, scope)
+
+
 def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Inner equi-join on same-named columns (null-safe), keeping the left copies."""
     renamed = right

@@ -233,15 +233,19 @@ FROM ({COUNT_WINDOW_PAIRS_SQL})
 """
 
 
-def prefix_count_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Count lines starting with N and write ``line n`` as unquoted text, replacing the output folder.
+def prefix_count_job(spark: SparkSession, root: str, out: str | None = None,
+                     mode: str | None = None) -> DataFrame:
+    """Count lines starting with N and write ``line n`` as unquoted text.
 
+    Without ``out`` the job writes to a fresh job folder of its own.  A caller
+    who wants an existing ``out`` replaced passes ``mode="overwrite"``.
     Returns the written rows read back as ``line, n``.
     """
     from eventide.sinks.text import write_delimited
     from eventide.streaming.runner import new_job_dir
     path = out or new_job_dir(spark, "prefix-count") + "/out"
-    write_delimited(prefix_count(spark, root), path, sep=" ")
+    write_delimited(prefix_count(spark, root), path, sep=" ",
+                    mode=mode or ("errorifexists" if out else "overwrite"))
     text = spark.read.text(path)
     parts = F.regexp_extract("value", r"^(.*) ([0-9]+)$", 1), F.regexp_extract("value", r"^(.*) ([0-9]+)$", 2)
     return text.select(parts[0].alias("line"), parts[1].cast("bigint").alias("n"))

@@ -248,3 +248,40 @@ def live_processing_time_streaks(spark: SparkSession, root: str, job_dir: str |
     """
     job = _activity_job(spark, root, STREAK_WINDOW_MS, "live-streaks", job_dir, processing_time=True)
     return incremental.windows_view(spark, job, STREAK_WINDOW_MS)[1]
+
+
+PROFIT_WINDOW_MS = 2_000
+# Arrival times jitter a little between files; a window is final a minute after it ends.
+PROFIT_DELAY_MS = 60_000
+
+
+def monthly_profit_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+    """Per month name and 2-second arrival window, from arriving profit line files.
+
+    Malformed lines are skipped; each final window is appended once to a
+    Parquet sink and as a ``(month,category,product,total,n)`` text line.
+    """
+    job = job_dir or new_job_dir(spark, "monthly-profit")
+    lines = dec.good(dec.decode_profit_records(_lines_stream(spark, root, "profit_lines")))
+    rows = lines.select("line_id", "month", "category", "product", "profit",
+                        epoch_ms(F.col("arrived")).alias("t_ms"))
+    q = incremental.rollup_stream(rows, job, ["month"], "t_ms", "profit", PROFIT_WINDOW_MS, PROFIT_DELAY_MS,
+                                  ["category", "product"], ["line_id"], text=True)
+    run_to_end(q)
+    template = spark.createDataFrame([], "month string, slot bigint, total decimal(38,0), n bigint, "
+                                         "first struct<line_id:bigint,category:string,product:string>")
+    return incremental.rollup_view(spark, job, template, ["month"], ["category", "product"], PROFIT_WINDOW_MS)
+
+
+def symbol_patterns_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+    """Unkeyed 'pair' and 'thrice' matches appended from the symbol topic read as a stream."""
+    from eventide.streaming import patterns as spt
+    job = job_dir or new_job_dir(spark, "symbol-patterns")
+    topic = _topic_stream(spark, root, "symbol_topic")
+    ev = topic.dropDuplicates(["topic", "partition", "offset"]).select(
+        "partition", "offset", F.col("value").cast("string").alias("symbol"), F.col("timestamp").alias("ts"),
+        epoch_ms(F.col("timestamp")).alias("t_ms"))
+    run_to_end(spt.patterns_stream(ev, job))
+    schema = ("pattern string, start_partition int, start_offset bigint, end_partition int, end_offset bigint, "
+              "start_ms bigint, end_ms bigint, match map<string,array<string>>")
+    return spt.read_matches(spark, job, schema)

@@ -19,9 +19,13 @@ def tuple_text(*cols: str | Column) -> Column:
     return F.concat(F.lit("("), F.concat_ws(",", *[p.cast("string") for p in parts]), F.lit(")"))
 
 
-def write_lines(df: DataFrame, path: str, text: str | Column = "value", mode: str = "overwrite",
+def write_lines(df: DataFrame, path: str, text: str | Column = "value", mode: str = "errorifexists",
                 partition_by: Sequence[str] = ()) -> None:
-    """Write one text line per row."""
+    """Write one text line per row.
+
+    The default refuses to write into an existing folder; pass
+    ``mode="overwrite"`` to replace it.
+    """
     col = F.col(text) if isinstance(text, str) else text
     out = df.select(col.alias("value"), *partition_by)
     writer = out.write.mode(mode)
@@ -31,10 +35,11 @@ def write_lines(df: DataFrame, path: str, text: str | Column = "value", mode: st
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = " ", line_sep: str = "\n",
-                    quote: bool = False, mode: str = "overwrite") -> None:
-    """Write columns separated by ``sep``; unquoted by default, replacing ``path``.
+                    quote: bool = False, mode: str = "errorifexists") -> None:
+    """Write columns separated by ``sep``, unquoted by default.
 
-    With ``quote=True`` Spark's CSV writer quotes fields that need it.
+    With ``quote=True`` Spark's CSV writer quotes fields that need it.  Pass
+    ``mode="overwrite"`` to replace an existing output folder.
     """
     if quote:
         df.write.mode(mode).csv(path, sep=sep, lineSep=line_sep)

@@ -33,7 +33,7 @@ class VersionedState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def load(self, name: str, batch_id: int, schema: str) -> DataFrame:
+    def load(self, name: str, batch_id: int, schema) -> DataFrame:
         if batch_id > 0:
             try:
                 return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={batch_id - 1}")
@@ -45,7 +45,7 @@ class VersionedState:
     def save(self, name: str, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={batch_id}")
 
-    def latest(self, name: str, schema: str) -> DataFrame:
+    def latest(self, name: str, schema) -> DataFrame:
         """The newest saved version of ``name`` (empty if none)."""
         try:
             all_versions = self.spark.read.parquet(f"{self.root}/{name}")
@@ -223,3 +223,69 @@ def _continue_streaks(closed: DataFrame, users: DataFrame) -> DataFrame:
     continues = (F.col("run_start") == F.col("_first")) & (F.col("last_slot") == F.col("_first") - 1)
     streak = F.when(continues, F.col("streak") + F.col("last_streak")).otherwise(F.col("streak"))
     return runs.select("userId", "slot", streak.cast("bigint").alias("streak"))
+
+
+# --- keyed window roll-ups (sum, count, first row's fields) ------------------------------------
+
+def rollup_stream(rows: DataFrame, job: str, keys: Sequence[str], ms: str, value: str, size_ms: int,
+                  delay_ms: int, carry: Sequence[str], order: Sequence[str], text: bool = False,
+                  trigger: dict | None = None):
+    """Start a query rolling ``rows`` up per key and window, appending each window once it is final.
+
+    A window is final once the newest ``ms`` seen is ``delay_ms`` past its end.
+    The sink ``<job>/sink`` holds ``keys, start_ms, end_ms, carry..., total, n,
+    average``; with ``text`` each row is also written to ``<job>/text`` as
+    ``(key...,carry...,total,n)``.
+    """
+    spark = rows.sparkSession
+    keys, carry, order = list(keys), list(carry), list(order)
+
+    def batch(df: DataFrame, bid: int) -> None:
+        state = VersionedState(spark, f"{job}/state")
+        df = df.persist()
+        seen = _scalar(state.load("seen", bid, "max_seen_ms bigint"), "max_seen_ms")
+        fresh = df.groupBy(*keys, F.floor(F.col(ms) / F.lit(size_ms)).cast("bigint").alias("slot")).agg(
+            F.sum(F.col(value).cast("decimal(38,0)")).alias("total"), F.count(F.lit(1)).alias("n"),
+            F.min(F.struct(*[F.col(c) for c in order + carry])).alias("first"))
+        opened = state.load("open", bid, fresh.schema)
+        merged = opened.unionByName(fresh).groupBy(*keys, "slot").agg(
+            F.sum("total").cast("decimal(38,0)").alias("total"), F.sum("n").cast("bigint").alias("n"),
+            F.min("first").alias("first")).persist()
+        batch_max = _scalar(df, ms)
+        new_seen = max([v for v in (seen, batch_max) if v is not None], default=None)
+        if new_seen is None:
+            closed, still = merged.limit(0), merged
+        else:
+            is_closed = (F.col("slot") + 1) * F.lit(size_ms) + F.lit(delay_ms) <= F.lit(new_seen)
+            closed, still = merged.where(is_closed), merged.where(~is_closed)
+        out = rollup_rows(closed, keys, carry, size_ms).persist()
+        write_batch(out, f"{job}/sink", bid)
+        if text:
+            from eventide.sinks.text import tuple_text
+            write_batch(out.select(tuple_text(*keys, *carry, "total", "n").alias("value")), f"{job}/text",
+                        bid, fmt="text")
+        state.save("open", still, bid)
+        state.save("seen", spark.createDataFrame([(new_seen,)], "max_seen_ms bigint"), bid)
+        for cached in (out, merged, df):
+            cached.unpersist()
+
+    return (rows.writeStream.foreachBatch(batch).option("checkpointLocation", f"{job}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def rollup_rows(windows: DataFrame, keys: Sequence[str], carry: Sequence[str], size_ms: int) -> DataFrame:
+    total = checked_long(F.col("total"), "window total")
+    return windows.select(*keys, (F.col("slot") * size_ms).alias("start_ms"),
+                          (F.col("slot") * size_ms + size_ms - 1).alias("end_ms"),
+                          *[F.col("first").getField(c).alias(c) for c in carry],
+                          total.alias("total"), F.col("n"), (total / F.col("n")).alias("average"))
+
+
+def rollup_view(spark: SparkSession, job: str, template: DataFrame, keys: Sequence[str],
+                carry: Sequence[str], size_ms: int) -> DataFrame:
+    """Appended windows plus, evaluated read-only, the windows still open."""
+    out_cols = list(keys) + ["start_ms", "end_ms"] + list(carry) + ["total", "n", "average"]
+    sink_schema = rollup_rows(template, keys, carry, size_ms).schema
+    closed = spark.read.schema(sink_schema).parquet(f"{job}/sink").select(*out_cols)
+    opened = VersionedState(spark, f"{job}/state").latest("open", template.schema)
+    return closed.unionByName(rollup_rows(opened, keys, carry, size_ms).select(*out_cols))

@@ -1,0 +1,113 @@
+"""Unkeyed 'a then b' patterns over a stream, exact across micro-batches.
+
+Each micro-batch is evaluated together with a carried suffix of earlier
+events: the events from the earliest match that could still complete.  The
+batch pattern operators (chunked, so the unkeyed sequence is not funnelled
+into one task) run over ``carried + new``; a match is appended only when its
+last event is new, so every match is emitted exactly once, in the batch
+where it completes.  The carried suffix is the query's only state and is
+bounded by how long a partial match can stay open.
+
+Micro-batches are assumed to follow the event order: every event of a batch
+comes after the events of earlier batches in ``(timestamp, partition,
+offset)`` order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.operators import patterns as pt
+from eventide.streaming.incremental import VersionedState
+from eventide.streaming.runner import write_batch
+
+ORDER = ["ts", "partition", "offset"]
+EVENT_SCHEMA = "partition int, offset bigint, symbol string, ts timestamp, t_ms bigint"
+
+
+def _id(prefix: str) -> list[Column]:
+    return [F.col(f"{prefix}.{c}").alias(c) for c in ORDER]
+
+
+def open_starts(p: DataFrame, after: DataFrame, within_ms: int, latest_ms: int, times: int = 3) -> DataFrame:
+    """Identities (``start``) of ``first`` events whose pair or repetition may still complete.
+
+    ``p`` holds every ``first`` event with its next ``then`` event (``a, b``,
+    ``b`` null when none yet) and ``after`` maps each event to the next one.
+    """
+    status = (F.when(F.col("b").isNull() & (F.lit(latest_ms) - F.col("a.t_ms") < within_ms), "open")
+              .when(F.col("b").isNotNull() & (F.col("b.t_ms") - F.col("a.t_ms") < within_ms), "ok"))
+    p = p.select(F.struct(*_id("a")).alias("aid"), F.struct(*_id("b")).alias("bid"), status.alias("status")) \
+        .where(F.col("status").isNotNull())
+    nxt = after.select(F.struct(*[F.col(f"_b_{c}").alias(c) for c in ORDER]).alias("eid"),
+                       F.when(F.col(f"_n_{ORDER[0]}").isNotNull(),
+                              F.struct(*[F.col(f"_n_{c}").alias(c) for c in ORDER])).alias("nid"))
+    ok = p.where(F.col("status") == "ok")
+    found = [p.where(F.col("status") == "open").select(F.col("aid").alias("start"))]
+    # partial runs: their start and the event after the last pair reached so far
+    runs = ok.join(nxt, ok["bid"] == nxt["eid"]).select(F.col("aid").alias("start"), F.col("nid"))
+    for _ in range(times - 1):
+        found.append(runs.where(F.col("nid").isNull()).select("start"))
+        step = p.select(F.col("aid").alias("next_a"), F.col("bid").alias("next_b"), F.col("status").alias("st"))
+        cont = runs.join(step, runs["nid"] == step["next_a"])
+        found.append(cont.where(F.col("st") == "open").select("start"))
+        reached = cont.where(F.col("st") == "ok").select("start", "next_b")
+        runs = reached.join(nxt, reached["next_b"] == nxt["eid"]).select("start", "nid")
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def patterns_stream(events: DataFrame, job: str, within_ms: int = 10_000, times: int = 3,
+                    chunk_ms: int = 10_000, trigger: dict | None = None):
+    """Start a query appending unkeyed 'pair' and 'thrice' matches of ``events`` to ``<job>/sink``.
+
+    ``events`` is a stream of de-duplicated ``partition, offset, symbol, ts, t_ms``.
+    """
+    spark = events.sparkSession
+    from eventide.plans.symbols import tag_symbol_matches
+
+    def batch(df: DataFrame, bid: int) -> None:
+        state = VersionedState(spark, f"{job}/state")
+        carried = state.load("carried", bid, EVENT_SCHEMA).withColumn("_new", F.lit(False))
+        combined = carried.unionByName(df.select(*EVENT_SCHEMA_COLS).withColumn("_new", F.lit(True))).persist()
+        latest = combined.agg(F.max("t_ms")).first()[0]
+        chunk = F.floor(F.col("t_ms") / F.lit(chunk_ms))
+        first, then = F.col("symbol") == "a", F.col("symbol") == "b"
+        p = pt.pairs(combined, [], ORDER, "t_ms", first, then, chunk,
+                     carry=["partition", "offset", "symbol", "_new"]).persist()
+        after = pt.next_events(combined, [], ORDER, chunk).persist()
+        matched = p.where(F.col("b").isNotNull() & (F.col("b.t_ms") - F.col("a.t_ms") < within_ms))
+        runs = pt.chain(matched, after, [], ORDER, "t_ms", times, within_ms)
+        matches = tag_symbol_matches(matched, runs, flag="_new").where(F.col("_end_new"))
+        write_batch(matches.drop("_end_new"), f"{job}/sink", bid)
+        keep = combined.limit(0)
+        if latest is not None:
+            starts = open_starts(p, after, within_ms, latest, times)
+            key = F.struct(F.unix_micros("start.ts").alias("us"), F.col("start.partition").alias("p"),
+                           F.col("start.offset").alias("o"))
+            since = starts.agg(F.min(key)).first()[0]
+            if since is not None:
+                here = F.struct(F.unix_micros("ts").alias("us"), F.col("partition").alias("p"),
+                                F.col("offset").alias("o"))
+                bound = F.struct(F.lit(since["us"]).cast("bigint").alias("us"),
+                                 F.lit(since["p"]).cast("int").alias("p"),
+                                 F.lit(since["o"]).cast("bigint").alias("o"))
+                keep = combined.where(here >= bound)
+        state.save("carried", keep.drop("_new"), bid)
+        for cached in (after, p, combined):
+            cached.unpersist()
+
+    return (events.writeStream.foreachBatch(batch).option("checkpointLocation", f"{job}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+EVENT_SCHEMA_COLS = [c.split(" ")[0] for c in EVENT_SCHEMA.split(", ")]
+
+
+def read_matches(spark: SparkSession, job: str, schema: str) -> DataFrame:
+    """The matches appended so far."""
+    cols = spark.createDataFrame([], schema).columns
+    return spark.read.schema(schema + ", load_batch bigint").parquet(f"{job}/sink").select(*cols)

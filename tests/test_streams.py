@@ -73,6 +73,13 @@ CASES = {
     "activity_windows": (ST.activity_windows_stream, A.activity_windows),
     "user_streaks": (ST.user_streaks_stream, A.user_streaks_nested),
     "latest_streaks": (ST.latest_streaks_stream, A.latest_streaks_table),
+    "latest_streaks_merge": (lambda s, r, **k: ST.latest_streaks_merge(s, r, **k).drop("updated_windows"),
+                             A.latest_streaks_table),
+    "daily_streaks": (ST.user_daily_streaks_stream, A.user_daily_streaks),
+    "monthly_profit": (ST.monthly_profit_stream, L.monthly_profit),
+    "symbol_patterns": (ST.symbol_patterns_stream, S.symbol_patterns),
+    "readings_typed_table": (lambda s, r, **k: ST.readings_typed_table(s, r, **k).drop("sensor", "day"),
+                             lambda s, r: R.decode_readings(s, r).drop("event_ms")),
 }
 
 
@@ -83,7 +90,8 @@ def test_stream_equals_batch_across_batches(spark, split_root, one_file_per_batc
     assert spark_rows(stream_job(spark, full)) == spark_rows(batch_job(spark, src))
 
 
-@pytest.mark.parametrize("name", ["topic_replay", "count_window_stream", "reading_window_sum", "user_streaks"])
+@pytest.mark.parametrize("name", ["topic_replay", "count_window_stream", "reading_window_sum", "user_streaks",
+                                  "symbol_patterns", "monthly_profit", "followed_by_stream"])
 def test_stream_resumes_after_stop(spark, split_root, one_file_per_batch, tmp_path, name):
     full, partial, src = split_root
     stream_job, batch_job = CASES[name]
