@@ -77,3 +77,35 @@ def tumbling_rollup(df: DataFrame, keys: Sequence[str], ms: str, value: str, siz
 def active_slots(df: DataFrame, keys: Sequence[str], ms: str, size_ms: int) -> DataFrame:
     """Distinct ``keys, slot`` with ``slot = floor(ms / size)``: the windows in which a key was active."""
     return df.select(*keys, F.floor(F.col(ms) / F.lit(size_ms)).cast("bigint").alias("slot")).distinct()
+
+
+def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
+    """Occurrences of each distinct combination of ``keys`` (nulls are values of their own)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def with_event_time(df: DataFrame, ms: str, name: str = "event_time", delay: str = "0 seconds") -> DataFrame:
+    """Take event time from epoch milliseconds in ``ms`` and, on a stream, set a watermark on it."""
+    out = df.withColumn(name, F.timestamp_millis(F.col(ms)))
+    return out.withWatermark(name, delay) if out.isStreaming else out
+
+
+def with_arrival_time(df: DataFrame, name: str = "arrival_time", recorded: str | None = None) -> DataFrame:
+    """Arrival time: a recorded column (a record timestamp, a file time) or, if none, the processing time."""
+    return df.withColumn(name, F.col(recorded) if recorded else F.current_timestamp())
+
+
+def tumbling_sum_stream(df: DataFrame, keys: Sequence[str], ts: str, value: str, size: str,
+                        delay: str | None = None) -> DataFrame:
+    """Streaming per-key window sums with Spark's watermark; a window is appended once it closes.
+
+    Pass ``delay`` unless ``with_event_time`` already set the watermark.  Spark
+    advances the watermark once per micro-batch, so records for a window that
+    closes within a batch still count; use ``streaming.incremental`` for the
+    record-by-record rule.
+    """
+    win = F.window(ts, size)
+    timed = df.withWatermark(ts, delay) if delay is not None else df
+    agg = timed.groupBy(*keys, win.alias("w")).agg(F.sum(F.col(value).cast("bigint")).alias("total"))
+    start = F.unix_millis(F.col("w.start"))
+    return agg.select(*keys, start.alias("start_ms"), (F.unix_millis(F.col("w.end")) - 1).alias("end_ms"), "total")

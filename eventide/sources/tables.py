@@ -111,3 +111,16 @@ def topic_reader_options(servers: str, topic: str, start: str = "latest",
 def sequence(spark: SparkSession, lo: int, hi: int, name: str = "value") -> DataFrame:
     """Integers ``lo`` to ``hi``, both included."""
     return spark.range(lo, hi + 1).withColumnRenamed("id", name)
+
+
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Plain text files as one row per line (column ``value``)."""
+    return spark.read.text(path)
+
+
+def stream_text(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text files arriving in a folder, one row per line (column ``value``)."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path)
