@@ -6,3 +6,6 @@ from eventide.functions.parsing import (
 from eventide.functions.timefn import (
     epoch_ms, ntz_epoch_ms, floor_to, ms_to_timestamp, utc_date,
 )
+
+__all__ = ["field", "strict_int", "utf8_text", "is_int_text",
+           "epoch_ms", "ntz_epoch_ms", "floor_to", "ms_to_timestamp", "utc_date"]

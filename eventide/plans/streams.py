@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timefn import epoch_ms, utc_date
 from eventide.operators import decode as dec
+from eventide.operators.count_window import render_group
+from eventide.operators.routing import by_label, parity_rules, route
 from eventide.sources import read_lines_stream, read_topic_stream
-from eventide.streaming import landing
-from eventide.streaming.runner import new_job_dir, run_to_end, source_glob
+from eventide.streaming import incremental, landing, stateful
+from eventide.streaming import patterns as stream_patterns
+from eventide.streaming.runner import new_job_dir, run_to_end, source_glob, use_rocksdb, write_batch
 
 # Session setting that caps how many input files one micro-batch takes.
 FILES_PER_BATCH_CONF = "spark.eventide.stream.maxFilesPerTrigger"
@@ -90,10 +93,6 @@ def profit_lines_ingest(spark: SparkSession, root: str, job_dir: str | None = No
 
 # --- stateful stream jobs ---------------------------------------------------------------------
 
-from eventide.operators.count_window import render_group
-from eventide.operators.routing import by_label, parity_rules, route
-from eventide.streaming import incremental, stateful
-from eventide.streaming.runner import use_rocksdb, write_batch
 
 STREAK_WINDOW_MS = 10_000
 DAY_MS = 86_400_000
@@ -275,13 +274,12 @@ def monthly_profit_stream(spark: SparkSession, root: str, job_dir: str | None =
 
 def symbol_patterns_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
     """Unkeyed 'pair' and 'thrice' matches appended from the symbol topic read as a stream."""
-    from eventide.streaming import patterns as spt
     job = job_dir or new_job_dir(spark, "symbol-patterns")
     topic = _topic_stream(spark, root, "symbol_topic")
     ev = topic.dropDuplicates(["topic", "partition", "offset"]).select(
         "partition", "offset", F.col("value").cast("string").alias("symbol"), F.col("timestamp").alias("ts"),
         epoch_ms(F.col("timestamp")).alias("t_ms"))
-    run_to_end(spt.patterns_stream(ev, job))
+    run_to_end(stream_patterns.patterns_stream(ev, job))
     schema = ("pattern string, start_partition int, start_offset bigint, end_partition int, end_offset bigint, "
               "start_ms bigint, end_ms bigint, match map<string,array<string>>")
-    return spt.read_matches(spark, job, schema)
+    return stream_patterns.read_matches(spark, job, schema)

@@ -12,7 +12,8 @@ from eventide.operators.ordered import prior_max
 from eventide.sources import read_topic
 
 TOPICS = ("activity_topic", "symbol_topic", "reading_topic")
-OFFSET_CHUNK = 1 << 16
+# Offsets per chunk when scanning a partition in offset order (see operators.ordered).
+OFFSET_CHUNK = 1 << 20
 DEFAULT_START = datetime(2024, 3, 11, tzinfo=timezone.utc)
 
 

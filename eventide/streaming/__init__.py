@@ -1,0 +1,8 @@
+"""Structured Streaming jobs.
+
+``landing``      exactly-once replay and typed-table loading with a quarantine
+``stateful``     per-key state in Spark's state store (count windows, waiting pattern starts)
+``incremental``  exact window jobs that keep small versioned state tables via ``foreachBatch``
+``patterns``     unkeyed pattern matching across micro-batches
+``runner``       job folders, bounded runs and idempotent batch writes
+"""
