@@ -30,18 +30,24 @@ def _files_per_batch(spark: SparkSession) -> int | None:
     return int(value) if value else None
 
 
-def _topic_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return read_topic_stream(spark, source_glob(root, table), _files_per_batch(spark))
+def _topic_stream(spark: SparkSession, root: str, table: str,
+                  starting_offsets: dict[int, int] | None = None) -> DataFrame:
+    return read_topic_stream(spark, source_glob(root, table), _files_per_batch(spark), starting_offsets)
 
 
 def _lines_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     return read_lines_stream(spark, source_glob(root, table), max_files_per_trigger=_files_per_batch(spark))
 
 
-def topic_replay(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
-    """Replay the activity topic from its earliest offset, each record once, into a Parquet sink."""
+def topic_replay(spark: SparkSession, root: str, job_dir: str | None = None,
+                 starting_offsets: dict[int, int] | None = None) -> DataFrame:
+    """Replay the activity topic, each record once, into a Parquet sink.
+
+    Starts from the earliest offsets unless ``starting_offsets`` (partition to
+    first offset) says otherwise.
+    """
     job = job_dir or new_job_dir(spark, "topic-replay")
-    stream = _topic_stream(spark, root, "activity_topic")
+    stream = _topic_stream(spark, root, "activity_topic", starting_offsets)
     run_to_end(landing.replay_topic(stream, f"{job}/sink", f"{job}/checkpoint"))
     return spark.read.parquet(f"{job}/sink")
 
@@ -164,9 +170,10 @@ def followed_by_stream_per_device(spark: SparkSession, root: str, job_dir: str |
     return spark.read.parquet(f"{job}/sink")
 
 
-def _reading_sums(spark: SparkSession, root: str, delay_ms: int, job_dir: str | None, name: str) -> DataFrame:
+def _reading_sums(spark: SparkSession, root: str, delay_ms: int, job_dir: str | None, name: str,
+                  starting_offsets: dict[int, int] | None = None) -> DataFrame:
     job = job_dir or new_job_dir(spark, name)
-    topic = _topic_stream(spark, root, "reading_topic")
+    topic = _topic_stream(spark, root, "reading_topic", starting_offsets)
     rows = dec.good(dec.decode_reading_records(topic)).select(
         "topic", "partition", "offset", "arrival", "event_ms", "reading").dropDuplicates(["topic", "partition", "offset"])
     rows = rows.withColumn("_chunk", F.floor(epoch_ms(F.col("arrival")) / F.lit(60_000)))
@@ -176,9 +183,10 @@ def _reading_sums(spark: SparkSession, root: str, delay_ms: int, job_dir: str |
     return incremental.late_window_sums_result(spark, job, 5_000)
 
 
-def reading_window_sum_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+def reading_window_sum_stream(spark: SparkSession, root: str, job_dir: str | None = None,
+                              starting_offsets: dict[int, int] | None = None) -> DataFrame:
     """Stream of 5-second event-time window sums; records for closed windows are ignored."""
-    return _reading_sums(spark, root, 0, job_dir, "reading-sums")
+    return _reading_sums(spark, root, 0, job_dir, "reading-sums", starting_offsets)
 
 
 def reading_window_sum_delayed_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
@@ -187,9 +195,9 @@ def reading_window_sum_delayed_stream(spark: SparkSession, root: str, job_dir: s
 
 
 def _activity_job(spark: SparkSession, root: str, size_ms: int, name: str, job_dir: str | None,
-                  processing_time: bool = False) -> str:
+                  processing_time: bool = False, starting_offsets: dict[int, int] | None = None) -> str:
     job = job_dir or new_job_dir(spark, name)
-    topic = _topic_stream(spark, root, "activity_topic")
+    topic = _topic_stream(spark, root, "activity_topic", starting_offsets)
     rows = dec.good(dec.decode_activity_records(topic)).select("topic", "partition", "offset", "userId", "t_ms") \
         .dropDuplicates(["topic", "partition", "offset"])
     if processing_time:
@@ -205,9 +213,14 @@ def activity_windows_stream(spark: SparkSession, root: str, job_dir: str | None
     return incremental.windows_view(spark, job, STREAK_WINDOW_MS)[0]
 
 
-def user_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
-    """Streak rows per user and active 10-second window, nested as user activity records."""
-    job = _activity_job(spark, root, STREAK_WINDOW_MS, "user-streaks", job_dir)
+def user_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None,
+                        starting_offsets: dict[int, int] | None = None) -> DataFrame:
+    """Streak rows per user and active 10-second window, nested as user activity records.
+
+    Reads the topic from ``starting_offsets`` (partition to first offset), or
+    from the earliest records.
+    """
+    job = _activity_job(spark, root, STREAK_WINDOW_MS, "user-streaks", job_dir, starting_offsets=starting_offsets)
     s = incremental.windows_view(spark, job, STREAK_WINDOW_MS)[1]
     return s.select(F.struct(F.col("userId"), F.col("start_ms").alias("startTimestamp"),
                              F.col("end_ms").alias("endTimestamp")).alias("userActivity"), "streak")

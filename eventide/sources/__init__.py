@@ -3,11 +3,11 @@
 from eventide.sources.tables import (
     ENVELOPE_SCHEMA, LINE_SCHEMA, TEXT_LINE_SCHEMA,
     read_table, read_topic, read_lines, read_events, read_topic_stream, read_lines_stream,
-    sequence, topic_reader_options, read_text, stream_text,
+    sequence, topic_reader_options, read_text, stream_text, from_offsets, kafka_topic_stream,
 )
 
 __all__ = [
     "ENVELOPE_SCHEMA", "LINE_SCHEMA", "TEXT_LINE_SCHEMA", "read_table", "read_topic", "read_lines",
     "read_events", "read_topic_stream", "read_lines_stream", "sequence", "topic_reader_options",
-    "read_text", "stream_text",
+    "read_text", "stream_text", "from_offsets", "kafka_topic_stream",
 ]

@@ -10,6 +10,7 @@ nothing is inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ENVELOPE_SCHEMA = T.StructType([
@@ -74,17 +75,39 @@ def read_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "events", EVENTS_SCHEMA)
 
 
-def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      starting_offsets: dict[int, int] | None = None) -> DataFrame:
     """Landed topic files arriving in a folder, as a stream with the envelope schema.
 
-    ``path`` is a folder or glob of Parquet files.  For a live broker use
-    ``spark.readStream.format("kafka").options(**topic_reader_options(...))``
-    instead; it yields the same columns.
+    ``path`` is a folder or glob of Parquet files.  ``starting_offsets`` maps
+    a partition to the first offset to read; other partitions start at their
+    earliest record.  For a live broker use ``kafka_topic_stream``; it yields
+    the same columns.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    return from_offsets(stream, starting_offsets) if starting_offsets else stream
+
+
+def from_offsets(topic: DataFrame, starting_offsets: dict[int, int]) -> DataFrame:
+    """Records at or after the chosen start offset of their partition."""
+    start = None
+    for partition, offset in sorted(starting_offsets.items()):
+        start = (F.when(F.col("partition") == partition, F.lit(offset)) if start is None
+                 else start.when(F.col("partition") == partition, F.lit(offset)))
+    return topic.where(F.col("offset") >= F.coalesce(start.otherwise(None), F.col("offset")))
+
+
+def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, start: str = "latest") -> DataFrame:
+    """A live Kafka topic as a stream with the envelope columns.
+
+    ``start`` is ``earliest``, ``latest`` or Kafka's JSON offset map.  Needs
+    Spark's Kafka connector on the classpath.
+    """
+    raw = spark.readStream.format("kafka").options(**topic_reader_options(servers, topic, start)).load()
+    return raw.select(*[f.name for f in ENVELOPE_SCHEMA.fields])
 
 
 def read_lines_stream(spark: SparkSession, path: str, text: bool = False,

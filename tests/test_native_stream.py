@@ -32,3 +32,17 @@ def test_count_by_keeps_null_groups(spark):
     df = spark.createDataFrame([("a",), ("a",), (None,), ("",)], "s string")
     got = sorted((tuple(r) for r in count_by(df, ["s"]).collect()), key=repr)
     assert got == sorted([("a", 2), (None, 1), ("", 1)], key=repr)
+
+
+def test_stream_from_chosen_offsets(spark, scratch):
+    from eventide.sources import read_topic_stream
+    from eventide.sources.tables import ENVELOPE_SCHEMA
+    src, sink, ckpt = (os.path.join(scratch, d) for d in ("topic", "out", "ckpt"))
+    rows = [(None, b"x", "t", p, o, None, 0) for p in (0, 1) for o in range(5)]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(src)
+    stream = read_topic_stream(spark, src, starting_offsets={0: 3})
+    q = (stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", ckpt)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r.partition, r.offset) for r in spark.read.parquet(sink).collect())
+    assert got == [(0, 3), (0, 4)] + [(1, o) for o in range(5)]
