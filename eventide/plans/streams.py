@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.timefn import epoch_ms, utc_date
 from eventide.operators import decode as dec
@@ -102,8 +103,6 @@ def profit_lines_ingest(spark: SparkSession, root: str, job_dir: str | None = No
 
 STREAK_WINDOW_MS = 10_000
 DAY_MS = 86_400_000
-# How far past a window's end the newest arrival must be before the window is final.
-ACTIVITY_DELAY_MS = 3_600_000
 
 
 def _pair_rows_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -194,23 +193,52 @@ def reading_window_sum_delayed_stream(spark: SparkSession, root: str, job_dir: s
     return _reading_sums(spark, root, 60_000, job_dir, "reading-sums-delayed")
 
 
-def _activity_job(spark: SparkSession, root: str, size_ms: int, name: str, job_dir: str | None,
-                  processing_time: bool = False, starting_offsets: dict[int, int] | None = None) -> str:
+WINDOW_SINK_SCHEMA = "userId bigint, start_ms bigint, end_ms bigint, n bigint, streak bigint"
+
+
+def _user_windows_job(spark: SparkSession, root: str, size_ms: int, name: str, job_dir: str | None,
+                      processing_time: bool = False,
+                      starting_offsets: dict[int, int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Run the per-user windows-and-streaks job; return ``(window rows, users)`` as of now.
+
+    Emitted windows come from the sink; windows still open are read from the
+    query's state store and evaluated without changing it, so a later run on
+    the same job folder resumes where this one stopped.
+    """
     job = job_dir or new_job_dir(spark, name)
+    use_rocksdb(spark)
     topic = _topic_stream(spark, root, "activity_topic", starting_offsets)
-    rows = dec.good(dec.decode_activity_records(topic)).select("topic", "partition", "offset", "userId", "t_ms") \
-        .dropDuplicates(["topic", "partition", "offset"])
+    rows = dec.good(dec.decode_activity_records(topic)).select("topic", "partition", "offset", "userId", "ts", "t_ms")
     if processing_time:
         # Window by when the micro-batch runs rather than by the record timestamp.
-        rows = rows.withColumn("t_ms", epoch_ms(F.current_timestamp()))
-    run_to_end(incremental.activity_windows_stream(rows, job, size_ms, ACTIVITY_DELAY_MS))
-    return job
+        rows = rows.withColumn("ts", F.current_timestamp()).withColumn("t_ms", epoch_ms(F.col("ts")))
+    rows = rows.dropDuplicates(["topic", "partition", "offset"])
+    run_to_end(_append_parquet(stateful.user_windows_stream(rows, size_ms), job))
+    emitted = spark.read.schema(WINDOW_SINK_SCHEMA).parquet(f"{job}/sink")
+    pending, users = stateful.user_windows_pending(_user_state(spark, f"{job}/checkpoint"), size_ms)
+    return emitted.unionByName(pending), users
+
+
+def _user_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The per-user state of the windows job, read from its checkpoint (empty before the first batch)."""
+    try:
+        meta = spark.read.format("state-metadata").load(checkpoint)
+        found = meta.where(F.col("operatorName") == "applyInPandasWithState").select("operatorId").first()
+    except Exception as exc:
+        if "STATE" not in str(exc).upper() and "PATH" not in str(exc).upper():
+            raise
+        found = None
+    if found is None:
+        return spark.createDataFrame([], T.StructType([
+            T.StructField("key", T.StructType([T.StructField("userId", T.LongType())])),
+            T.StructField("value", T.StructType([T.StructField("groupState", stateful.USER_STATE)]))]))
+    return spark.read.format("statestore").option("operatorId", found[0]).load(checkpoint)
 
 
 def activity_windows_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
     """Messages per user and 10-second arrival window, appended once each window is complete."""
-    job = _activity_job(spark, root, STREAK_WINDOW_MS, "activity-windows", job_dir)
-    return incremental.windows_view(spark, job, STREAK_WINDOW_MS)[0]
+    rows, _ = _user_windows_job(spark, root, STREAK_WINDOW_MS, "activity-windows", job_dir)
+    return rows.select("userId", "start_ms", "end_ms", "n")
 
 
 def user_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None,
@@ -220,36 +248,30 @@ def user_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = No
     Reads the topic from ``starting_offsets`` (partition to first offset), or
     from the earliest records.
     """
-    job = _activity_job(spark, root, STREAK_WINDOW_MS, "user-streaks", job_dir, starting_offsets=starting_offsets)
-    s = incremental.windows_view(spark, job, STREAK_WINDOW_MS)[1]
-    return s.select(F.struct(F.col("userId"), F.col("start_ms").alias("startTimestamp"),
-                             F.col("end_ms").alias("endTimestamp")).alias("userActivity"), "streak")
+    rows, _ = _user_windows_job(spark, root, STREAK_WINDOW_MS, "user-streaks", job_dir,
+                                starting_offsets=starting_offsets)
+    return rows.select(F.struct(F.col("userId"), F.col("start_ms").alias("startTimestamp"),
+                                F.col("end_ms").alias("endTimestamp")).alias("userActivity"), "streak")
 
 
 def user_daily_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
     """Daily activity streaks per user, each active UTC day appended once."""
-    job = _activity_job(spark, root, DAY_MS, "daily-streaks", job_dir)
-    return incremental.windows_view(spark, job, DAY_MS)[1]
-
-
-def _users_state(spark: SparkSession, job: str) -> DataFrame:
-    return incremental.windows_view(spark, job, STREAK_WINDOW_MS)[2]
+    rows, _ = _user_windows_job(spark, root, DAY_MS, "daily-streaks", job_dir)
+    return rows.select("userId", "start_ms", "end_ms", "streak")
 
 
 def latest_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
-    """The per-user state of the streak job: latest window end and its streak."""
-    job = _activity_job(spark, root, STREAK_WINDOW_MS, "latest-streaks", job_dir)
-    return _users_state(spark, job).select(
-        "userId", (F.col("last_slot") * STREAK_WINDOW_MS + STREAK_WINDOW_MS - 1).alias("end_ms"),
-        F.col("last_streak").alias("streak"))
+    """The per-user state of the streak job: latest window end and its streak, read from the state store."""
+    _, users = _user_windows_job(spark, root, STREAK_WINDOW_MS, "latest-streaks", job_dir)
+    return users.select("userId", (F.col("last_slot") * STREAK_WINDOW_MS + STREAK_WINDOW_MS - 1).alias("end_ms"),
+                        F.col("last_streak").alias("streak"))
 
 
 def latest_streaks_merge(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
-    """Latest window, streak and number of streak rows per user, merged batch by batch."""
-    job = _activity_job(spark, root, STREAK_WINDOW_MS, "streaks-merge", job_dir)
-    return _users_state(spark, job).select(
-        "userId", (F.col("last_slot") * STREAK_WINDOW_MS + STREAK_WINDOW_MS - 1).alias("end_ms"),
-        F.col("last_streak").alias("streak"), F.col("windows").alias("updated_windows"))
+    """Latest window, streak and number of streak rows per user, kept up to date batch by batch."""
+    _, users = _user_windows_job(spark, root, STREAK_WINDOW_MS, "streaks-merge", job_dir)
+    return users.select("userId", (F.col("last_slot") * STREAK_WINDOW_MS + STREAK_WINDOW_MS - 1).alias("end_ms"),
+                        F.col("last_streak").alias("streak"), F.col("windows").alias("updated_windows"))
 
 
 def live_processing_time_streaks(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
@@ -258,9 +280,8 @@ def live_processing_time_streaks(spark: SparkSession, root: str, job_dir: str |
     Results depend on when and how fast the stream runs: a replay processed in
     one micro-batch puts every user in a single window.
     """
-    job = _activity_job(spark, root, STREAK_WINDOW_MS, "live-streaks", job_dir, processing_time=True)
-    return incremental.windows_view(spark, job, STREAK_WINDOW_MS)[1]
-
+    rows, _ = _user_windows_job(spark, root, STREAK_WINDOW_MS, "live-streaks", job_dir, processing_time=True)
+    return rows.select("userId", "start_ms", "end_ms", "streak")
 
 PROFIT_WINDOW_MS = 2_000
 # Arrival times jitter a little between files; a window is final a minute after it ends.

@@ -5,24 +5,23 @@ count as late would depend on how the stream is cut.  These jobs apply the
 record-by-record rule instead and keep their own small state tables:
 
 * ``seen``  - the largest event time seen so far (one row);
-* ``open``  - partial aggregates of windows that may still change;
-* ``users`` - per key, the last emitted window and its streak.
+* ``open``  - partial aggregates of windows that may still change.
 
 Each micro-batch reads the state written by the previous batch, writes its
 closed windows to the sink and its new state under its own batch id.  A
 batch that is re-run after a failure reads the same previous state and
 replaces its own outputs, so the result is exactly-once.  State tables hold
-only open windows and one row per key, never the event history.
+only open windows, never the event history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import consecutive_runs, prior_max
+from eventide.operators.ordered import prior_max
 from eventide.operators.windows import checked_long, window_start
 from eventide.streaming.runner import write_batch
 
@@ -116,115 +115,6 @@ def late_window_sums_result(spark: SparkSession, job: str, size_ms: int, include
     return closed.unionByName(_window_rows(opened, size_ms))
 
 
-# --- per-key activity windows and streaks -----------------------------------------------------
-
-OPEN_SCHEMA = "userId bigint, slot bigint, n bigint"
-USERS_SCHEMA = "userId bigint, last_slot bigint, last_streak bigint, windows bigint"
-WINDOWS_SCHEMA = "userId bigint, start_ms bigint, end_ms bigint, n bigint, load_batch bigint"
-STREAKS_SCHEMA = "userId bigint, start_ms bigint, end_ms bigint, streak bigint, load_batch bigint"
-
-
-def activity_windows_stream(rows: DataFrame, job: str, size_ms: int, delay_ms: int,
-                            trigger: dict | None = None):
-    """Start a query that appends each user's complete windows and their streaks.
-
-    ``rows`` is a stream of de-duplicated good activity rows (``userId, t_ms``).
-    A window is complete once the newest arrival time seen is at least
-    ``delay_ms`` past its end.  Outputs: ``<job>/windows`` (userId, start_ms,
-    end_ms, n), ``<job>/streaks`` (userId, start_ms, end_ms, streak) and the
-    per-user state ``<job>/state/users`` (latest window, streak and count).
-    """
-    spark = rows.sparkSession
-
-    def batch(df: DataFrame, bid: int) -> None:
-        close_windows(spark, job, df, bid, size_ms, delay_ms)
-
-    return (rows.writeStream.foreachBatch(batch).option("checkpointLocation", f"{job}/checkpoint")
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def close_windows(spark: SparkSession, job: str, df: DataFrame, bid: int, size_ms: int, delay_ms: int) -> None:
-    """One micro-batch of the windows job."""
-    state = VersionedState(spark, f"{job}/state")
-    carry = _scalar(state.load("seen", bid, "max_seen_ms bigint"), "max_seen_ms")
-    opened = state.load("open", bid, OPEN_SCHEMA)
-    users = state.load("users", bid, USERS_SCHEMA)
-    df = df.persist()
-    fresh = df.groupBy("userId", F.floor(F.col("t_ms") / F.lit(size_ms)).cast("bigint").alias("slot")) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    batch_max = _scalar(df, "t_ms")
-    merged = opened.unionByName(fresh).groupBy("userId", "slot").agg(F.sum("n").cast("bigint").alias("n")).persist()
-    new_seen = max([v for v in (carry, batch_max) if v is not None], default=None)
-    if new_seen is None:
-        closed, still = merged.limit(0), merged
-    else:
-        is_closed = (F.col("slot") + 1) * F.lit(size_ms) + F.lit(delay_ms) <= F.lit(new_seen)
-        closed, still = merged.where(is_closed), merged.where(~is_closed)
-    closed = closed.persist()
-    write_batch(_windows_out(closed, size_ms), f"{job}/windows", bid)
-    streak_rows, users_next = _advance(closed, users)
-    streak_rows = streak_rows.persist()
-    write_batch(_streaks_out(streak_rows, size_ms), f"{job}/streaks", bid)
-    state.save("users", users_next, bid)
-    state.save("open", still, bid)
-    state.save("seen", spark.createDataFrame([(new_seen,)], "max_seen_ms bigint"), bid)
-    for cached in (streak_rows, closed, merged, df):
-        cached.unpersist()
-
-
-def _windows_out(windows: DataFrame, size_ms: int) -> DataFrame:
-    return windows.select("userId", (F.col("slot") * size_ms).alias("start_ms"),
-                          (F.col("slot") * size_ms + size_ms - 1).alias("end_ms"), "n")
-
-
-def _streaks_out(rows: DataFrame, size_ms: int) -> DataFrame:
-    return rows.select("userId", (F.col("slot") * size_ms).alias("start_ms"),
-                       (F.col("slot") * size_ms + size_ms - 1).alias("end_ms"), "streak")
-
-
-def _advance(closed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Streak rows of newly closed windows and the per-user state after them."""
-    streak_rows = _continue_streaks(closed, users)
-    latest = Window.partitionBy("userId")
-    touched = streak_rows.withColumn("_cnt", F.count(F.lit(1)).over(latest)) \
-        .withColumn("_max", F.max("slot").over(latest)).where(F.col("slot") == F.col("_max")) \
-        .select("userId", F.col("slot").alias("last_slot"), F.col("streak").alias("last_streak"),
-                F.col("_cnt").alias("_new"))
-    updated = touched.join(users.select("userId", "windows"), "userId", "left").select(
-        "userId", "last_slot", "last_streak", (F.coalesce("windows", F.lit(0)) + F.col("_new")).alias("windows"))
-    kept = users.join(touched.select("userId"), "userId", "left_anti")
-    return streak_rows, kept.unionByName(updated)
-
-
-def windows_view(spark: SparkSession, job: str, size_ms: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(windows, streaks, users)`` as they stand if the input ended now.
-
-    Emitted rows come from the sinks; windows still open are evaluated on the
-    fly from the latest state without changing it, so a later run on the same
-    job folder continues exactly where the stream stopped.
-    """
-    state = VersionedState(spark, f"{job}/state")
-    opened = state.latest("open", OPEN_SCHEMA)
-    users = state.latest("users", USERS_SCHEMA)
-    pending_streaks, users_now = _advance(opened, users)
-    windows = spark.read.schema(WINDOWS_SCHEMA).parquet(f"{job}/windows").select("userId", "start_ms", "end_ms", "n") \
-        .unionByName(_windows_out(opened, size_ms))
-    streak_rows = spark.read.schema(STREAKS_SCHEMA).parquet(f"{job}/streaks") \
-        .select("userId", "start_ms", "end_ms", "streak") \
-        .unionByName(_streaks_out(pending_streaks, size_ms))
-    return windows, streak_rows, users_now
-
-
-def _continue_streaks(closed: DataFrame, users: DataFrame) -> DataFrame:
-    """Streaks of newly closed windows, continuing each user's previous run."""
-    runs = consecutive_runs(closed.select("userId", "slot"), ["userId"], "slot")
-    first = runs.groupBy("userId").agg(F.min("slot").alias("_first"))
-    runs = runs.join(first, "userId").join(users.select("userId", "last_slot", "last_streak"), "userId", "left")
-    continues = (F.col("run_start") == F.col("_first")) & (F.col("last_slot") == F.col("_first") - 1)
-    streak = F.when(continues, F.col("streak") + F.col("last_streak")).otherwise(F.col("streak"))
-    return runs.select("userId", "slot", streak.cast("bigint").alias("streak"))
-
-
 # --- keyed window roll-ups (sum, count, first row's fields) ------------------------------------
 
 def rollup_stream(rows: DataFrame, job: str, keys: Sequence[str], ms: str, value: str, size_ms: int,
