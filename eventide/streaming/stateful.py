@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -143,8 +144,9 @@ def user_windows_stream(rows: DataFrame, size_ms: int, delay: str = "1 hour") ->
             open_w, last_slot, last_streak, windows = {}, None, 0, 0
         if not state.hasTimedOut:
             for pdf in batches:
-                for slot, n in (pdf["t_ms"] // size_ms).value_counts().items():
-                    open_w[int(slot)] = open_w.get(int(slot), 0) + int(n)
+                slots, counts = np.unique(pdf["t_ms"].to_numpy() // size_ms, return_counts=True)
+                for slot, n in zip(slots.tolist(), counts.tolist()):
+                    open_w[slot] = open_w.get(slot, 0) + n
         watermark = state.getCurrentWatermarkMs()
         out = []
         for slot in sorted(s for s in open_w if (s + 1) * size_ms <= watermark):
