@@ -22,13 +22,16 @@ from eventide.streaming import incremental, landing, stateful
 from eventide.streaming import patterns as stream_patterns
 from eventide.streaming.runner import new_job_dir, run_to_end, source_glob, use_rocksdb, write_batch
 
-# Session setting that caps how many input files one micro-batch takes.
+# Session setting that caps how many input files one micro-batch takes.  A cap
+# keeps each micro-batch, and so each key's share of it in a state function,
+# bounded even when a long backlog is replayed.
 FILES_PER_BATCH_CONF = "spark.eventide.stream.maxFilesPerTrigger"
+DEFAULT_FILES_PER_BATCH = 64
 
 
-def _files_per_batch(spark: SparkSession) -> int | None:
+def _files_per_batch(spark: SparkSession) -> int:
     value = spark.conf.get(FILES_PER_BATCH_CONF, None)
-    return int(value) if value else None
+    return int(value) if value else DEFAULT_FILES_PER_BATCH
 
 
 def _topic_stream(spark: SparkSession, root: str, table: str,
