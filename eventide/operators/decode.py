@@ -3,8 +3,8 @@
 Each decoder is a projection over the raw table: it adds typed columns and a
 ``reason`` column that is null for good rows.  ``good`` and ``bad`` split on
 it, so the same decoding drives the typed output and the quarantine table.
-Nothing here collects or loops: decoding is a per-row expression that stays
-inside whole-stage code generation.
+Nothing here collects or loops: decoding is a per-row expression fused with
+the scan.
 
 Topic records may be landed more than once; ``dedupe_records`` keeps one row
 per ``(topic, partition, offset)``.  Decoders project to narrow columns
