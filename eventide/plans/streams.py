@@ -222,26 +222,58 @@ def _user_windows_job(spark: SparkSession, root: str, size_ms: int, name: str, j
     return emitted.unionByName(pending), users
 
 
-def _user_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The per-user state of the windows job, read from its checkpoint (empty before the first batch)."""
+def _operator_state(spark: SparkSession, checkpoint: str, operator: str) -> DataFrame | None:
+    """The state of the named stateful operator of a query, or None before its first batch."""
     try:
         meta = spark.read.format("state-metadata").load(checkpoint)
-        found = meta.where(F.col("operatorName") == "applyInPandasWithState").select("operatorId").first()
+        found = meta.where(F.col("operatorName") == operator).select("operatorId").first()
     except Exception as exc:
         if "STATE" not in str(exc).upper() and "PATH" not in str(exc).upper():
             raise
         found = None
     if found is None:
-        return spark.createDataFrame([], T.StructType([
-            T.StructField("key", T.StructType([T.StructField("userId", T.LongType())])),
-            T.StructField("value", T.StructType([T.StructField("groupState", stateful.USER_STATE)]))]))
+        return None
     return spark.read.format("statestore").option("operatorId", found[0]).load(checkpoint)
 
 
+def _user_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The per-user state of the windows job, read from its checkpoint (empty before the first batch)."""
+    state = _operator_state(spark, checkpoint, "applyInPandasWithState")
+    if state is not None:
+        return state
+    return spark.createDataFrame([], T.StructType([
+        T.StructField("key", T.StructType([T.StructField("userId", T.LongType())])),
+        T.StructField("value", T.StructType([T.StructField("groupState", stateful.USER_STATE)]))]))
+
+
 def activity_windows_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
-    """Messages per user and 10-second arrival window, appended once each window is complete."""
-    rows, _ = _user_windows_job(spark, root, STREAK_WINDOW_MS, "activity-windows", job_dir)
-    return rows.select("userId", "start_ms", "end_ms", "n")
+    """Messages per user and 10-second arrival window, appended once each window is complete.
+
+    A plain streaming aggregation: Spark keeps the open windows' counts in the
+    state store and appends a window once the watermark (newest arrival minus
+    one hour) passes its end.  The returned DataFrame adds the windows still
+    open, read from the state store without changing it.
+    """
+    job = job_dir or new_job_dir(spark, "activity-windows")
+    use_rocksdb(spark)
+    topic = _topic_stream(spark, root, "activity_topic")
+    rows = dec.good(dec.decode_activity_records(topic)).select("topic", "partition", "offset", "userId", "ts") \
+        .dropDuplicates(["topic", "partition", "offset"])
+    counts = rows.withWatermark("ts", "1 hour") \
+        .groupBy("userId", F.window("ts", f"{STREAK_WINDOW_MS // 1000} seconds")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    out = counts.select("userId", F.unix_millis(F.col("window.start")).alias("start_ms"),
+                        (F.unix_millis(F.col("window.end")) - 1).alias("end_ms"), "n")
+    run_to_end(_append_parquet(out, job))
+    emitted = spark.read.schema("userId bigint, start_ms bigint, end_ms bigint, n bigint").parquet(f"{job}/sink")
+    state = _operator_state(spark, f"{job}/checkpoint", "stateStoreSave")
+    if state is None:
+        return emitted
+    opened = state.select(F.col("key.userId").alias("userId"),
+                          F.unix_millis(F.col("key.window.start")).alias("start_ms"),
+                          (F.unix_millis(F.col("key.window.end")) - 1).alias("end_ms"),
+                          F.col("value.count").alias("n"))
+    return emitted.unionByName(opened)
 
 
 def user_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None,

@@ -91,7 +91,7 @@ def test_stream_equals_batch_across_batches(spark, split_root, one_file_per_batc
 
 
 @pytest.mark.parametrize("name", ["topic_replay", "count_window_stream", "reading_window_sum", "user_streaks",
-                                  "symbol_patterns", "monthly_profit", "followed_by_stream"])
+                                  "symbol_patterns", "monthly_profit", "followed_by_stream", "activity_windows"])
 def test_stream_resumes_after_stop(spark, split_root, one_file_per_batch, tmp_path, name):
     full, partial, src = split_root
     stream_job, batch_job = CASES[name]
