@@ -194,3 +194,16 @@ def test_ordered_helpers_against_python(spark):
             assert nxt[(k, o)] == (later[0] if later else None)
             before = [vv for _, vv, _ in mine[:idx]]
             assert pm[(k, o)] == (max(before) if before else None)
+
+
+def test_records_from_timestamp(spark):
+    from eventide.plans.topics import records_from_timestamp
+    from eventide.sources.tables import ENVELOPE_SCHEMA
+    t0 = datetime(2024, 3, 11, tzinfo=timezone.utc)
+    stamp = lambda s: datetime.fromtimestamp(t0.timestamp() + s, tz=timezone.utc)
+    # partition 0 crosses the instant and has a later record stamped before it;
+    # partition 1 ends before the instant; offset 3 of partition 0 was landed twice
+    rows = [(0, 1, -5), (0, 2, 1), (0, 3, -2), (0, 3, -2), (0, 4, 7), (1, 1, -9), (1, 2, -1)]
+    df = spark.createDataFrame([(None, b"v", "t", p, o, stamp(s), 0) for p, o, s in rows], ENVELOPE_SCHEMA)
+    got = sorted((r.partition, r.offset) for r in records_from_timestamp(df, t0).collect())
+    assert got == [(0, 2), (0, 3), (0, 4)]
