@@ -225,3 +225,16 @@ HOURLY_ACTIVE_USERS_SQL = f"""
 SELECT t_ms // 3600000 * 3600000 AS start_ms, count(*) AS messages, count(DISTINCT userId) AS users
 FROM ({DECODED_ACTIVITY_SQL}) GROUP BY 1
 """
+
+ACTIVITY_REJECTS_SQL = """
+WITH r AS (SELECT DISTINCT partition, "offset", value FROM activity_topic),
+t AS (SELECT *, CASE WHEN value IS NULL OR octet_length(value) = 0 THEN NULL ELSE try(decode(value)) END AS s FROM r),
+c AS (SELECT *, CASE
+        WHEN value IS NULL THEN 'null'
+        WHEN octet_length(value) = 0 THEN 'empty'
+        WHEN s IS NULL OR NOT json_valid(s) OR json_type(s) <> 'OBJECT' THEN 'not_json'
+        WHEN json_type(s, '$.userId') IN ('BIGINT', 'UBIGINT')
+             AND try_cast(json_extract_string(s, '$.userId') AS BIGINT) IS NOT NULL THEN NULL
+        ELSE 'no_user_id' END AS reason FROM t)
+SELECT partition, "offset", value, reason FROM c WHERE reason IS NOT NULL
+"""
