@@ -238,3 +238,13 @@ c AS (SELECT *, CASE
         ELSE 'no_user_id' END AS reason FROM t)
 SELECT partition, "offset", value, reason FROM c WHERE reason IS NOT NULL
 """
+
+LATEST_STREAKS_MERGE_SQL = f"""
+SELECT userId, max(end_ms) AS end_ms, arg_max(streak, end_ms) AS streak, count(*) AS updated_windows
+FROM ({WINDOW_STREAKS_SQL}) GROUP BY userId
+"""
+
+ACTIVITY_TYPED_TABLE_SQL = f"""
+SELECT partition, "offset", userId, ts, CAST(to_timestamp(t_ms // 86400000 * 86400) AS DATE) AS day
+FROM ({DECODED_ACTIVITY_SQL})
+"""

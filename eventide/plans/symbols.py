@@ -247,3 +247,8 @@ SELECT pattern, start_ms // 3600000 * 3600000 AS hour_start_ms, count(*) AS matc
        avg(end_ms - start_ms) AS mean_span_ms
 FROM ({SYMBOL_PATTERNS_SQL}) GROUP BY ALL
 """
+
+FOLLOWED_BY_STREAM_PER_DEVICE_SQL = f"""
+SELECT device, start_partition, start_offset, end_partition, end_offset, start_ms, end_ms
+FROM ({_pairs_sql(True, "AND b.t_ms - a.t_ms < 10000")})
+"""
