@@ -206,3 +206,9 @@ loop(partition, "offset", seed, value, steps) AS (
   SELECT partition, "offset", seed, value + 1, steps + 1 FROM loop WHERE value <> 10)
 SELECT partition, "offset", seed, value, CAST(steps AS INTEGER) AS steps FROM loop WHERE value = 10
 """
+
+READINGS_TYPED_TABLE_SQL = f"""
+SELECT partition, "offset", sensor, arrival, make_timestamp(event_ms * 1000) AS event_time, reading,
+       CAST(to_timestamp(event_ms // 86400000 * 86400) AS DATE) AS day
+FROM ({DECODED_READINGS_SQL})
+"""
