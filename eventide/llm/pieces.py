@@ -15,7 +15,7 @@ from eventide.llm.blocks import map_texts
 
 MARK = "▁"
 KNOWN_WORDS = 300_000
-KNOWN_PAIRS = 1_000_000
+KNOWN_PAIRS = 300_000
 # A word with the spaces before it, or a line break: no piece reaches over these borders.
 MARKED_WORDS = re.compile(f"\n|{MARK}+[^{MARK}\n]*|[^{MARK}\n]+")
 

@@ -14,6 +14,7 @@ from eventide.llm.pieces import encode_pieces
 from eventide.llm.pii import BASE, listing, personal_data
 from eventide.llm.quality import language_references, quality_rules
 from eventide.llm.credentials import KINDS, credentials
+from eventide.llm.repeats import without_repeats
 from eventide.llm.simhash import near_duplicates
 from eventide.llm.tokens import token_counts
 
@@ -47,6 +48,12 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(table(spark, root, "documents"))
 
 
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Words of all documents that stand in passages seen earlier, and a digest of what is left."""
+    left = without_repeats(table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in all documents: counts, a digest of the common kinds, and all places."""
     found = personal_data(table(spark, root, "documents"))
