@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,10 @@ def join(names: np.ndarray, low: np.ndarray, high: np.ndarray, first: np.ndarray
     """Replace groups of neighbours, starting at ``first``, by the names in ``joined``.
 
     ``low`` and ``high`` bound the words that decide on a symbol.  A group depends on
-    its members and on the neighbours that did not join it, or on the end of the text,
-    which counts as one more word.
+    its members and on the neighbours that did not join it.
     """
-    before, after = np.r_[-1, low], np.r_[high, high[-1] + 1]
-    return joined, before[first], after[np.r_[first[1:], len(names)]]
+    before, after = np.insert(low, 0, -1), np.append(high, high[-1] + 1)
+    return joined, before[first], after[np.append(first[1:], len(names))]
 
 
 def compress(names: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple:
@@ -57,20 +57,20 @@ def compress(names: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple:
     return join(names, low, high, first, pair)
 
 
-def windows(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash and a group key for each window of ``size`` words.
+def windows(names: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash and a group key for each window of ``size`` named words.
 
     The key is the least symbol among those that the window's words decide alone, so
     equal windows have equal keys, and neighbouring windows mostly share one.  A
     window without such a symbol is its own key.
     """
-    names = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    n = len(words) - size + 1
-    hashes = np.zeros(n, np.uint64)
+    n = len(names) - size + 1
+    hashes, spread = np.zeros(n, np.uint64), mix(names)
     for i in range(size):
-        hashes = hashes * ODD + mix(names[i:i + n])
+        hashes *= ODD
+        hashes += spread[i:i + n]
     hashes = mix(hashes)
-    low, high = np.arange(len(words)), np.arange(1, len(words) + 1)
+    low, high = np.arange(len(names)), np.arange(1, len(names) + 1)
     for _ in range(ROUNDS):
         names, low, high = compress(names, low, high)
     order = mix(names + ODD)
@@ -78,30 +78,35 @@ def windows(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     stop = np.searchsorted(high, np.arange(size, size + n), "right")
     keys = np.full(n, LAST)
     for i in range(int((stop - at).max(initial=0))):
-        keys = np.minimum(keys, np.where(at + i < stop, order[np.minimum(at + i, len(order) - 1)], LAST))
+        inside = np.flatnonzero(at + i < stop)
+        keys[inside] = np.minimum(keys[inside], order[at[inside] + i])
     return hashes, np.where(at < stop, keys, hashes)
 
 
 def _segments(texts: list[str], ids: list[int], size: int) -> dict:
-    """Runs of windows with one key.  Of windows equal within the block only the first sends its hash."""
-    docs, starts, hashes, keys = [], [], [], []
-    for doc, text in zip(ids, texts):
-        words = text.encode().split()
-        if len(words) >= size:
-            h, k = windows(words, size)
-            docs.append(np.full(len(h), doc))
-            starts.append(np.arange(len(h)))
-            hashes.append(h)
-            keys.append(k)
-    if not docs:
+    """Runs of windows with one key.  Of windows equal within the block only the first sends its hash.
+
+    All texts are named in one row of words, with a word of its own after each text.
+    """
+    words = [[*text.encode().split(), b""] for text in texts]
+    lengths = np.array(list(map(len, words)))
+    ends = np.cumsum(lengths) - 1
+    names = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, ends[-1] + 1)
+    names[ends] = mix(np.arange(len(ends), dtype=np.uint64) + ODD)
+    if len(names) < size:
         return {"key": [], "doc_id": [], "start": [], "n": [], "hashes": []}
-    doc, start, hashed, key = map(np.concatenate, (docs, starts, hashes, keys))
+    hashed, key = windows(names, size)
+    whole = np.flatnonzero(np.repeat(ends, lengths)[:len(key)] - np.arange(len(key)) >= size)
+    hashed, key = hashed[whole], key[whole]
+    doc = np.repeat(np.array(ids), lengths)[whole]
+    start = whole - np.repeat(ends + 1 - lengths, lengths)[whole]
     order = np.lexsort((start, doc, hashed))
     known = np.zeros(len(doc), bool)
     known[order[1:]] = hashed[order[1:]] == hashed[order[:-1]]
     key = np.where(known, mix(doc.astype(np.uint64) * ODD), key)
-    first = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1) | (known[1:] != known[:-1])])
-    count = np.diff(np.r_[first, len(key)])
+    changed = (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1) | (known[1:] != known[:-1])
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(key)), bool), changed]))
+    count = np.diff(first, append=len(key))
     raw = hashed.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
     return {"key": key[first].view(np.int64), "doc_id": doc[first], "start": start[first], "n": count,
             "hashes": [None if k else raw[HASH_BYTES * a:HASH_BYTES * (a + c)]
@@ -116,22 +121,23 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = batch.column("key").to_numpy()
         shared = np.r_[keys[1:] == keys[:-1], True] | np.r_[keys[:1] == last, keys[1:] == keys[:-1]]
         shared |= batch.column("hashes").is_null().to_numpy(zero_copy_only=False)
-        for r in batch.filter(pa.array(shared)).to_pylist():
-            if r["hashes"] is None:
-                found = range(r["n"])
+        rows = batch.filter(pa.array(shared))
+        for key, doc, start, n, hashes in zip(*(c.to_pylist() for c in rows.columns)):
+            if hashes is None:
+                found = [(start, start + n)]
             else:
-                if r["key"] != last:
-                    last, seen = r["key"], set()
-                own = [r["hashes"][i:i + HASH_BYTES] for i in range(0, len(r["hashes"]), HASH_BYTES)]
-                found = [i for i, h in enumerate(own) if h in seen]
+                if key != last:
+                    last, seen = key, set()
+                own = [hashes[i:i + HASH_BYTES] for i in range(0, len(hashes), HASH_BYTES)]
+                found = [(start + i, start + i + 1) for i, h in enumerate(own) if h in seen]
                 seen.update(own)
-            for i in found:
-                if out["stop"] and out["doc_id"][-1] == r["doc_id"] and out["stop"][-1] == r["start"] + i:
-                    out["stop"][-1] += 1
+            for a, b in found:
+                if out["stop"] and out["doc_id"][-1] == doc and out["stop"][-1] == a:
+                    out["stop"][-1] = b
                 else:
-                    out["doc_id"].append(r["doc_id"])
-                    out["start"].append(r["start"] + i)
-                    out["stop"].append(r["start"] + i + 1)
+                    out["doc_id"].append(doc)
+                    out["start"].append(a)
+                    out["stop"].append(b)
         yield pa.RecordBatch.from_pydict({"doc_id": pa.array(out["doc_id"], pa.int64()),
                                           "start": pa.array(out["start"], pa.int32()),
                                           "stop": pa.array(out["stop"], pa.int32())})
@@ -140,7 +146,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """Ranges ``start`` to ``stop`` of windows, by first word, whose sequence also starts earlier."""
     segments = map_texts(docs, "key bigint, doc_id bigint, start int, n int, hashes binary",
-                         lambda texts, ids: _segments(texts, ids, size), "doc_id", keep=())
+                         lambda texts, ids: _segments(texts, ids, size), "doc_id", keep=(), block_bytes=4 << 20)
     return (segments.repartition("key").sortWithinPartitions("key", "doc_id", "start")
             .mapInArrow(_repeated, "doc_id bigint, start int, stop int"))
 
