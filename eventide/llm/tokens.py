@@ -17,7 +17,8 @@ from eventide.llm.blocks import map_texts
 # The pre-token pattern of byte-level BPE vocabularies.
 PRE_TOKEN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
              r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-KNOWN_PRE_TOKENS = 500_000
+KNOWN_PRE_TOKENS = 400_000
+ENCODED_AT_ONCE = 10_000
 
 
 class PieceCounter:
@@ -55,8 +56,9 @@ class PieceCounter:
         if len(self.known) > KNOWN_PRE_TOKENS:
             self.known.clear()
         new = list(distinct - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, map(len, encoded)))
+        for i in range(0, len(new), ENCODED_AT_ONCE):
+            part = new[i:i + ENCODED_AT_ONCE]
+            self.known.update(zip(part, map(len, self.tokenizer.encode_batch_fast(part, add_special_tokens=False))))
         pieces = self.known
         return [sum(n * pieces[w] for w, n in f.items()) for f in frequencies]
 
