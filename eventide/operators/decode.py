@@ -21,6 +21,9 @@ from eventide.functions.parsing import field, strict_int, utf8_text
 from eventide.functions.timefn import epoch_ms
 
 RECORD_KEY = ["topic", "partition", "offset"]
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Milliseconds that a timestamp of microseconds can hold.
+MAX_EVENT_MS = (2 ** 63 - 1) // 1000
 _WS = " \t\n\r\f\u000b"
 
 
@@ -49,18 +52,21 @@ def activity_fields(value: Column) -> tuple[Column, Column]:
     out of range or wrongly cased).
     """
     text = utf8_text(value)
-    return _classify(value, text, F.from_json(text, "userId bigint").getField("userId"))
+    return _classify(value, text, F.from_json(text, "userId bigint", STRICT_JSON).getField("userId"))
 
 
 def _classify(value: Column, text: Column, parsed_user: Column) -> tuple[Column, Column]:
     trimmed = F.trim(text, F.lit(_WS))
     braces = trimmed.startswith("{") & trimmed.endswith("}")
-    user_ok = parsed_user.isNotNull() & braces
+    # Inside brackets, text after the object breaks the array or makes it longer.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    is_object = braces & alone & F.from_json(text, "map<string,string>", STRICT_JSON).isNotNull()
+    user_ok = parsed_user.isNotNull() & braces & alone
     # Conditions run in order, so good rows never pay for the object-key scan.
     reason = (F.when(value.isNull(), F.lit("null"))
               .when(F.length(value) == 0, F.lit("empty"))
               .when(user_ok, F.lit(None).cast("string"))
-              .when(text.isNull() | ~braces | F.json_object_keys(text).isNull(), F.lit("not_json"))
+              .when(text.isNull() | ~is_object, F.lit("not_json"))
               .otherwise(F.lit("no_user_id")))
     return F.when(user_ok, parsed_user), reason
 
@@ -76,7 +82,7 @@ def decode_activity_records(topic: DataFrame) -> DataFrame:
     parsed = topic.select(
         "topic", "partition", "offset", "value", F.col("timestamp").alias("ts"),
         F.inline(F.array(F.struct(text.alias("_text"),
-                                  F.from_json(text, "userId bigint").getField("userId").alias("_user")))))
+                                  F.from_json(text, "userId bigint", STRICT_JSON).getField("userId").alias("_user")))))
     user, reason = _classify(F.col("value"), F.col("_text"), F.col("_user"))
     return parsed.select("topic", "partition", "offset", "value", "ts",
                          user.alias("userId"), reason.alias("reason")) \
@@ -111,7 +117,7 @@ def reading_fields(value: Column) -> tuple[Column, Column, Column]:
     reason = (F.when(value.isNull(), F.lit("null"))
               .when(F.length(value) == 0, F.lit("empty"))
               .when(text.isNull(), F.lit("not_text"))
-              .when(event_ms.isNull(), F.lit("bad_time"))
+              .when(event_ms.isNull() | ~event_ms.between(-MAX_EVENT_MS, MAX_EVENT_MS), F.lit("bad_time"))
               .when(reading.isNull(), F.lit("bad_reading")))
     return event_ms, reading, reason
 
@@ -126,7 +132,8 @@ def decode_reading_records(topic: DataFrame) -> DataFrame:
         event_ms.alias("event_ms"),
         reading.alias("reading"),
         reason.alias("reason"),
-    ).withColumn("event_time", F.timestamp_millis("event_ms"))
+    ).withColumn("event_time", F.when(F.col("event_ms").between(-MAX_EVENT_MS, MAX_EVENT_MS),
+                                      F.timestamp_millis("event_ms")))
 
 
 def reading_rows(topic: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -13,6 +13,7 @@ from eventide.operators import decode as dec
 from eventide.operators.streaks import latest_streaks, longest_streaks, run_lengths, streaks, top_by_longest
 from eventide.operators.windows import tumbling_counts
 from eventide.sources import read_topic
+from eventide.streaming.runner import new_job_dir
 
 TOPIC = "activity_topic"
 STREAK_WINDOW_MS = 10_000
@@ -30,8 +31,10 @@ def decode_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def activity_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Records whose payload fails decoding, with raw bytes and a reason, for quarantine."""
-    return dec.activity_rejects(_topic(spark, root))
+    """Records whose payload fails decoding, with raw bytes and a reason, written to a quarantine table."""
+    path = new_job_dir(spark, "activity-rejects") + "/quarantine"
+    dec.activity_rejects(_topic(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def activity_windows(spark: SparkSession, root: str, size_ms: int = STREAK_WINDOW_MS) -> DataFrame:

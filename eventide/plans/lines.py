@@ -113,9 +113,13 @@ def even_odd(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_number_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and sum per label, each row carrying every label it meets."""
-    nums = decode_numbers(spark, root).select("line_id", "value")
-    labelled = by_label(route(nums, number_rules()))
+    """Rows and sum per label, each row carrying every label it meets.
+
+    One pass writes each label's rows to a folder of its own, from which they are counted.
+    """
+    path = new_job_dir(spark, "number-labels") + "/labels"
+    number_labels_rows(spark, root).write.partitionBy("label").parquet(path)
+    labelled = spark.read.schema("line_id bigint, value int, label string").parquet(path)
     return labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"),
                                          exact_long_sum("value", "label total").alias("total"))
 
@@ -245,8 +249,9 @@ def prefix_count_job(spark: SparkSession, root: str, out: str | None = None,
     path = out or new_job_dir(spark, "prefix-count") + "/out"
     write_delimited(prefix_count(spark, root), path, sep=" ",
                     mode=mode or ("errorifexists" if out else "overwrite"))
-    text = spark.read.text(path)
-    parts = F.regexp_extract("value", r"^(.*) ([0-9]+)$", 1), F.regexp_extract("value", r"^(.*) ([0-9]+)$", 2)
+    text = spark.read.text(path, lineSep="\n")
+    line = r"(?s)\A(.*) ([0-9]+)\z"
+    parts = F.regexp_extract("value", line, 1), F.regexp_extract("value", line, 2)
     return text.select(parts[0].alias("line"), parts[1].cast("bigint").alias("n"))
 
 

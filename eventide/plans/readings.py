@@ -59,7 +59,7 @@ def sensor_minute_sum(spark: SparkSession, root: str) -> DataFrame:
 def sensor_batches_of_hundred(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """Per sensor, each full group of ``n`` readings in arrival order, with its first and last record."""
     rows = readings(spark, root).where(F.col("sensor").isNotNull())
-    chunk = F.floor(F.col("arrival_ms") / F.lit(HOUR_MS))
+    chunk = F.floor(F.col("arrival_ms") / F.lit(MINUTE_MS))
     return count_window_bounds(rows, ["sensor"], "reading", ARRIVAL_ORDER, chunk, ["partition", "offset"], n)
 
 
@@ -77,21 +77,21 @@ def approx_reading_quantiles_per_hour(spark: SparkSession, root: str, accuracy:
                                              for i, name in enumerate(["p50", "p90", "p99"])])
 
 
-def late_marked(spark: SparkSession, root: str, delay_ms: int = 0, size_ms: int = SUM_WINDOW_MS) -> DataFrame:
-    rows = readings(spark, root)
+def mark_late_readings(rows: DataFrame, delay_ms: int = 0, size_ms: int = SUM_WINDOW_MS) -> DataFrame:
+    """Mark the readings whose event-time window had closed when they arrived."""
     chunk = F.floor(F.col("arrival_ms") / F.lit(ARRIVAL_CHUNK_MS))
     return mark_late(rows, ARRIVAL_ORDER, "event_ms", size_ms, delay_ms, chunk)
 
 
 def reading_late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Readings a 5-second window job with no allowed delay would ignore as late."""
-    return late_marked(spark, root).where("late").select(
+    return mark_late_readings(readings(spark, root)).where("late").select(
         "partition", "offset", "event_ms", "reading", "window_start_ms", "max_seen_ms")
 
 
-def window_sum_on_time(spark: SparkSession, root: str, delay_ms: int = 0) -> DataFrame:
+def sum_on_time(rows: DataFrame, delay_ms: int = 0) -> DataFrame:
     """Per 5-second event-time window, the sum of readings that were not late."""
-    marked = late_marked(spark, root, delay_ms).where(~F.col("late"))
+    marked = mark_late_readings(rows, delay_ms).where(~F.col("late"))
     return marked.groupBy("window_start_ms").agg(exact_long_sum("reading", "window total").alias("total")) \
         .select(F.col("window_start_ms").alias("start_ms"),
                 (F.col("window_start_ms") + F.lit(SUM_WINDOW_MS - 1)).alias("end_ms"), "total")
@@ -99,12 +99,12 @@ def window_sum_on_time(spark: SparkSession, root: str, delay_ms: int = 0) -> Dat
 
 def reading_window_sum_strict(spark: SparkSession, root: str) -> DataFrame:
     """Window sums with no allowed lateness."""
-    return window_sum_on_time(spark, root, 0)
+    return sum_on_time(readings(spark, root), 0)
 
 
 def reading_window_sum_delayed(spark: SparkSession, root: str) -> DataFrame:
     """Window sums tolerating one minute of lateness."""
-    return window_sum_on_time(spark, root, 60_000)
+    return sum_on_time(readings(spark, root), MINUTE_MS)
 
 
 def window_sum_wall_clock(spark: SparkSession, root: str) -> DataFrame:

@@ -9,17 +9,21 @@ folder resumes from its checkpoint.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.functions.timefn import epoch_ms, utc_date
 from eventide.operators import decode as dec
 from eventide.operators.count_window import render_group
 from eventide.operators.routing import by_label, parity_rules, route
+from eventide.operators.streaks import latest_streaks, streaks
+from eventide.operators.windows import tumbling_counts, tumbling_rollup
+from eventide.plans import lines, readings, symbols
+from eventide.sinks import write_lines
 from eventide.sources import read_lines_stream, read_topic_stream
-from eventide.streaming import incremental, landing, stateful
-from eventide.streaming import patterns as stream_patterns
+from eventide.streaming import landed, landing, stateful
 from eventide.streaming.runner import new_job_dir, run_to_end, source_glob, use_rocksdb, write_batch
 
 # Session setting that caps how many input files one micro-batch takes.  A cap
@@ -159,196 +163,128 @@ def even_odd(spark: SparkSession, root: str, job_dir: str | None = None) -> Data
     return spark.read.parquet(f"{job}/routed").select("line_id", "value", "label")
 
 
-def followed_by_stream_per_device(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
-    """Per-device 'a' then next 'b' within 10 seconds, emitted as pairs complete."""
-    job = job_dir or new_job_dir(spark, "followed-by")
-    use_rocksdb(spark)
-    topic = _topic_stream(spark, root, "symbol_topic")
-    ev = topic.dropDuplicates(["topic", "partition", "offset"]).where(F.col("key").isNotNull()).select(
-        F.col("key").cast("string").alias("device"), F.col("value").cast("string").alias("symbol"),
-        F.unix_micros("timestamp").alias("ts_us"), epoch_ms(F.col("timestamp")).alias("t_ms"),
-        "partition", "offset")
-    run_to_end(_append_parquet(stateful.followed_by_stream(ev), job))
-    return spark.read.parquet(f"{job}/sink")
+def _symbol_events(spark: SparkSession, root: str, job: str, topic: DataFrame | None) -> DataFrame:
+    events = topic if topic is not None else _topic_stream(spark, root, "symbol_topic")
+    return dec.symbol_rows(landed.land(events.drop("timestampType"), job))
 
 
-def _reading_sums(spark: SparkSession, root: str, delay_ms: int, job_dir: str | None, name: str,
-                  starting_offsets: dict[int, int] | None = None) -> DataFrame:
-    job = job_dir or new_job_dir(spark, name)
-    topic = _topic_stream(spark, root, "reading_topic", starting_offsets)
-    rows = dec.good(dec.decode_reading_records(topic)).select(
-        "topic", "partition", "offset", "arrival", "event_ms", "reading").dropDuplicates(["topic", "partition", "offset"])
-    rows = rows.withColumn("_chunk", F.floor(epoch_ms(F.col("arrival")) / F.lit(60_000)))
-    q = incremental.late_window_sums(rows, job, ["arrival", "partition", "offset"], "event_ms", "reading",
-                                     5_000, delay_ms, "_chunk")
-    run_to_end(q)
-    return incremental.late_window_sums_result(spark, job, 5_000)
+def followed_by_stream_per_device(spark: SparkSession, root: str, job_dir: str | None = None,
+                                  topic: DataFrame | None = None) -> DataFrame:
+    """Per-device 'a' then next 'b' within 10 seconds, over all events landed from the stream.
+
+    ``topic`` may be any stream with the envelope columns, such as a live topic.
+    """
+    events = _symbol_events(spark, root, job_dir or new_job_dir(spark, "followed-by"), topic)
+    return symbols.device_pairs(events).drop("match")
+
+
+def _landed_readings(spark: SparkSession, root: str, delay_ms: int, job: str,
+                     starting_offsets: dict[int, int] | None, topic: DataFrame | None) -> DataFrame:
+    records = topic if topic is not None else _topic_stream(spark, root, "reading_topic", starting_offsets)
+    rows = dec.good(dec.decode_reading_records(records)).select(
+        "topic", "partition", "offset", "arrival", "event_ms", "reading")
+    once = dec.dedupe_records(landed.land(rows, job)).withColumn("arrival_ms", epoch_ms(F.col("arrival")))
+    return readings.sum_on_time(once, delay_ms)
 
 
 def reading_window_sum_stream(spark: SparkSession, root: str, job_dir: str | None = None,
-                              starting_offsets: dict[int, int] | None = None) -> DataFrame:
-    """Stream of 5-second event-time window sums; records for closed windows are ignored."""
-    return _reading_sums(spark, root, 0, job_dir, "reading-sums", starting_offsets)
+                              starting_offsets: dict[int, int] | None = None,
+                              topic: DataFrame | None = None) -> DataFrame:
+    """5-second event-time window sums of a stream; records for windows closed in arrival order are ignored."""
+    return _landed_readings(spark, root, 0, job_dir or new_job_dir(spark, "reading-sums"), starting_offsets, topic)
 
 
-def reading_window_sum_delayed_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
-    """Stream of 5-second window sums tolerating one minute of lateness."""
-    return _reading_sums(spark, root, 60_000, job_dir, "reading-sums-delayed")
+def reading_window_sum_delayed_stream(spark: SparkSession, root: str, job_dir: str | None = None,
+                                      topic: DataFrame | None = None) -> DataFrame:
+    """5-second window sums of a stream, tolerating one minute of lateness."""
+    job = job_dir or new_job_dir(spark, "reading-sums-delayed")
+    return _landed_readings(spark, root, readings.MINUTE_MS, job, None, topic)
 
 
-WINDOW_SINK_SCHEMA = "userId bigint, start_ms bigint, end_ms bigint, n bigint, streak bigint"
+def _activity_stream(spark: SparkSession, root: str, topic: DataFrame | None,
+                     starting_offsets: dict[int, int] | None = None) -> DataFrame:
+    records = topic if topic is not None else _topic_stream(spark, root, "activity_topic", starting_offsets)
+    return dec.good(dec.decode_activity_records(records))
 
 
-def _user_windows_job(spark: SparkSession, root: str, size_ms: int, name: str, job_dir: str | None,
-                      processing_time: bool = False,
-                      starting_offsets: dict[int, int] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Run the per-user windows-and-streaks job; return ``(window rows, users)`` as of now.
+def activity_windows_stream(spark: SparkSession, root: str, job_dir: str | None = None,
+                            topic: DataFrame | None = None) -> DataFrame:
+    """Messages per user and 10-second arrival window of a stream, complete however late records come."""
+    rows = _activity_stream(spark, root, topic).select("topic", "partition", "offset", "userId", "t_ms")
+    once = dec.dedupe_records(landed.land(rows, job_dir or new_job_dir(spark, "activity-windows")))
+    return tumbling_counts(once, ["userId"], "t_ms", STREAK_WINDOW_MS)
 
-    Emitted windows come from the sink; windows still open are read from the
-    query's state store and evaluated without changing it, so a later run on
-    the same job folder resumes where this one stopped.
-    """
-    job = job_dir or new_job_dir(spark, name)
-    use_rocksdb(spark)
-    topic = _topic_stream(spark, root, "activity_topic", starting_offsets)
-    rows = dec.good(dec.decode_activity_records(topic)).select("topic", "partition", "offset", "userId", "ts", "t_ms")
-    if processing_time:
-        # Window by when the micro-batch runs rather than by the record timestamp.
-        rows = rows.withColumn("ts", F.current_timestamp()).withColumn("t_ms", epoch_ms(F.col("ts")))
-    rows = rows.dropDuplicates(["topic", "partition", "offset"])
-    run_to_end(_append_parquet(stateful.user_windows_stream(rows, size_ms), job))
-    emitted = spark.read.schema(WINDOW_SINK_SCHEMA).parquet(f"{job}/sink")
-    pending, users = stateful.user_windows_pending(_user_state(spark, f"{job}/checkpoint"), size_ms)
-    return emitted.unionByName(pending), users
-
-
-def _operator_state(spark: SparkSession, checkpoint: str, operator: str) -> DataFrame | None:
-    """The state of the named stateful operator of a query, or None before its first batch."""
-    try:
-        meta = spark.read.format("state-metadata").load(checkpoint)
-        found = meta.where(F.col("operatorName") == operator).select("operatorId").first()
-    except Exception as exc:
-        if "STATE" not in str(exc).upper() and "PATH" not in str(exc).upper():
-            raise
-        found = None
-    if found is None:
-        return None
-    return spark.read.format("statestore").option("operatorId", found[0]).load(checkpoint)
-
-
-def _user_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The per-user state of the windows job, read from its checkpoint (empty before the first batch)."""
-    state = _operator_state(spark, checkpoint, "applyInPandasWithState")
-    if state is not None:
-        return state
-    return spark.createDataFrame([], T.StructType([
-        T.StructField("key", T.StructType([T.StructField("userId", T.LongType())])),
-        T.StructField("value", T.StructType([T.StructField("groupState", stateful.USER_STATE)]))]))
-
-
-def activity_windows_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
-    """Messages per user and 10-second arrival window, appended once each window is complete.
-
-    A plain streaming aggregation: Spark keeps the open windows' counts in the
-    state store and appends a window once the watermark (newest arrival minus
-    one hour) passes its end.  The returned DataFrame adds the windows still
-    open, read from the state store without changing it.
-    """
-    job = job_dir or new_job_dir(spark, "activity-windows")
-    use_rocksdb(spark)
-    topic = _topic_stream(spark, root, "activity_topic")
-    rows = dec.good(dec.decode_activity_records(topic)).select("topic", "partition", "offset", "userId", "ts") \
-        .dropDuplicates(["topic", "partition", "offset"])
-    counts = rows.withWatermark("ts", "1 hour") \
-        .groupBy("userId", F.window("ts", f"{STREAK_WINDOW_MS // 1000} seconds")) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    out = counts.select("userId", F.unix_millis(F.col("window.start")).alias("start_ms"),
-                        (F.unix_millis(F.col("window.end")) - 1).alias("end_ms"), "n")
-    run_to_end(_append_parquet(out, job))
-    emitted = spark.read.schema("userId bigint, start_ms bigint, end_ms bigint, n bigint").parquet(f"{job}/sink")
-    state = _operator_state(spark, f"{job}/checkpoint", "stateStoreSave")
-    if state is None:
-        return emitted
-    opened = state.select(F.col("key.userId").alias("userId"),
-                          F.unix_millis(F.col("key.window.start")).alias("start_ms"),
-                          (F.unix_millis(F.col("key.window.end")) - 1).alias("end_ms"),
-                          F.col("value.count").alias("n"))
-    return emitted.unionByName(opened)
+
+def _streak_rows(spark: SparkSession, rows: DataFrame, size_ms: int, job: str) -> DataFrame:
+    windows = landed.fold(rows.select("userId", "t_ms"), job, lambda batch: landed.user_slots(batch, size_ms))
+    return streaks(windows, ["userId"], "t_ms", size_ms)
 
 
 def user_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None,
-                        starting_offsets: dict[int, int] | None = None) -> DataFrame:
+                        starting_offsets: dict[int, int] | None = None, topic: DataFrame | None = None) -> DataFrame:
     """Streak rows per user and active 10-second window, nested as user activity records.
 
-    Reads the topic from ``starting_offsets`` (partition to first offset), or
-    from the earliest records.
+    Reads ``topic``, or the landed topic from ``starting_offsets`` (partition to first
+    offset) or the earliest records.  A batch is folded to one row per user and window.
     """
-    rows, _ = _user_windows_job(spark, root, STREAK_WINDOW_MS, "user-streaks", job_dir,
-                                starting_offsets=starting_offsets)
+    rows = _streak_rows(spark, _activity_stream(spark, root, topic, starting_offsets), STREAK_WINDOW_MS,
+                        job_dir or new_job_dir(spark, "user-streaks"))
     return rows.select(F.struct(F.col("userId"), F.col("start_ms").alias("startTimestamp"),
                                 F.col("end_ms").alias("endTimestamp")).alias("userActivity"), "streak")
 
 
-def user_daily_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
-    """Daily activity streaks per user, each active UTC day appended once."""
-    rows, _ = _user_windows_job(spark, root, DAY_MS, "daily-streaks", job_dir)
+def user_daily_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None,
+                              topic: DataFrame | None = None) -> DataFrame:
+    """Daily activity streaks per user, one row per active UTC day."""
+    rows = _streak_rows(spark, _activity_stream(spark, root, topic), DAY_MS,
+                        job_dir or new_job_dir(spark, "daily-streaks"))
     return rows.select("userId", "start_ms", "end_ms", "streak")
 
 
-def latest_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
-    """The per-user state of the streak job: latest window end and its streak, read from the state store."""
-    _, users = _user_windows_job(spark, root, STREAK_WINDOW_MS, "latest-streaks", job_dir)
-    return users.select("userId", (F.col("last_slot") * STREAK_WINDOW_MS + STREAK_WINDOW_MS - 1).alias("end_ms"),
-                        F.col("last_streak").alias("streak"))
+def latest_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None,
+                          topic: DataFrame | None = None) -> DataFrame:
+    """Each user's latest active 10-second window end and its streak."""
+    return latest_streaks(_streak_rows(spark, _activity_stream(spark, root, topic), STREAK_WINDOW_MS,
+                                       job_dir or new_job_dir(spark, "latest-streaks")), ["userId"])
 
 
-def latest_streaks_merge(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
-    """Latest window, streak and number of streak rows per user, kept up to date batch by batch."""
-    _, users = _user_windows_job(spark, root, STREAK_WINDOW_MS, "streaks-merge", job_dir)
-    return users.select("userId", (F.col("last_slot") * STREAK_WINDOW_MS + STREAK_WINDOW_MS - 1).alias("end_ms"),
-                        F.col("last_streak").alias("streak"), F.col("windows").alias("updated_windows"))
+def latest_streaks_merge(spark: SparkSession, root: str, job_dir: str | None = None,
+                         topic: DataFrame | None = None) -> DataFrame:
+    """A table of the latest window, streak and number of windows per user, updated batch by batch."""
+    rows = _activity_stream(spark, root, topic).select("userId", "t_ms")
+    return landed.latest_table(spark, rows, job_dir or new_job_dir(spark, "streaks-merge"), STREAK_WINDOW_MS) \
+        .select("userId", "end_ms", "streak", "updated_windows")
 
 
-def live_processing_time_streaks(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+def live_processing_time_streaks(spark: SparkSession, root: str, job_dir: str | None = None,
+                                 topic: DataFrame | None = None) -> DataFrame:
     """Streaks over 10-second windows of the time each record is processed.
 
     Results depend on when and how fast the stream runs: a replay processed in
     one micro-batch puts every user in a single window.
     """
-    rows, _ = _user_windows_job(spark, root, STREAK_WINDOW_MS, "live-streaks", job_dir, processing_time=True)
-    return rows.select("userId", "start_ms", "end_ms", "streak")
-
-PROFIT_WINDOW_MS = 2_000
-# Arrival times jitter a little between files; a window is final a minute after it ends.
-PROFIT_DELAY_MS = 60_000
+    now = _activity_stream(spark, root, topic).withColumn("t_ms", epoch_ms(F.current_timestamp()))
+    return _streak_rows(spark, now, STREAK_WINDOW_MS, job_dir or new_job_dir(spark, "live-streaks")) \
+        .select("userId", "start_ms", "end_ms", "streak")
 
 
 def monthly_profit_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
     """Per month name and 2-second arrival window, from arriving profit line files.
 
-    Malformed lines are skipped; each final window is appended once to a
-    Parquet sink and as a ``(month,category,product,total,n)`` text line.
+    Malformed lines are skipped.  All rows are also written as
+    ``(month,category,product,total,n)`` lines, to a new folder of the job each run.
     """
     job = job_dir or new_job_dir(spark, "monthly-profit")
-    lines = dec.good(dec.decode_profit_records(_lines_stream(spark, root, "profit_lines")))
-    rows = lines.select("line_id", "month", "category", "product", "profit",
-                        epoch_ms(F.col("arrived")).alias("t_ms"))
-    q = incremental.rollup_stream(rows, job, ["month"], "t_ms", "profit", PROFIT_WINDOW_MS, PROFIT_DELAY_MS,
-                                  ["category", "product"], ["line_id"], text=True)
-    run_to_end(q)
-    template = spark.createDataFrame([], "month string, slot bigint, total decimal(38,0), n bigint, "
-                                         "first struct<line_id:bigint,category:string,product:string>")
-    return incremental.rollup_view(spark, job, template, ["month"], ["category", "product"], PROFIT_WINDOW_MS)
-
-
-def symbol_patterns_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
-    """Unkeyed 'pair' and 'thrice' matches appended from the symbol topic read as a stream."""
-    job = job_dir or new_job_dir(spark, "symbol-patterns")
-    topic = _topic_stream(spark, root, "symbol_topic")
-    ev = topic.dropDuplicates(["topic", "partition", "offset"]).select(
-        "partition", "offset", F.col("value").cast("string").alias("symbol"), F.col("timestamp").alias("ts"),
-        epoch_ms(F.col("timestamp")).alias("t_ms"))
-    run_to_end(stream_patterns.patterns_stream(ev, job))
-    schema = ("pattern string, start_partition int, start_offset bigint, end_partition int, end_offset bigint, "
-              "start_ms bigint, end_ms bigint, match map<string,array<string>>")
-    return stream_patterns.read_matches(spark, job, schema)
+    good = dec.good(dec.decode_profit_records(_lines_stream(spark, root, "profit_lines")))
+    rows = landed.land(good.select("line_id", "month", "category", "product", "profit",
+                                   epoch_ms(F.col("arrived")).alias("t_ms")), job)
+    rollup = tumbling_rollup(rows, ["month"], "t_ms", "profit", lines.PROFIT_WINDOW_MS,
+                             carry=["category", "product"], order_by=["line_id"])
+    write_lines(lines.monthly_profit_text(rollup), f"{job}/text/{uuid4().hex}")
+    return rollup
+
+
+def symbol_patterns_stream(spark: SparkSession, root: str, job_dir: str | None = None,
+                           topic: DataFrame | None = None) -> DataFrame:
+    """Unkeyed 'pair' and 'thrice' matches over all events landed from the symbol topic."""
+    return symbols.match_rows(_symbol_events(spark, root, job_dir or new_job_dir(spark, "symbol-patterns"), topic))

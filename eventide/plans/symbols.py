@@ -96,10 +96,15 @@ def followed_by_unkeyed(spark: SparkSession, root: str) -> DataFrame:
     return _pair_columns([], p, with_map=False)
 
 
+def device_pairs(ev: DataFrame) -> DataFrame:
+    """Every 'a' with its device's next 'b' within 10 seconds, as a match map; null devices are left out."""
+    p = followed_by_pairs(ev.where(F.col("device").isNotNull()), ["device"])
+    return _pair_columns(["device"], p, with_map=True)
+
+
 def followed_by_per_device(spark: SparkSession, root: str) -> DataFrame:
     """Per device, every 'a' with that device's next 'b' within 10 seconds, as a match map."""
-    p = followed_by_pairs(_device_events(spark, root), ["device"])
-    return _pair_columns(["device"], p, with_map=True)
+    return device_pairs(_events(spark, root))
 
 
 def repeated_pairs_per_device(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,6 @@ resumes exactly where the last run committed.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -19,21 +18,22 @@ from pyspark.sql.streaming import StreamingQuery
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+WORK_DIR_CONF = "spark.eventide.workDir"
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared working folder: ``spark.checkpoint.dir``.
+    """The shared working folder: ``spark.eventide.workDir``, or else ``spark.checkpoint.dir``.
 
-    On a local master with no folder configured, a fresh temporary folder
-    is created and set, so single-machine runs work out of the box; on a
-    cluster the setting is required.
+    The first can be set on a running session.  On a local master with neither, a
+    fresh temporary folder is made and set; on a cluster one of them is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to shared storage for streaming jobs")
+        raise RuntimeError(f"set {WORK_DIR_CONF} to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="eventide-work-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    spark.conf.set(WORK_DIR_CONF, root)
     return root
 
 

@@ -1,32 +1,20 @@
-"""Per-key streaming state kept by Spark's state store (Python state functions).
+"""Count windows of a stream, with the unfinished groups in Spark's state store.
 
-* ``count_window_stream``: per key, the unfinished group of ``n`` values is
-  the key's state; each micro-batch appends the key's new values in order
-  and emits every group that fills.  Exact whatever the batch cuts, as long
-  as batches follow the arrival order.
-* ``followed_by_stream``: per device, the ``a`` events still waiting for a
-  ``b`` are the state; a ``b`` completes all of them and those under the
-  bound are emitted.  Waiting events that can no longer match (older than
-  the bound relative to the newest event seen) are dropped from state.
-
-Both run through ``applyInPandasWithState``: Spark shuffles rows by key,
-hands each key's rows of a micro-batch to one Python call with Arrow, and
-checkpoints the state with the query.
+Each key's state is its unfinished group of ``n`` values; a micro-batch appends the
+key's new values in line order and emits every group that fills.  Spark shuffles rows
+by key, hands each key's rows of a micro-batch to one Python call with Arrow, and
+checkpoints the state with the query.  Batches must follow the line order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.operators.ordered import consecutive_runs
-
 _LONG_MIN, _LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 
 GROUP_SCHEMA = T.StructType([
@@ -62,135 +50,3 @@ def count_window_stream(rows: DataFrame, n: int = 10) -> DataFrame:
 
     return rows.select("key", "value", "line_id").groupBy("key").applyInPandasWithState(
         step, GROUP_SCHEMA, GROUP_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-PAIR_SCHEMA = T.StructType([
-    T.StructField("device", T.StringType()),
-    T.StructField("start_partition", T.IntegerType()),
-    T.StructField("start_offset", T.LongType()),
-    T.StructField("end_partition", T.IntegerType()),
-    T.StructField("end_offset", T.LongType()),
-    T.StructField("start_ms", T.LongType()),
-    T.StructField("end_ms", T.LongType()),
-])
-WAITING_STATE = T.StructType([
-    T.StructField("max_ms", T.LongType()),
-    T.StructField("a_partition", T.ArrayType(T.IntegerType())),
-    T.StructField("a_offset", T.ArrayType(T.LongType())),
-    T.StructField("a_ms", T.ArrayType(T.LongType())),
-])
-
-
-def followed_by_stream(events: DataFrame, first: str = "a", then: str = "b", within_ms: int = 10_000) -> DataFrame:
-    """Pairs ``device, start_*, end_*`` from a stream of ``device, symbol, ts_us, t_ms, partition, offset``."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ev = pd.concat(list(batches)).sort_values(["ts_us", "partition", "offset"])
-        if state.exists:
-            max_ms, parts, offs, times = state.get
-            waiting = list(zip(parts, offs, times))
-        else:
-            max_ms, waiting = None, []
-        out = []
-        for sym, part, off, ms in zip(ev["symbol"], ev["partition"], ev["offset"], ev["t_ms"]):
-            ms = int(ms)
-            max_ms = ms if max_ms is None else max(max_ms, ms)
-            if sym == first:
-                waiting.append((int(part), int(off), ms))
-            elif sym == then:
-                out.extend((key[0], a_p, a_o, int(part), int(off), a_ms, ms)
-                           for a_p, a_o, a_ms in waiting if ms - a_ms < within_ms)
-                waiting = []
-        waiting = [w for w in waiting if max_ms - w[2] < within_ms]
-        state.update((max_ms, [w[0] for w in waiting], [w[1] for w in waiting], [w[2] for w in waiting]))
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in PAIR_SCHEMA.fields])
-
-    return events.select("device", "symbol", "ts_us", "t_ms", "partition", "offset").groupBy("device") \
-        .applyInPandasWithState(step, PAIR_SCHEMA, WAITING_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-WINDOW_ROW_SCHEMA = T.StructType([
-    T.StructField("userId", T.LongType()),
-    T.StructField("start_ms", T.LongType()),
-    T.StructField("end_ms", T.LongType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("streak", T.LongType()),
-])
-USER_STATE = T.StructType([
-    T.StructField("open_slots", T.ArrayType(T.LongType())),
-    T.StructField("open_counts", T.ArrayType(T.LongType())),
-    T.StructField("last_slot", T.LongType()),
-    T.StructField("last_streak", T.LongType()),
-    T.StructField("windows", T.LongType()),
-])
-
-
-def user_windows_stream(rows: DataFrame, size_ms: int, delay: str = "1 hour") -> DataFrame:
-    """Per user, each complete arrival window with its message count and streak.
-
-    ``rows`` is a stream of de-duplicated ``userId, ts, t_ms``.  Each user's
-    state holds the windows still open (at most the delay's worth) and the
-    last emitted window and streak.  A window is emitted once Spark's
-    watermark (newest arrival minus ``delay``) passes its end; an event-time
-    timeout wakes the user up when that happens without new records.
-    """
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            slots, counts, last_slot, last_streak, windows = state.get
-            open_w = dict(zip(slots, counts))
-        else:
-            open_w, last_slot, last_streak, windows = {}, None, 0, 0
-        if not state.hasTimedOut:
-            for pdf in batches:
-                slots, counts = np.unique(pdf["t_ms"].to_numpy() // size_ms, return_counts=True)
-                for slot, n in zip(slots.tolist(), counts.tolist()):
-                    open_w[slot] = open_w.get(slot, 0) + n
-        watermark = state.getCurrentWatermarkMs()
-        out = []
-        for slot in sorted(s for s in open_w if (s + 1) * size_ms <= watermark):
-            last_streak = last_streak + 1 if last_slot == slot - 1 else 1
-            last_slot, windows = slot, windows + 1
-            out.append((key[0], slot * size_ms, slot * size_ms + size_ms - 1, open_w.pop(slot), last_streak))
-        remaining = sorted(open_w)
-        state.update((remaining, [open_w[s] for s in remaining], last_slot, last_streak, windows))
-        if remaining:
-            state.setTimeoutTimestamp((remaining[0] + 1) * size_ms)
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in WINDOW_ROW_SCHEMA.fields])
-
-    timed = rows.select("userId", "ts", "t_ms").withWatermark("ts", delay)
-    return timed.groupBy("userId").applyInPandasWithState(
-        step, WINDOW_ROW_SCHEMA, USER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def user_windows_pending(state_rows: DataFrame, size_ms: int) -> tuple[DataFrame, DataFrame]:
-    """Windows still open in the state of ``user_windows_stream``, evaluated as if the input ended.
-
-    ``state_rows`` is the query's state read with ``spark.read.format("statestore")``.
-    Returns ``(window rows, users)``: the open windows with counts and streaks
-    continuing each user's last emitted window, and each user's latest window,
-    streak and window count after them.
-    """
-    st = state_rows.select(F.col("key.userId").alias("userId"), F.col("value.groupState.*"))
-    opened = st.select("userId", F.inline(F.arrays_zip(F.col("open_slots").alias("slot"),
-                                                       F.col("open_counts").alias("n"))))
-    runs = consecutive_runs(opened.select("userId", "slot"), ["userId"], "slot")
-    first = runs.groupBy("userId").agg(F.min("slot").alias("_first"))
-    runs = runs.join(first, "userId").join(st.select("userId", "last_slot", "last_streak"), "userId", "left")
-    continues = (F.col("run_start") == F.col("_first")) & (F.col("last_slot") == F.col("_first") - 1)
-    streak = F.when(continues, F.col("streak") + F.col("last_streak")).otherwise(F.col("streak"))
-    pending = runs.select("userId", "slot", streak.cast("bigint").alias("streak")).join(opened, ["userId", "slot"])
-    rows = pending.select("userId", (F.col("slot") * size_ms).alias("start_ms"),
-                          (F.col("slot") * size_ms + size_ms - 1).alias("end_ms"), "n", "streak")
-    per_user = Window.partitionBy("userId")
-    latest = pending.withColumn("_cnt", F.count(F.lit(1)).over(per_user)) \
-        .withColumn("_max", F.max("slot").over(per_user)).where(F.col("slot") == F.col("_max")) \
-        .select("userId", F.col("slot").alias("p_slot"), F.col("streak").alias("p_streak"), "_cnt")
-    users = st.join(latest, "userId", "left").select(
-        "userId",
-        F.coalesce("p_slot", "last_slot").alias("last_slot"),
-        F.coalesce("p_streak", "last_streak").alias("last_streak"),
-        (F.col("windows") + F.coalesce("_cnt", F.lit(0))).alias("windows"))
-    return rows, users.where(F.col("last_slot").isNotNull())

@@ -1,8 +1,9 @@
 """Streaming jobs equal their batch counterparts across micro-batch cuts and restarts.
 
-The smallest input tables are split into several files in arrival order and
-read one file per micro-batch; a second run on the same job folder picks up
-files added after the first run.
+The smallest input tables are split into several files and read one file per
+micro-batch; a second run on the same job folder picks up files added after the
+first run.  Topics are split by partition and, within it, newest records first, so
+most records come after much newer ones; line feeds are split in arrival order.
 """
 
 import os
@@ -10,6 +11,7 @@ import shutil
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans import activity as A
 from eventide.plans import lines as L
@@ -17,16 +19,17 @@ from eventide.plans import readings as R
 from eventide.plans import streams as ST
 from eventide.plans import symbols as S
 from eventide.plans import topics as T
+from eventide.sources.tables import ENVELOPE_SCHEMA
 from tests.conftest import data_dir
 from tests.oracle import spark_rows
 
 SPLITS = {
-    "activity_topic": 'timestamp, partition, "offset"',
-    "symbol_topic": 'timestamp, partition, "offset"',
-    "reading_topic": 'timestamp, partition, "offset"',
+    "activity_topic": 'partition, timestamp DESC',
+    "symbol_topic": 'partition, timestamp DESC',
+    "reading_topic": 'partition, timestamp DESC',
     "pair_lines": "line_id",
     "number_lines": "line_id",
-    "profit_lines": "line_id",
+    "profit_lines": "line_id DESC",
 }
 PARTS = 3
 
@@ -73,8 +76,8 @@ CASES = {
     "activity_windows": (ST.activity_windows_stream, A.activity_windows),
     "user_streaks": (ST.user_streaks_stream, A.user_streaks_nested),
     "latest_streaks": (ST.latest_streaks_stream, A.latest_streaks_table),
-    "latest_streaks_merge": (lambda s, r, **k: ST.latest_streaks_merge(s, r, **k).drop("updated_windows"),
-                             A.latest_streaks_table),
+    "latest_streaks_merge": (ST.latest_streaks_merge, lambda s, r: A.latest_streaks_table(s, r).join(
+        A.user_streaks(s, r).groupBy("userId").agg(F.count("*").alias("updated_windows")), "userId")),
     "daily_streaks": (ST.user_daily_streaks_stream, A.user_daily_streaks),
     "monthly_profit": (ST.monthly_profit_stream, L.monthly_profit),
     "symbol_patterns": (ST.symbol_patterns_stream, S.symbol_patterns),
@@ -91,7 +94,8 @@ def test_stream_equals_batch_across_batches(spark, split_root, one_file_per_batc
 
 
 @pytest.mark.parametrize("name", ["topic_replay", "count_window_stream", "reading_window_sum", "user_streaks",
-                                  "symbol_patterns", "monthly_profit", "followed_by_stream", "activity_windows"])
+                                  "symbol_patterns", "monthly_profit", "followed_by_stream", "activity_windows",
+                                  "latest_streaks_merge"])
 def test_stream_resumes_after_stop(spark, split_root, one_file_per_batch, tmp_path, name):
     full, partial, src = split_root
     stream_job, batch_job = CASES[name]
@@ -104,3 +108,17 @@ def test_stream_resumes_after_stop(spark, split_root, one_file_per_batch, tmp_pa
             shutil.copy2(os.path.join(full, f), live / f)
             os.utime(live / f, None)
     assert spark_rows(stream_job(spark, str(live), job_dir=job)) == spark_rows(batch_job(spark, src))
+
+
+def test_a_job_takes_any_stream_with_the_envelope_columns(spark, split_root):
+    full, _, src = split_root
+    topic = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(f"{full}/activity_topic*.parquet")
+    got = ST.user_daily_streaks_stream(spark, "/no/such/folder", topic=topic)
+    assert spark_rows(got) == spark_rows(A.user_daily_streaks(spark, src))
+
+
+def test_every_monthly_profit_row_is_written_as_text(spark, split_root, tmp_path):
+    full, _, _ = split_root
+    job = str(tmp_path / "job")
+    rows = ST.monthly_profit_stream(spark, full, job_dir=job)
+    assert spark_rows(spark.read.text(f"{job}/text/*")) == spark_rows(L.monthly_profit_text(rows))
