@@ -101,7 +101,7 @@ def tumbling_sum_stream(df: DataFrame, keys: Sequence[str], ts: str, value: str,
 
     Pass ``delay`` unless ``with_event_time`` already set the watermark.  Spark
     advances the watermark once per micro-batch, so records for a window that
-    closes within a batch still count; use ``streaming.incremental`` for the
+    closes within a batch still count; use ``operators.lateness`` for the
     record-by-record rule.
     """
     win = F.window(ts, size)
