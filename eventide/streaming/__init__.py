@@ -1,8 +1,7 @@
-"""Structured Streaming jobs.
+"""Structured Streaming jobs and helpers.
 
-``landing``      exactly-once replay and typed-table loading with a quarantine
-``stateful``     per-key state in Spark's state store (count windows, waiting pattern starts)
-``incremental``  exact window jobs that keep small versioned state tables via ``foreachBatch``
-``patterns``     unkeyed pattern matching across micro-batches
-``runner``       job folders, bounded runs and idempotent batch writes
+``landing``   exactly-once landing of records and typed tables, with quarantine
+``landed``    streams evaluated by batch operators over landed rows, whatever the file order
+``stateful``  count windows kept in the state store
+``runner``    working folders, bounded runs and idempotent batch writes
 """
