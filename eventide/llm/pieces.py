@@ -32,7 +32,9 @@ class PieceTable:
         self.id = {model.id_to_piece(i): i for i in normal}
         if len(self.bytes) < 256 or any(MARK in p.lstrip(MARK) or "\n" in p for p in self.id):
             raise ValueError("only models with byte pieces and without pieces over several words are supported")
-        self.endings = {p[i:] for p in self.id for i in range(len(p))}
+        # Endings of pieces, with whether they are pieces themselves.
+        self.endings = {p[i:]: p[i:] in self.id for p in self.id for i in range(len(p))}
+        self.packed = {p: np.int32(i).tobytes() for p, i in self.id.items()}
         self.text = [b""] * len(ids)
         for p, i in self.id.items():
             self.text[i] = p.replace(MARK, " ").encode()
@@ -64,8 +66,9 @@ class PieceTable:
             known = self.pairs[pair] = self.merge(left + right) == [p for p in pair if p]
         return known
 
-    def ids(self, piece: str) -> list[int]:
-        return [self.id[piece]] if piece in self.id else [self.bytes[b] for b in piece.encode()]
+    def pack(self, piece: str) -> bytes:
+        """The id of a piece, or those of its bytes, as 32-bit integers."""
+        return self.packed.get(piece) or np.array([self.bytes[b] for b in piece.encode()], np.int32).tobytes()
 
     def encode_sorted(self, words: list[str]) -> None:
         """Encode words in alphabetical order, walking their trie depth-first.
@@ -75,7 +78,7 @@ class PieceTable:
         keeps the entries of the prefix that both share.
         """
         before, last = "", [""]
-        endings, follows = self.endings, self.follows
+        ending, follows, pack = self.endings.get, self.follows, self.pack
         for word in words:
             shared = 0
             for a, b in zip(before, word):
@@ -85,18 +88,17 @@ class PieceTable:
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 start, chosen = end - 1, word[end - 1]
-                while start >= 0 and (piece := word[start:end]) in endings:
-                    if piece in self.id and follows(last[start], piece):
+                while start >= 0 and (whole := ending(piece := word[start:end])) is not None:
+                    if whole and follows(last[start], piece):
                         chosen = piece
                         break
                     start -= 1
                 last.append(chosen)
-            ids: list[int] = []
-            end = len(word)
+            pieces, end = [], len(word)
             while end:
-                ids[:0] = self.ids(last[end])
+                pieces.append(pack(last[end]))
                 end -= len(last[end])
-            self.words[word] = np.array(ids, np.int32).tobytes()
+            self.words[word] = b"".join(reversed(pieces))
             before = word
 
     def encode(self, texts: list[str]) -> list[bytes]:
