@@ -22,9 +22,9 @@ def streaks(df: DataFrame, keys: Sequence[str], ms: str, size_ms: int,
             chunk_slots: int | None = None) -> DataFrame:
     """``keys, start_ms, end_ms, streak, run_start_ms``: one row per key and active window."""
     slots = active_slots(df, keys, ms, size_ms)
-    # About a day of windows per chunk keeps level-1 partitions modest for
-    # any window size.
-    chunk = chunk_slots or max(1, 86_400_000 // size_ms)
+    # About a day of windows per chunk keeps level-1 partitions modest; long
+    # windows need more days, or each chunk would hold a single window.
+    chunk = chunk_slots or max(64, 86_400_000 // size_ms)
     runs = consecutive_runs(slots, keys, "slot", chunk_slots=chunk)
     return runs.select(*keys,
                        (F.col("slot") * size_ms).alias("start_ms"),

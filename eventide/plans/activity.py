@@ -138,12 +138,13 @@ def approx_heavy_users(spark: SparkSession, root: str, share: float = 0.01) -> D
     """Users sending at least ``share`` of all messages, with their message counts.
 
     Per-user counts are combined map-side before the shuffle, so even a user
-    holding a large share of the topic costs one row per task.
+    holding a large share of the topic costs one row per task.  The total is a
+    single row, so it is broadcast.
     """
     rows = dec.activity_rows(_topic(spark, root))
     per_user = rows.groupBy("userId").agg(F.count(F.lit(1)).alias("approx_messages"))
-    total = per_user.agg(F.sum("approx_messages")).first()[0] or 0
-    return per_user.where(F.col("approx_messages") >= F.lit(share * total))
+    total = per_user.agg(F.sum("approx_messages").alias("_total"))
+    return per_user.join(F.broadcast(total), F.col("approx_messages") >= F.lit(share) * F.col("_total")).drop("_total")
 
 
 # --- Reference SQL (DuckDB, tables as views under their own names) -----------------------------

@@ -50,13 +50,13 @@ def records_from_timestamp(topic: DataFrame, instant: datetime) -> DataFrame:
     """Records at or after each partition's first offset stamped at or after ``instant``.
 
     The per-partition start offsets are one row per topic partition, a size
-    bounded by the topic layout, so they are broadcast.
+    bounded by the topic layout, so they are broadcast.  Copies of a record do
+    not move a start, so they are removed last, from the records that remain.
     """
-    recs = dedupe_records(topic.select(*RECORD_KEY, "timestamp", "value"))
-    starts = recs.where(F.col("timestamp") >= F.lit(instant)) \
+    starts = topic.where(F.col("timestamp") >= F.lit(instant)) \
         .groupBy("topic", "partition").agg(F.min("offset").alias("_start"))
-    joined = recs.join(F.broadcast(starts), ["topic", "partition"])
-    return joined.where(F.col("offset") >= F.col("_start")).drop("_start")
+    joined = topic.select(*RECORD_KEY, "timestamp", "value").join(F.broadcast(starts), ["topic", "partition"])
+    return dedupe_records(joined.where(F.col("offset") >= F.col("_start")).drop("_start"))
 
 
 def topic_from_timestamp(spark: SparkSession, root: str, instant: datetime = DEFAULT_START) -> DataFrame:

@@ -92,12 +92,14 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def from_offsets(topic: DataFrame, starting_offsets: dict[int, int]) -> DataFrame:
-    """Records at or after the chosen start offset of their partition."""
-    start = None
+    """Records at or after the chosen start offset of their partition.
+
+    The condition compares plain columns with constants, so scans can skip files by it.
+    """
+    wanted = ~F.col("partition").isin(*starting_offsets)
     for partition, offset in sorted(starting_offsets.items()):
-        start = (F.when(F.col("partition") == partition, F.lit(offset)) if start is None
-                 else start.when(F.col("partition") == partition, F.lit(offset)))
-    return topic.where(F.col("offset") >= F.coalesce(start.otherwise(None), F.col("offset")))
+        wanted |= (F.col("partition") == partition) & (F.col("offset") >= offset)
+    return topic.where(wanted)
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, start: str = "latest") -> DataFrame:

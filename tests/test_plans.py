@@ -8,6 +8,7 @@ from eventide.plans import lines as L
 from eventide.plans import readings as R
 from eventide.plans import symbols as S
 from eventide.plans import topics as T
+from eventide.sources.tables import from_offsets
 from tests.conftest import data_dir
 
 BATCH_JOBS = [
@@ -44,3 +45,11 @@ def test_activity_scan_reads_only_needed_columns(spark):
 def test_text_filter_is_pushed_to_the_scan(spark):
     plan = _plan(L.lines_starting_with_n(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(value), StringStartsWith(value,N)]" in plan
+
+
+def test_start_offsets_are_pushed_to_the_scan(spark):
+    topic = spark.read.parquet(f"{data_dir('sf0.001')}/activity_topic.parquet").select("partition", "offset")
+    starts = {0: 100, 2: 50}
+    read = from_offsets(topic, starts)
+    assert "GreaterThanOrEqual(offset,100)" in _plan(read)
+    assert sorted(read.collect()) == sorted(r for r in topic.collect() if r.offset >= starts.get(r.partition, r.offset))
