@@ -16,6 +16,7 @@ from eventide.llm.blocks import map_texts
 
 WINDOW = 20
 ROUNDS = 2
+LONGEST = 2 ** ROUNDS  # words in a symbol made of pairs alone
 HASH_BYTES = 6
 ODD = np.uint64(0x9E3779B97F4A7C15)
 LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -28,41 +29,38 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def join(names: np.ndarray, low: np.ndarray, high: np.ndarray, first: np.ndarray, joined: np.ndarray) -> tuple:
-    """Replace groups of neighbours, starting at ``first``, by the names in ``joined``.
-
-    ``low`` and ``high`` bound the words that decide on a symbol.  A group depends on
-    its members and on the neighbours that did not join it.
-    """
-    before, after = np.insert(low, 0, -1), np.append(high, high[-1] + 1)
-    return joined, before[first], after[np.append(first[1:], len(names))]
-
-
-def compress(names: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple:
+def compress(names: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple:
     """One round: name runs of a symbol, then pairs of a left and a right symbol.
 
     Names are hashes of what they stand for and the side of a symbol is a bit of its
     name, so every task gives equal sequences the same names.
+
+    ``at`` is the first word of a symbol; ``low`` and ``high`` bound the words that
+    decide on it.  A run depends on both neighbours, a pair on none, and a symbol left
+    alone on the neighbour that it might have joined.
     """
     first = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
-    length = np.diff(np.r_[first, len(names)]).astype(np.uint64)
-    run = np.where(length > 1, mix(names[first] + length * ODD), names[first])
-    names, low, high = join(names, low, high, first, run)
+    stop = np.r_[first[1:], len(names)]
+    length = (stop - first).astype(np.uint64)
+    names = np.where(length > 1, mix(names[first] + length * ODD), names[first])
+    at, low, high = at[first], np.r_[-1, low][first], np.r_[high, high[-1] + 1][stop]
+
     right = mix(names) >> np.uint64(63) == 1
-    second = np.r_[False, ~right[:-1] & right[1:]]
-    first = np.flatnonzero(~second)
-    partner = np.minimum(first + 1, len(names) - 1)
-    paired = second[partner] & (partner > first)
-    pair = np.where(paired, mix(names[first] * ODD + names[partner]), names[first])
-    return join(names, low, high, first, pair)
+    first = np.flatnonzero(~np.r_[False, ~right[:-1] & right[1:]])
+    last = np.r_[first[1:], len(names)] - 1
+    alone = first == last
+    names = np.where(alone, names[first], mix(names[first] * ODD + names[last]))
+    return (names, at[first], np.r_[-1, low][first + 1 - (alone & right[first])],
+            np.r_[high, high[-1] + 1][last + (alone & ~right[first])])
 
 
 def windows(names: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash and a group key for each window of ``size`` named words.
 
-    The key is the least symbol among those that the window's words decide alone, so
-    equal windows have equal keys, and neighbouring windows mostly share one.  A
-    window without such a symbol is its own key.
+    The key comes from the symbols that the window's words decide alone, so equal
+    windows have equal keys.  Among those that stand for most words it is the one of
+    least hash: neighbouring windows mostly share it, and no frequent word gathers a
+    large group.  A window without such a symbol is its own key.
     """
     n = len(names) - size + 1
     hashes, spread = np.zeros(n, np.uint64), mix(names)
@@ -70,17 +68,19 @@ def windows(names: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         hashes *= ODD
         hashes += spread[i:i + n]
     hashes = mix(hashes)
-    low, high = np.arange(len(names)), np.arange(1, len(names) + 1)
+    at = low = np.arange(len(names))
+    high = low + 1
     for _ in range(ROUNDS):
-        names, low, high = compress(names, low, high)
-    order = mix(names + ODD)
-    at = np.searchsorted(low, np.arange(n), "left")
+        names, at, low, high = compress(names, at, low, high)
+    missing = LONGEST - np.minimum(np.diff(at, append=len(hashes) + size - 1), LONGEST)
+    order = mix(names + ODD) >> np.uint64(2) | missing.astype(np.uint64) << np.uint64(62)
+    start = np.searchsorted(low, np.arange(n), "left")
     stop = np.searchsorted(high, np.arange(size, size + n), "right")
     keys = np.full(n, LAST)
-    for i in range(int((stop - at).max(initial=0))):
-        inside = np.flatnonzero(at + i < stop)
-        keys[inside] = np.minimum(keys[inside], order[at[inside] + i])
-    return hashes, np.where(at < stop, keys, hashes)
+    for i in range(int((stop - start).max(initial=0))):
+        inside = np.flatnonzero(start + i < stop)
+        keys[inside] = np.minimum(keys[inside], order[start[inside] + i])
+    return hashes, np.where(start < stop, keys, hashes)
 
 
 def _segments(texts: list[str], ids: list[int], size: int) -> dict:
