@@ -18,6 +18,7 @@ the time span divided by the chunk width, not by the data volume.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,40 +65,60 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: C
               .drop(CHUNK, "_local", "_base")
 
 
+@dataclass(frozen=True)
+class Near:
+    """A neighbour to look up: the nearest row after (``next``) or before (``prev``) each row for which ``where`` holds.
+
+    The result is a struct of the order columns followed by ``fields``.
+    ``inclusive`` lets a row be its own neighbour.
+    """
+
+    direction: str = "next"
+    fields: Sequence[str] = ()
+    where: Column | None = None
+    inclusive: bool = False
+
+
+def neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
+              wanted: dict[str, Near]) -> DataFrame:
+    """Add one struct per entry of ``wanted``, each row's neighbour within its key and in ``order``.
+
+    The struct is null when no such row exists.  The distance to the neighbour
+    is unbounded: rows with no match inside their chunk take the first match of
+    the nearest later (or earlier) chunk that has one.  All neighbours share
+    one shuffle of the rows.
+    """
+    keys = list(keys)
+    d = df.withColumn(CHUNK, chunk)
+    for name, near in wanted.items():
+        if near.direction not in ("next", "prev"):
+            raise ValueError("direction must be 'next' or 'prev'")
+        cand = F.struct(*[F.col(c) for c in dict.fromkeys([*order, *near.fields])])
+        d = d.withColumn(f"_cand_{name}", cand if near.where is None else F.when(near.where, cand))
+    local, edges, carries = {}, [], []
+    for name, near in wanted.items():
+        # Looking forward is a running frame over the reversed order: a frame
+        # that ends at unboundedFollowing would be re-evaluated for every row.
+        forward = near.direction == "next"
+        rows = [F.col(c).desc() if forward else F.col(c).asc() for c in order]
+        frame = Window.partitionBy(*keys, CHUNK).orderBy(*rows) \
+            .rowsBetween(Window.unboundedPreceding, 0 if near.inclusive else -1)
+        local[f"_local_{name}"] = F.last(f"_cand_{name}", ignorenulls=True).over(frame)
+        edges.append((F.min if forward else F.max)(f"_cand_{name}").alias(f"_edge_{name}"))
+        beyond = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc() if forward else F.col(CHUNK).asc()) \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        carries.append(F.last(f"_edge_{name}", ignorenulls=True).over(beyond).alias(f"_carry_{name}"))
+    summary = d.groupBy(*keys, CHUNK).agg(*edges).select(*keys, CHUNK, *carries)
+    out = _join_back(d.withColumns(local), summary, keys)
+    out = out.withColumns({name: F.coalesce(f"_local_{name}", f"_carry_{name}") for name in wanted})
+    return out.drop(CHUNK, *[f"_{part}_{name}" for name in wanted for part in ("cand", "local", "carry")])
+
+
 def neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
              fields: Sequence[str] = (), where: Column | None = None, direction: str = "next",
              inclusive: bool = False, name: str = "neighbor") -> DataFrame:
-    """Add struct ``name``: the nearest row after (``next``) or before (``prev``) each row,
-    within its key and in ``order``, for which ``where`` holds.
-
-    The struct holds the ``order`` columns followed by ``fields``; it is null
-    when no such row exists.  ``inclusive`` lets a row be its own neighbour.
-    The distance to the neighbour is unbounded: rows with no match inside
-    their chunk take the first match of the nearest later (or earlier) chunk
-    that has one.
-    """
-    keys = list(keys)
-    forward = direction == "next"
-    if direction not in ("next", "prev"):
-        raise ValueError("direction must be 'next' or 'prev'")
-    carried = list(order) + [f for f in fields if f not in order]
-    cand = F.struct(*[F.col(c) for c in carried])
-    if where is not None:
-        cand = F.when(where, cand)
-    d = df.withColumn(CHUNK, chunk).withColumn("_cand", cand)
-    # Looking forward is a running frame over the reversed order: a frame
-    # that ends at unboundedFollowing would be re-evaluated for every row.
-    local_order = [F.col(c).desc() if forward else F.col(c).asc() for c in order]
-    frame = Window.partitionBy(*keys, CHUNK).orderBy(*local_order) \
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    d = d.withColumn("_local", F.last("_cand", ignorenulls=True).over(frame))
-    edge = (F.min if forward else F.max)("_cand")
-    summary = d.groupBy(*keys, CHUNK).agg(edge.alias("_edge"))
-    chunk_order = F.col(CHUNK).desc() if forward else F.col(CHUNK).asc()
-    beyond = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, CHUNK, F.last("_edge", ignorenulls=True).over(beyond).alias("_carry"))
-    out = _join_back(d, carry, keys)
-    return out.withColumn(name, F.coalesce("_local", "_carry")).drop(CHUNK, "_cand", "_local", "_carry")
+    """Add struct ``name``: one neighbour of each row, as ``neighbors`` finds it."""
+    return neighbors(df, keys, order, chunk, {name: Near(direction, fields, where, inclusive)})
 
 
 def prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,

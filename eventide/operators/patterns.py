@@ -12,10 +12,11 @@ repetitions):
   (``scope="match"``), or nothing (``within=None``).  Bounds are strict:
   ``end_ms - start_ms < within``.
 
-Plan: the next ``then`` event and the next event of any kind are found with
-``neighbor`` (a chunked running frame, so neither a hot key nor an unkeyed
-stream lands in one task), pairs are rows, and repetitions are equi-joins on
-event identity, which spread evenly whatever the key distribution.
+Plan: the next ``then`` event and the event right before are found in one pass
+of ``neighbors`` (chunked running frames, so neither a hot key nor an unkeyed
+stream lands in one task), and pairs are rows.  A pair continues another when
+the event before its start is the other's end, so repetitions are equi-joins
+on event identity, which spread evenly whatever the key distribution.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import neighbor
+from eventide.operators.ordered import Near, neighbors
 
 
 def _flag(pred: Column) -> Column:
@@ -34,21 +35,24 @@ def _flag(pred: Column) -> Column:
 
 def pairs(events: DataFrame, keys: Sequence[str], order: Sequence[str], ms: str, first: Column,
           then: Column, chunk: Column, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per ``first`` event: ``keys, a, b`` where ``b`` is its next ``then`` event or null.
+    """One row per ``first`` event: ``keys, a, b, before`` where ``b`` is its next ``then`` event or null.
 
     ``a`` and ``b`` are structs of the ``order`` columns, ``ms`` and ``carry``.
+    ``before`` identifies the event right before ``a`` if that is a ``then`` event.
     """
     keys = list(keys)
     fields = list(dict.fromkeys([ms, *carry]))
     cols = list(dict.fromkeys([*order, *fields]))
     e = events.withColumn("_is_a", _flag(first)).withColumn("_is_b", _flag(then))
-    nb = neighbor(e, keys, order, chunk, fields=fields, where=F.col("_is_b"), direction="next", name="b")
-    return nb.where("_is_a").select(*keys, F.struct(*[F.col(c) for c in cols]).alias("a"), "b")
+    near = neighbors(e, keys, order, chunk, {"b": Near("next", fields, F.col("_is_b")),
+                                             "before": Near("prev", ["_is_b"])})
+    return near.where("_is_a").select(*keys, F.struct(*[F.col(c) for c in cols]).alias("a"), "b",
+                                      F.when(F.col("before._is_b"), F.col("before")).alias("before"))
 
 
 def followed_by(events: DataFrame, keys: Sequence[str], order: Sequence[str], ms: str, first: Column,
                 then: Column, within_ms: int | None, chunk: Column, carry: Sequence[str] = ()) -> DataFrame:
-    """Matched pairs ``keys, a, b`` with ``b.ms - a.ms < within_ms`` (any distance if None)."""
+    """Matched pairs ``keys, a, b, before`` with ``b.ms - a.ms < within_ms`` (any distance if None)."""
     p = pairs(events, keys, order, ms, first, then, chunk, carry).where(F.col("b").isNotNull())
     if within_ms is not None:
         p = p.where(F.col(f"b.{ms}") - F.col(f"a.{ms}") < F.lit(within_ms))
@@ -63,31 +67,23 @@ def timed_out(events: DataFrame, keys: Sequence[str], order: Sequence[str], ms:
     return p.where(late)
 
 
-def next_events(events: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column) -> DataFrame:
-    """Each event's identity (``_b_<order>``) and the identity of the event right after it (``_n_<order>``)."""
-    nxt = neighbor(events, list(keys), order, chunk, direction="next", name="_after")
-    return nxt.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in order],
-                      *[F.col("_after").getField(c).alias(f"_n_{c}") for c in order])
-
-
-def chain(p: DataFrame, after: DataFrame, keys: Sequence[str], order: Sequence[str], ms: str, times: int,
+def chain(p: DataFrame, keys: Sequence[str], order: Sequence[str], ms: str, times: int,
           within_ms: int | None, scope: str = "pair") -> DataFrame:
-    """Runs of ``times`` matched pairs ``p`` (``keys, a, b``) with nothing between repetitions.
+    """Runs of ``times`` matched pairs ``p``, as ``followed_by`` returns them, with nothing between repetitions.
 
-    ``after`` comes from ``next_events``.  Returns ``keys, pairs``.
+    Returns ``keys, pairs``.
     """
     keys = list(keys)
-    p = p.select(*keys, "a", "b", *[F.col("b").getField(c).alias(f"_b_{c}") for c in order])
-    p = _join_on(p, after, keys + [f"_b_{c}" for c in order]).drop(*[f"_b_{c}" for c in order])
-    # p: keys, a, b, _n_<order> (identity of the event after b)
-    runs = p.select(*keys, F.array(F.struct("a", "b")).alias("pairs"), *[F.col(f"_n_{c}") for c in order])
+
+    def identity(event: str, prefix: str) -> list[Column]:
+        return [F.col(event).getField(c).alias(f"{prefix}{c}") for c in order]
+
+    runs = p.select(*keys, F.array(F.struct("a", "b")).alias("pairs"), *identity("b", "_end_"))
+    steps = p.where(F.col("before").isNotNull()) \
+        .select(*keys, F.struct("a", "b").alias("_pair"), *identity("before", "_end_"))
     for _ in range(times - 1):
-        step = p.select(*keys, *[F.col("a").getField(c).alias(f"_n_{c}") for c in order],
-                        F.struct("a", "b").alias("_pair"),
-                        *[F.col(f"_n_{c}").alias(f"_m_{c}") for c in order])
-        joined = _join_on(runs, step, keys + [f"_n_{c}" for c in order])
-        runs = joined.select(*keys, F.concat("pairs", F.array("_pair")).alias("pairs"),
-                             *[F.col(f"_m_{c}").alias(f"_n_{c}") for c in order])
+        joined = _join_on(runs, steps, keys + [f"_end_{c}" for c in order])
+        runs = joined.select(*keys, F.concat("pairs", F.array("_pair")).alias("pairs"), *identity("_pair.b", "_end_"))
     out = runs.select(*keys, "pairs")
     if scope == "match" and within_ms is not None:
         span = F.element_at("pairs", -1)["b"][ms] - F.element_at("pairs", 1)["a"][ms]
@@ -106,7 +102,7 @@ def repeated(events: DataFrame, keys: Sequence[str], order: Sequence[str], ms: s
     if scope not in ("pair", "match"):
         raise ValueError("scope must be 'pair' or 'match'")
     p = followed_by(events, keys, order, ms, first, then, within_ms, chunk, carry)
-    return chain(p, next_events(events, keys, order, chunk), keys, order, ms, times, within_ms, scope)
+    return chain(p, keys, order, ms, times, within_ms, scope)
 
 
 def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:

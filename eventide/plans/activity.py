@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import decode as dec
+from eventide.operators.ordered import consecutive_runs
 from eventide.operators.streaks import latest_streaks, longest_streaks, run_lengths, streaks, top_by_longest
 from eventide.operators.windows import tumbling_counts
 from eventide.sources import read_topic
@@ -102,14 +103,9 @@ def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     rows = dec.activity_rows(_topic(spark, root))
     per_window = rows.groupBy("userId", F.floor(F.col("t_ms") / STREAK_WINDOW_MS).alias("slot")).agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    per_window = per_window.withColumn("t_ms", F.col("slot") * STREAK_WINDOW_MS)
-    s = streaks(per_window.select("userId", "t_ms"), ["userId"], "t_ms", STREAK_WINDOW_MS)
-    longest = s.groupBy("userId").agg(F.max("streak").alias("longest_streak"))
-    totals = per_window.groupBy("userId").agg(
-        F.sum("n").alias("messages"), F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"), F.count(F.lit(1)).alias("active_windows"))
-    return totals.join(longest, "userId").select(
-        "userId", "messages", "first_ts", "last_ts", "active_windows", "longest_streak")
+    return consecutive_runs(per_window, ["userId"], "slot").groupBy("userId").agg(
+        F.sum("n").alias("messages"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("active_windows"), F.max("streak").alias("longest_streak"))
 
 
 def hourly_active_users(spark: SparkSession, root: str) -> DataFrame:

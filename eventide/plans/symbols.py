@@ -136,7 +136,7 @@ def match_rows(ev: DataFrame, within_ms: int = WITHIN_MS, times: int = TIMES, ch
     chunk = chunk if chunk is not None else _chunk()
     pairs = pt.followed_by(ev, [], ORDER, "t_ms", _is("a"), _is("b"), within_ms, chunk,
                            carry=["partition", "offset", "symbol"])
-    runs = pt.chain(pairs, pt.next_events(ev, [], ORDER, chunk), [], ORDER, "t_ms", times, within_ms)
+    runs = pt.chain(pairs, [], ORDER, "t_ms", times, within_ms)
     return tag_symbol_matches(pairs, runs)
 
 
