@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.blocks import map_texts
+from eventide.llm.components import cut
 
 WINDOW = 20
 ROUNDS = 2
@@ -156,7 +157,8 @@ def without_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 
     A word goes when it stands in ``size`` consecutive words that also start earlier:
     in a document with a smaller ``doc_id``, or further up in the same one.  The first
-    occurrence stays.
+    occurrence stays.  Null ids come last, and different texts with one id follow each
+    other by their digest.  Rows equal in id and text are one document: each gets its result.
 
     Two rounds of recompression name runs and pairs of words.  Equal sequences hold
     equal symbols inside, so windows meet in a group named after such a symbol and are
@@ -164,8 +166,24 @@ def without_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     repeat it; a passage that many documents share thus adds a row per task to its
     group, not one per document.
 
-    Null and empty texts have no words.  ``doc_id`` must be a unique integer.
+    Null and empty texts have no words.  ``doc_id`` must be an integer.
     """
+    docs = docs.select("doc_id", "text")
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return _without_repeats(docs, size)
+    # Number the different documents in their order; the numbers must not change when read again.
+    numbered = cut(docs.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+                   .orderBy(F.asc_nulls_last("doc_id"), F.sha2("text", 256))
+                   .select(F.monotonically_increasing_id().alias("doc_id"), "text",
+                           F.col("doc_id").alias("own_id"), "copies"))
+    left = _without_repeats(numbered.select("doc_id", "text"), size)
+    return (left.join(numbered.select("doc_id", "own_id", "copies"), "doc_id")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select(F.col("own_id").alias("doc_id"), "text", "n_words", "n_removed"))
+
+
+def _without_repeats(docs: DataFrame, size: int) -> DataFrame:
+    """``without_repeats`` for documents whose ids are unique and not null."""
     ranges = (repeated_windows(docs, size).groupBy("doc_id")
               .agg(F.collect_list(F.struct("start", "stop")).alias("ranges")))
 
@@ -183,5 +201,5 @@ def without_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             out["n_removed"].append(len(words) - int(keep.sum()))
         return out
 
-    marked = docs.select("doc_id", "text").join(ranges, "doc_id", "left")
+    marked = docs.join(ranges, "doc_id", "left")
     return map_texts(marked, "text string, n_words bigint, n_removed bigint", work, "ranges")

@@ -47,5 +47,18 @@ def test_removal_equals_looking_up_every_window(spark, make):
     assert by_id(got, "n_words", "n_removed", "text") == expected(texts)
 
 
+def test_repeated_rows_and_null_ids_keep_one_occurrence(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(25)) for name in "abc")
+    rows = [(1, a), (1, a), (2, f"{a} end"), (3, b), (3, f"{b} more"), (None, f"{c} {a}"), (None, c), (None, c), (None, None)]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    kept = sorted((r["doc_id"] or 9, r["text"]) for r in got)
+    assert len(kept) == len(rows)
+    assert kept[:3] == [(1, a), (1, a), (2, "end")]
+    assert " ".join(text for i, text in kept if i == 3).split().count("b0") == 1
+    unknown = [text for i, text in kept if i == 9]
+    assert not any("a0" in text for text in unknown)
+    assert sorted(unknown) in (["", "", "", c], ["", "", c, c])
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert without_repeats(documents(spark, ["a"]).limit(0)).count() == 0
