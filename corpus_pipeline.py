@@ -33,9 +33,15 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the first document of each group of near duplicates, by ``doc_id``, null ids last.
+
+    Rows are told apart by id and text.  Those equal in both are in one group, so of
+    them one row is kept after the join, whose shuffle has brought them together.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.sha2("text", 256).alias("digest"))
+    placed = docs.select(place.alias("doc_id"), "text", F.struct("*").alias("row"))
+    first = near_duplicates(placed).where("doc_id = component_id").select("doc_id")
+    return placed.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -26,6 +26,16 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     assert last["text"].endswith("write to [EMAIL]") and last["n_chars"] == len(last["text"])
 
 
+def test_one_row_of_each_group_stays_with_repeated_rows_and_null_ids(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in ("red", "green", "blue"))
+    docs = documents(spark, [one, one, two, two, two, three, None, None]).withColumn(
+        "doc_id", F.when(F.col("doc_id") < 2, 7).when(F.col("doc_id") == 4, 5).cast("long"))
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.schema.simpleString() == docs.schema.simpleString()
+    rows = {(r["doc_id"], r["text"]) for r in kept.collect()}
+    assert kept.count() == 4 and rows == {(7, one), (5, two), (None, three), (None, None)}
+
+
 def test_the_whole_run_encodes_what_is_left(spark):
     root = data_dir("sf0.001")
     out = corpus_pipeline.run(spark, root)
