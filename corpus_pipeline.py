@@ -27,8 +27,14 @@ def with_row(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents in which no language can be told: null, empty or without letters."""
-    judged = identify_language(with_row(docs), language_profiles(docs), keep=("row",))
+    """Leave out documents in which no language can be told: null, empty or without letters.
+
+    Without any labelled text to learn from, documents with a letter stay.
+    """
+    profiles = language_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_language(with_row(docs), profiles, keep=("row",))
     return judged.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 

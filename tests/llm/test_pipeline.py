@@ -36,6 +36,13 @@ def test_one_row_of_each_group_stays_with_repeated_rows_and_null_ids(spark):
     assert kept.count() == 4 and rows == {(7, one), (5, two), (None, three), (None, None)}
 
 
+def test_documents_without_language_labels_stay(spark):
+    docs = documents(spark, ["some words", None, "12 34", "", "日本語"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.schema.simpleString() == docs.schema.simpleString()
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 4]
+
+
 def test_the_whole_run_encodes_what_is_left(spark):
     root = data_dir("sf0.001")
     out = corpus_pipeline.run(spark, root)
