@@ -14,7 +14,7 @@ ASSIGN = KEYWORDS + r"[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
 # Parts of a credential that say little alone.
-WEAK_SECRET = r"(?<![A-Za-z0-9/+=])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])"
+WEAK_SECRET = r"(?<![A-Za-z0-9/+])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])"
 ENDPOINT = r"(?i:https?|postgres|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9._-]+(?::[0-9]+)?"
 KINDS = ("assign", "access", "hex")
 SCOPE = 400
@@ -34,8 +34,8 @@ def credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     more; leftmost first and without overlaps per kind, sorted by start, then kind.
 
     ``linked`` holds weak parts: a 40-character key is reported when an access
-    identifier stands within ``scope`` characters, and an endpoint when a key or
-    password does too.  Parts are joined by document and by intervals of ``scope``
+    identifier stands within ``scope`` characters, and an endpoint when a reported key
+    or another secret does too.  Parts are joined by document and by intervals of ``scope``
     characters, where few parts have room, so no join lists a document's pairs.
 
     Starts and ends count code points, ends are exclusive.  Null and empty texts have
@@ -54,19 +54,24 @@ def credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
         "doc_id", F.array_sort(F.concat(*(_tagged(k, i) for i, k in enumerate(KINDS)))).alias("base"),
         F.concat(_tagged("key", 3), _tagged("endpoint", 4)).alias("weak")))
 
-    strong = found.select("doc_id", F.inline("base")).withColumn("cell", F.floor(F.col("start") / scope))
-    weak = (found.select("doc_id", F.inline("weak"))
-            .withColumn("near", F.explode(F.sequence(F.floor(F.col("start") / scope) - 1,
-                                                     F.floor(F.col("start") / scope) + 1))))
-    s, w = strong.alias("s"), weak.alias("w")
-    together = ((F.col("s.doc_id") == F.col("w.doc_id")) & (F.col("s.cell") == F.col("w.near"))
-                & (F.abs(F.col("s.start") - F.col("w.start")) <= scope)
-                & ((F.col("s.end") <= F.col("w.start")) | (F.col("w.end") <= F.col("s.start"))))
-    complements = (w.join(s, together).groupBy("w.doc_id", "w.start", "w.order", "w.end", "w.kind", "w.value")
-                   .agg(F.max(F.col("s.kind") == "access").alias("id"),
-                        F.max(F.col("s.kind") != "access").alias("secret")))
-    linked = (complements.where("id and (kind = 'key' or secret)")
-              .groupBy("doc_id").agg(F.sort_array(F.collect_list(
-                  F.struct("start", "order", "end", "kind", "value"))).alias("linked")))
+    def in_cells(parts: DataFrame) -> DataFrame:
+        return parts.withColumn("cell", F.floor(F.col("start") / scope))
+
+    def complements(weak: DataFrame, others: DataFrame) -> DataFrame:
+        """Weak parts with others nearby, and whether an identifier and a secret are among these."""
+        near = F.sequence(F.floor(F.col("start") / scope) - 1, F.floor(F.col("start") / scope) + 1)
+        s, w = others.alias("s"), weak.withColumn("near", F.explode(near)).alias("w")
+        together = ((F.col("s.doc_id") == F.col("w.doc_id")) & (F.col("s.cell") == F.col("w.near"))
+                    & (F.abs(F.col("s.start") - F.col("w.start")) <= scope)
+                    & ((F.col("s.end") <= F.col("w.start")) | (F.col("w.end") <= F.col("s.start"))))
+        return (w.join(s, together).groupBy(*(f"w.{c}" for c in weak.columns))
+                .agg(F.max(F.col("s.kind") == "access").alias("id"), F.max(F.col("s.kind") != "access").alias("secret")))
+
+    strong, weak = found.select("doc_id", F.inline("base")), found.select("doc_id", F.inline("weak"))
+    keys = complements(weak.where("kind = 'key'"), in_cells(strong)).where("id").select(weak.columns)
+    endpoints = (complements(weak.where("kind = 'endpoint'"), in_cells(strong.unionByName(keys)))
+                 .where("id and secret").select(weak.columns))
+    linked = keys.unionByName(endpoints).groupBy("doc_id").agg(F.sort_array(F.collect_list(
+        F.struct("start", "order", "end", "kind", "value"))).alias("linked"))
     return (found.join(linked, "doc_id", "left")
             .select("doc_id", "base", F.coalesce("linked", F.slice("weak", 1, 0)).alias("linked")))
