@@ -15,7 +15,28 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # Borders of digit runs with single blanks or hyphens inside.
 DIGITS_START = r"(?<![0-9])(?<![0-9][\x20-])(?=[0-9])"
 DIGITS_END = r"(?<=[0-9])(?![\x20-]?[0-9])"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+# Characters of an account number by the country code that it starts with.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+LISTED = f"(?:{'|'.join(IBAN_LENGTHS.values()).replace(' ', '|')})[0-9]{{2}}"
+
+
+def _account_number() -> str:
+    """A pattern that ends where the country's length does; other codes end before the next listed one."""
+    listed = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}"
+              + f"(?:\\x20?[A-Z0-9]{{{n % 4}}})" * (n % 4 > 0) for n, codes in IBAN_LENGTHS.items()]
+    part = rf"(?!\x20{LISTED})\x20?[A-Z0-9]"
+    other = rf"(?!{LISTED})[A-Z]{{2}}[0-9]{{2}}(?:{part}{{4}}){{2,7}}(?:{part}{{1,3}})?"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*listed, other])})(?![A-Za-z0-9])"
+
+
+IBAN = _account_number()
 IP_PARTS = r"^(0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\.|$)){4}$"
 TAX_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 # Words that make a kind more likely when they stand shortly before a match.
@@ -96,7 +117,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     Kinds come in the order email, ip, card, phone, iban, tax_id, each by start; end
     is exclusive and both count code points.  Patterns propose matches, leftmost first
     and without overlaps per kind.  Cards must have 16 to 19 digits and pass the Luhn
-    check, account numbers the mod-97 check, addresses parts of at most 255, phone
+    check, account numbers their country's length and the mod-97 check, addresses parts of at most 255, phone
     numbers 8 to 15 digits.  Context words before a match raise its score; a tax id,
     which nothing else confirms, is reported only with such a word.
 
