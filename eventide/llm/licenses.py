@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import regex
@@ -60,6 +61,15 @@ class NoticeFinder:
             for at, seed in seeds(notice, k):
                 self.seeds.setdefault(seed, []).append((i, at))
 
+    def matches(self, i: int, text: str, start: int, end: int) -> Iterator[regex.Match]:
+        """The best match of a notice in a part of a text, and those in the words before and after it."""
+        waiting = [(start, end)]
+        while waiting:
+            a, b = waiting.pop()
+            if a < b and (m := self.verify[i].search(text, a, b)):
+                yield m
+                waiting += [(a, m.start() - 1), (m.end(), b)]
+
     def find(self, text: str) -> list[tuple[int, int, str, int]]:
         """Start, end, label and number of edits of each notice, without overlaps per notice."""
         windows: dict[int, list[tuple[int, int]]] = {}
@@ -80,7 +90,7 @@ class NoticeFinder:
                 else:
                     merged.append([a, b])
             for a, b in merged:
-                for m in self.verify[i].finditer(text, a, min(b, len(text))):
+                for m in self.matches(i, text, a, min(b, len(text))):
                     if text[m.end():m.end() + 1] in ("", " "):
                         found.append((m.start(), m.end(), self.notices[i][1], sum(m.fuzzy_counts)))
         return sorted(found)

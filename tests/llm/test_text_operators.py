@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from eventide.llm.contamination import benchmark_overlap
 from eventide.llm.language import identify_language, language_profiles
-from eventide.llm.licenses import PHRASES, license_scan
+from eventide.llm.licenses import PHRASES, license_scan, scan
 from eventide.llm.pieces import decode_pieces, encode_pieces
 from eventide.llm.quality import language_references, quality_rules
 from eventide.llm.tokens import token_counts
@@ -165,3 +165,10 @@ def test_empty_tables_give_empty_results(spark):
     assert encode_pieces(none, f"{files}/piece_bpe_32k.model").count() == 0
     assert license_scan(none).count() == 0
     assert quality_rules(none, language_references(none)).count() == 0
+
+
+def test_a_notice_with_an_error_is_found_before_an_exact_one():
+    # The misspelling is made up for the test.
+    notices = scan("All rihts reserved. All rights reserved. All rights reservd.")[-1]
+    assert [(n["word"], n["edits"], n["notice"]) for n in notices] == [
+        (0, 1, "all rihts reserved"), (3, 0, "all rights reserved"), (6, 1, "all rights reservd")]
