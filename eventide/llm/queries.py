@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.alignment import align_tokens
 from eventide.llm.contamination import benchmark_overlap
 from eventide.llm.language import identify_language, language_profiles
 from eventide.llm.licenses import license_scan
@@ -96,3 +97,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     predicted = identify_language(docs, language_profiles(docs.where(~held_out())))
     return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in all documents."""
+    return align_tokens(table(spark, root, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
