@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.alignment import align_tokens
+from eventide.llm.components import shared_folder
 from eventide.llm.contamination import benchmark_overlap
 from eventide.llm.language import identify_language, language_profiles
 from eventide.llm.licenses import license_scan
@@ -18,6 +20,7 @@ from eventide.llm.credentials import KINDS, credentials
 from eventide.llm.repeats import without_repeats
 from eventide.llm.simhash import near_duplicates
 from eventide.llm.tokens import token_counts
+from eventide.llm.warc import read_archives, write_archives
 
 
 def held_out() -> Column:
@@ -102,3 +105,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers line up in all documents."""
     return align_tokens(table(spark, root, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives in the shared folder, and list the records read back."""
+    folder = f"{shared_folder(spark)}/archives-{uuid4().hex}"
+    write_archives(table(spark, root, "pages"), folder)
+    return read_archives(spark, folder, payload=False).where("problem is null").select(
+        F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"))
