@@ -64,7 +64,7 @@ def test_records_after_damage_are_found(packed):
     """Bytes are changed, cut out and put in on purpose."""
     records = [made(i, packed) for i in range(6)]
     hurt = bytearray(records[1])
-    hurt[len(hurt) // 2] ^= 255
+    hurt[-30] ^= 255
     parts = [records[0], bytes(hurt), records[2], b"junk WARC/1.0\r\n\x1f\x8b\x08 junk", records[3], records[4][:-70], records[5],
              records[5][:80]]
     data = b"".join(parts)
