@@ -22,6 +22,7 @@ LEAST_REVISITED = 100  # bytes; smaller payloads are stored again
 HEAD_BYTES = 1 << 16
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 NEXT_START = re.compile(b"|".join(map(re.escape, (MEMBER, VERSION))))
+FIELD = re.compile(r"[!-9;-~]+:|[ \t]")  # a name, or the line before goes on
 PADDING = re.compile(b"\0+")
 PAGE = "urn:page:"
 REVISIT = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
@@ -106,8 +107,10 @@ def parse(data: bytes, at: int) -> tuple[dict, int]:
     blank = data.find(b"\r\n\r\n", at, at + HEAD_BYTES)
     if not data.startswith(VERSION, at) or blank < 0:
         raise Damaged("no record header")
-    fields = {k.strip().lower(): v.strip() for line in data[at:blank].decode(errors="replace").split("\r\n")[1:]
-              for k, _, v in [line.partition(":")]}
+    lines = data[at:blank].decode(errors="replace").split("\r\n")[1:]
+    if not all(FIELD.match(line) for line in lines):
+        raise Damaged("damaged header")
+    fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     size, kind = fields.get("content-length", ""), fields.get("warc-type")
     if not (size.isascii() and size.isdigit()) or not kind:
         raise Damaged("no length or type")
