@@ -18,12 +18,11 @@ from eventide.functions.timefn import epoch_ms, utc_date
 from eventide.operators import decode as dec
 from eventide.operators.count_window import render_group
 from eventide.operators.routing import by_label, parity_rules, route
-from eventide.operators.streaks import latest_streaks, streaks
-from eventide.operators.windows import tumbling_counts, tumbling_rollup
+from eventide.operators.windows import tumbling_rollup
 from eventide.plans import lines, readings, symbols
 from eventide.sinks import write_lines
 from eventide.sources import read_lines_stream, read_topic_stream
-from eventide.streaming import landed, landing, stateful
+from eventide.streaming import compacted, landed, landing, stateful, streak_tables
 from eventide.streaming.runner import new_job_dir, run_to_end, source_glob, use_rocksdb, write_batch
 
 # Session setting that caps how many input files one micro-batch takes.  A cap
@@ -60,6 +59,13 @@ def topic_replay(spark: SparkSession, root: str, job_dir: str | None = None,
     return spark.read.parquet(f"{job}/sink")
 
 
+def compacted_activity(spark: SparkSession, root: str, job_dir: str | None = None, topic: DataFrame | None = None,
+                       trigger: dict | None = None) -> DataFrame:
+    """The newest activity record of each message key; a record without a value deletes its key."""
+    records = topic if topic is not None else _topic_stream(spark, root, "activity_topic")
+    return compacted.compacted_table(records, job_dir or new_job_dir(spark, "compacted"), trigger)
+
+
 def _activity_decode(stream: DataFrame) -> DataFrame:
     recs = dec.decode_activity_records(stream)
     return recs.withColumn("day", utc_date(F.col("t_ms")))
@@ -208,64 +214,56 @@ def _activity_stream(spark: SparkSession, root: str, topic: DataFrame | None,
 
 
 def activity_windows_stream(spark: SparkSession, root: str, job_dir: str | None = None,
-                            topic: DataFrame | None = None) -> DataFrame:
+                            topic: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
     """Messages per user and 10-second arrival window of a stream, complete however late records come."""
     rows = _activity_stream(spark, root, topic).select("topic", "partition", "offset", "userId", "t_ms")
-    once = dec.dedupe_records(landed.land(rows, job_dir or new_job_dir(spark, "activity-windows")))
-    return tumbling_counts(once, ["userId"], "t_ms", STREAK_WINDOW_MS)
-
-
-def _streak_rows(spark: SparkSession, rows: DataFrame, size_ms: int, job: str) -> DataFrame:
-    windows = landed.fold(rows.select("userId", "t_ms"), job, lambda batch: landed.user_slots(batch, size_ms))
-    return streaks(windows, ["userId"], "t_ms", size_ms)
+    return streak_tables.window_counts_table(rows, job_dir or new_job_dir(spark, "activity-windows"), STREAK_WINDOW_MS, trigger)
 
 
 def user_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None,
-                        starting_offsets: dict[int, int] | None = None, topic: DataFrame | None = None) -> DataFrame:
+                        starting_offsets: dict[int, int] | None = None, topic: DataFrame | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Streak rows per user and active 10-second window, nested as user activity records.
 
     Reads ``topic``, or the landed topic from ``starting_offsets`` (partition to first
-    offset) or the earliest records.  A batch is folded to one row per user and window.
+    offset) or the earliest records.
     """
-    rows = _streak_rows(spark, _activity_stream(spark, root, topic, starting_offsets), STREAK_WINDOW_MS,
-                        job_dir or new_job_dir(spark, "user-streaks"))
+    stream = _activity_stream(spark, root, topic, starting_offsets).select("userId", "t_ms")
+    rows = streak_tables.streak_table(stream, job_dir or new_job_dir(spark, "user-streaks"), STREAK_WINDOW_MS, trigger)
     return rows.select(F.struct(F.col("userId"), F.col("start_ms").alias("startTimestamp"),
                                 F.col("end_ms").alias("endTimestamp")).alias("userActivity"), "streak")
 
 
 def user_daily_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None,
-                              topic: DataFrame | None = None) -> DataFrame:
+                              topic: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
     """Daily activity streaks per user, one row per active UTC day."""
-    rows = _streak_rows(spark, _activity_stream(spark, root, topic), DAY_MS,
-                        job_dir or new_job_dir(spark, "daily-streaks"))
-    return rows.select("userId", "start_ms", "end_ms", "streak")
+    stream = _activity_stream(spark, root, topic).select("userId", "t_ms")
+    return streak_tables.streak_table(stream, job_dir or new_job_dir(spark, "daily-streaks"), DAY_MS, trigger)
 
 
 def latest_streaks_stream(spark: SparkSession, root: str, job_dir: str | None = None,
-                          topic: DataFrame | None = None) -> DataFrame:
-    """Each user's latest active 10-second window end and its streak."""
-    return latest_streaks(_streak_rows(spark, _activity_stream(spark, root, topic), STREAK_WINDOW_MS,
-                                       job_dir or new_job_dir(spark, "latest-streaks")), ["userId"])
+                          topic: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
+    """Each user's latest active 10-second window end and its streak, from a table with one row per user."""
+    return latest_streaks_merge(spark, root, job_dir or new_job_dir(spark, "latest-streaks"), topic, trigger) \
+        .select("userId", "end_ms", "streak")
 
 
 def latest_streaks_merge(spark: SparkSession, root: str, job_dir: str | None = None,
-                         topic: DataFrame | None = None) -> DataFrame:
+                         topic: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
     """A table of the latest window, streak and number of windows per user, updated batch by batch."""
-    rows = _activity_stream(spark, root, topic).select("userId", "t_ms")
-    return landed.latest_table(spark, rows, job_dir or new_job_dir(spark, "streaks-merge"), STREAK_WINDOW_MS) \
-        .select("userId", "end_ms", "streak", "updated_windows")
+    stream = _activity_stream(spark, root, topic).select("userId", "t_ms")
+    return streak_tables.latest_table(stream, job_dir or new_job_dir(spark, "streaks-merge"), STREAK_WINDOW_MS, trigger)
 
 
 def live_processing_time_streaks(spark: SparkSession, root: str, job_dir: str | None = None,
-                                 topic: DataFrame | None = None) -> DataFrame:
+                                 topic: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
     """Streaks over 10-second windows of the time each record is processed.
 
     Results depend on when and how fast the stream runs: a replay processed in
     one micro-batch puts every user in a single window.
     """
-    now = _activity_stream(spark, root, topic).withColumn("t_ms", epoch_ms(F.current_timestamp()))
-    return _streak_rows(spark, now, STREAK_WINDOW_MS, job_dir or new_job_dir(spark, "live-streaks")) \
-        .select("userId", "start_ms", "end_ms", "streak")
+    now = _activity_stream(spark, root, topic).select("userId", epoch_ms(F.current_timestamp()).alias("t_ms"))
+    return streak_tables.streak_table(now, job_dir or new_job_dir(spark, "live-streaks"), STREAK_WINDOW_MS, trigger)
 
 
 def monthly_profit_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:

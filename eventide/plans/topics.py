@@ -116,3 +116,9 @@ FROM x WHERE prior > timestamp
 TOPIC_REPLAY_SQL = """
 SELECT DISTINCT key, value, topic, partition, "offset", timestamp, timestampType FROM activity_topic
 """
+
+COMPACTED_ACTIVITY_SQL = """
+SELECT topic, "partition", key, value, "offset", timestamp
+FROM (SELECT DISTINCT topic, "partition", key, value, "offset", timestamp FROM activity_topic WHERE key IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) = 1 AND value IS NOT NULL
+"""

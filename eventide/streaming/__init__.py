@@ -1,6 +1,9 @@
 """Structured Streaming jobs and helpers.
 
 ``landing``   exactly-once landing of records and typed tables, with quarantine
+``tables``    durable result tables that later batches correct
+``streak_tables``  activity windows, streaks and latest streaks per user
+``compacted`` the newest record of each message key
 ``landed``    streams evaluated by batch operators over landed rows, whatever the file order
 ``stateful``  count windows kept in the state store
 ``runner``    working folders, bounded runs and idempotent batch writes

@@ -10,16 +10,9 @@ grows in memory.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from eventide.operators.streaks import latest_streaks, streaks
-from eventide.operators.windows import active_slots
-from eventide.streaming.runner import run_to_end, write_batch
-
-USER_BUCKETS = 32
+from eventide.streaming.runner import run_to_end
 
 
 def land(stream: DataFrame, job: str) -> DataFrame:
@@ -28,47 +21,3 @@ def land(stream: DataFrame, job: str) -> DataFrame:
                .option("checkpointLocation", f"{job}/checkpoint").outputMode("append")
                .trigger(availableNow=True).start())
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{job}/landed")
-
-
-def fold(stream: DataFrame, job: str, summarize: Callable[[DataFrame], DataFrame],
-         after: Callable[[int], None] | None = None) -> DataFrame:
-    """Land ``summarize(batch)`` of every micro-batch, and return all of them.
-
-    A batch that is run again replaces its own rows.  ``after`` is called with the
-    batch's number once its rows are in place.
-    """
-    def write(batch: DataFrame, number: int) -> None:
-        write_batch(summarize(batch), f"{job}/landed", number)
-        if after:
-            after(number)
-
-    run_to_end(stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{job}/checkpoint")
-               .trigger(availableNow=True).start())
-    return stream.sparkSession.read.parquet(f"{job}/landed").drop("load_batch")
-
-
-def user_slots(batch: DataFrame, size_ms: int) -> DataFrame:
-    """One row per user and active window, with the start of the window in ``t_ms``."""
-    return active_slots(batch, ["userId"], "t_ms", size_ms).select("userId", (F.col("slot") * size_ms).alias("t_ms"))
-
-
-def latest_table(spark: SparkSession, stream: DataFrame, job: str, size_ms: int) -> DataFrame:
-    """Keep a table of each user's latest window and streak, merging every batch into it by user.
-
-    The table is split by user into buckets.  A batch rewrites the buckets of its
-    users from all windows landed so far, so a user has one row and a batch that is
-    run again changes nothing.
-    """
-    bucket = F.pmod(F.xxhash64("userId"), F.lit(USER_BUCKETS)).cast("int").alias("bucket")
-
-    def merge(number: int) -> None:
-        windows = spark.read.parquet(f"{job}/landed").withColumn("bucket", bucket)
-        touched = windows.where(F.col("load_batch") == number).select("bucket").distinct()
-        rows = streaks(windows.join(touched, "bucket"), ["userId"], "t_ms", size_ms)
-        latest = latest_streaks(rows, ["userId"]).join(
-            rows.groupBy("userId").agg(F.count(F.lit(1)).alias("updated_windows")), "userId")
-        (latest.select("*", bucket).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(f"{job}/latest"))
-
-    fold(stream, job, lambda batch: user_slots(batch, size_ms), merge)
-    return spark.read.parquet(f"{job}/latest").drop("bucket")

@@ -21,7 +21,7 @@ from eventide.plans import symbols as S
 from eventide.plans import topics as T
 from eventide.sources.tables import ENVELOPE_SCHEMA
 from tests.conftest import data_dir
-from tests.oracle import spark_rows
+from tests.oracle import duck, duck_rows, spark_rows
 
 SPLITS = {
     "activity_topic": 'partition, timestamp DESC',
@@ -110,6 +110,25 @@ def test_stream_resumes_after_stop(spark, split_root, one_file_per_batch, tmp_pa
     assert spark_rows(stream_job(spark, str(live), job_dir=job)) == spark_rows(batch_job(spark, src))
 
 
+SQL_CASES = {
+    "compacted_activity": (ST.compacted_activity, T.COMPACTED_ACTIVITY_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SQL_CASES))
+def test_stream_equals_sql_across_batches_and_a_stop(spark, split_root, one_file_per_batch, tmp_path, name):
+    full, partial, src = split_root
+    stream_job, sql = SQL_CASES[name]
+    live = tmp_path / "incoming"
+    shutil.copytree(partial, live)
+    stream_job(spark, str(live), job_dir=str(tmp_path / "job"))
+    for f in os.listdir(full):
+        if f.endswith(f"-{PARTS}.parquet"):
+            shutil.copy2(os.path.join(full, f), live / f)
+            os.utime(live / f, None)
+    assert spark_rows(stream_job(spark, str(live), job_dir=str(tmp_path / "job"))) == duck_rows(duck(src), sql)
+
+
 def test_a_job_takes_any_stream_with_the_envelope_columns(spark, split_root):
     full, _, src = split_root
     topic = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(f"{full}/activity_topic*.parquet")
