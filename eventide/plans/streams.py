@@ -22,7 +22,7 @@ from eventide.operators.windows import tumbling_rollup
 from eventide.plans import lines, readings, symbols
 from eventide.sinks import write_lines
 from eventide.sources import read_lines_stream, read_topic_stream
-from eventide.streaming import compacted, landed, landing, stateful, streak_tables
+from eventide.streaming import compacted, landed, landing, stateful, streak_tables, window_sums
 from eventide.streaming.runner import new_job_dir, run_to_end, source_glob, use_rocksdb, write_batch
 
 # Session setting that caps how many input files one micro-batch takes.  A cap
@@ -184,27 +184,26 @@ def followed_by_stream_per_device(spark: SparkSession, root: str, job_dir: str |
     return symbols.device_pairs(events).drop("match")
 
 
-def _landed_readings(spark: SparkSession, root: str, delay_ms: int, job: str,
-                     starting_offsets: dict[int, int] | None, topic: DataFrame | None) -> DataFrame:
+def _reading_sums(spark: SparkSession, root: str, delay_ms: int, job: str, topic: DataFrame | None,
+                  trigger: dict | None, starting_offsets: dict[int, int] | None = None) -> DataFrame:
     records = topic if topic is not None else _topic_stream(spark, root, "reading_topic", starting_offsets)
     rows = dec.good(dec.decode_reading_records(records)).select(
         "topic", "partition", "offset", "arrival", "event_ms", "reading")
-    once = dec.dedupe_records(landed.land(rows, job)).withColumn("arrival_ms", epoch_ms(F.col("arrival")))
-    return readings.sum_on_time(once, delay_ms)
+    return window_sums.window_sum_table(rows, job, readings.SUM_WINDOW_MS, delay_ms, trigger)
 
 
 def reading_window_sum_stream(spark: SparkSession, root: str, job_dir: str | None = None,
                               starting_offsets: dict[int, int] | None = None,
-                              topic: DataFrame | None = None) -> DataFrame:
+                              topic: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
     """5-second event-time window sums of a stream; records for windows closed in arrival order are ignored."""
-    return _landed_readings(spark, root, 0, job_dir or new_job_dir(spark, "reading-sums"), starting_offsets, topic)
+    return _reading_sums(spark, root, 0, job_dir or new_job_dir(spark, "reading-sums"), topic, trigger, starting_offsets)
 
 
 def reading_window_sum_delayed_stream(spark: SparkSession, root: str, job_dir: str | None = None,
-                                      topic: DataFrame | None = None) -> DataFrame:
+                                      topic: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
     """5-second window sums of a stream, tolerating one minute of lateness."""
     job = job_dir or new_job_dir(spark, "reading-sums-delayed")
-    return _landed_readings(spark, root, readings.MINUTE_MS, job, None, topic)
+    return _reading_sums(spark, root, readings.MINUTE_MS, job, topic, trigger)
 
 
 def _activity_stream(spark: SparkSession, root: str, topic: DataFrame | None,
