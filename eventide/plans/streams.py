@@ -22,7 +22,7 @@ from eventide.operators.windows import tumbling_rollup
 from eventide.plans import lines, readings, symbols
 from eventide.sinks import write_lines
 from eventide.sources import read_lines_stream, read_topic_stream
-from eventide.streaming import compacted, landed, landing, stateful, streak_tables, window_sums
+from eventide.streaming import compacted, landed, landing, pattern_tables, stateful, streak_tables, window_sums
 from eventide.streaming.runner import new_job_dir, run_to_end, source_glob, use_rocksdb, write_batch
 
 # Session setting that caps how many input files one micro-batch takes.  A cap
@@ -169,19 +169,33 @@ def even_odd(spark: SparkSession, root: str, job_dir: str | None = None) -> Data
     return spark.read.parquet(f"{job}/routed").select("line_id", "value", "label")
 
 
-def _symbol_events(spark: SparkSession, root: str, job: str, topic: DataFrame | None) -> DataFrame:
-    events = topic if topic is not None else _topic_stream(spark, root, "symbol_topic")
-    return dec.symbol_rows(landed.land(events.drop("timestampType"), job))
+def _symbol_matches(spark: SparkSession, root: str, job: str, topic: DataFrame | None, trigger: dict | None,
+                    keyed: bool) -> DataFrame:
+    """Matches of both patterns per device, or of the whole topic as one sequence."""
+    records = topic if topic is not None else _topic_stream(spark, root, "symbol_topic")
+    key = F.col("key").cast("string") if keyed else F.lit("")
+    events = records.select("topic", "partition", "offset", key.alias("device"), F.col("value").cast("string").alias("symbol"),
+                            F.col("timestamp").alias("ts")).where("device is not null")
+    return pattern_tables.match_table(events, job, lambda ev: symbols.match_rows(ev, ["device"]), "b", symbols.TIMES, trigger)
 
 
 def followed_by_stream_per_device(spark: SparkSession, root: str, job_dir: str | None = None,
-                                  topic: DataFrame | None = None) -> DataFrame:
-    """Per-device 'a' then next 'b' within 10 seconds, over all events landed from the stream.
+                                  topic: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
+    """Per-device 'a' then next 'b' within 10 seconds, as late events leave them."""
+    matches = _symbol_matches(spark, root, job_dir or new_job_dir(spark, "followed-by"), topic, trigger, True)
+    return matches.where("pattern = 'pair'").drop("pattern", "match")
 
-    ``topic`` may be any stream with the envelope columns, such as a live topic.
-    """
-    events = _symbol_events(spark, root, job_dir or new_job_dir(spark, "followed-by"), topic)
-    return symbols.device_pairs(events).drop("match")
+
+def symbol_patterns_keyed_stream(spark: SparkSession, root: str, job_dir: str | None = None,
+                                 topic: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
+    """Per device, 'pair' and 'thrice' matches of the symbol topic, as late events leave them."""
+    return _symbol_matches(spark, root, job_dir or new_job_dir(spark, "device-patterns"), topic, trigger, True)
+
+
+def symbol_patterns_stream(spark: SparkSession, root: str, job_dir: str | None = None,
+                           topic: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
+    """Unkeyed 'pair' and 'thrice' matches of the symbol topic, as late events leave them."""
+    return _symbol_matches(spark, root, job_dir or new_job_dir(spark, "symbol-patterns"), topic, trigger, False).drop("device")
 
 
 def _reading_sums(spark: SparkSession, root: str, delay_ms: int, job: str, topic: DataFrame | None,
@@ -279,9 +293,3 @@ def monthly_profit_stream(spark: SparkSession, root: str, job_dir: str | None =
                              carry=["category", "product"], order_by=["line_id"])
     write_lines(lines.monthly_profit_text(rollup), f"{job}/text/{uuid4().hex}")
     return rollup
-
-
-def symbol_patterns_stream(spark: SparkSession, root: str, job_dir: str | None = None,
-                           topic: DataFrame | None = None) -> DataFrame:
-    """Unkeyed 'pair' and 'thrice' matches over all events landed from the symbol topic."""
-    return symbols.match_rows(_symbol_events(spark, root, job_dir or new_job_dir(spark, "symbol-patterns"), topic))

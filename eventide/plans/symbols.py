@@ -54,29 +54,25 @@ def count_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return _events(spark, root).groupBy("device", "symbol").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _pair_columns(keys, p: DataFrame, with_map: bool, end_flag: str | None = None) -> DataFrame:
+def _pair_columns(keys, p: DataFrame, with_map: bool) -> DataFrame:
     cols = [*keys,
             F.col("a.partition").alias("start_partition"), F.col("a.offset").alias("start_offset"),
             F.col("b.partition").alias("end_partition"), F.col("b.offset").alias("end_offset"),
             F.col("a.t_ms").alias("start_ms"), F.col("b.t_ms").alias("end_ms")]
     if with_map:
         cols.append(pt.match_map(F.array(F.col("a.symbol")), F.array(F.col("b.symbol"))).alias("match"))
-    if end_flag:
-        cols.append(F.col("b").getField(end_flag).alias("_end_new"))
     return p.select(*cols)
 
 
-def _chain_columns(keys, m: DataFrame, end_flag: str | None = None) -> DataFrame:
+def _chain_columns(keys, m: DataFrame) -> DataFrame:
     first, last = F.element_at("pairs", 1), F.element_at("pairs", -1)
-    extra = [last["b"][end_flag].alias("_end_new")] if end_flag else []
     return m.select(
         *keys,
         first["a"]["partition"].alias("start_partition"), first["a"]["offset"].alias("start_offset"),
         last["b"]["partition"].alias("end_partition"), last["b"]["offset"].alias("end_offset"),
         first["a"]["t_ms"].alias("start_ms"), last["b"]["t_ms"].alias("end_ms"),
         pt.match_map(F.transform("pairs", lambda x: x["a"]["symbol"]),
-                     F.transform("pairs", lambda x: x["b"]["symbol"])).alias("match"),
-        *extra)
+                     F.transform("pairs", lambda x: x["b"]["symbol"])).alias("match"))
 
 
 def followed_by_pairs(ev: DataFrame, keys, within_ms: int | None = WITHIN_MS) -> DataFrame:
@@ -131,22 +127,11 @@ def timed_out_starts(spark: SparkSession, root: str) -> DataFrame:
                     F.col("a.t_ms").alias("start_ms"), F.col("b.t_ms").alias("next_b_ms"))
 
 
-def match_rows(ev: DataFrame, within_ms: int = WITHIN_MS, times: int = TIMES, chunk=None) -> DataFrame:
-    """Unkeyed 'pair' and 'thrice' matches of ``ev`` as one output tagged with ``pattern``."""
-    chunk = chunk if chunk is not None else _chunk()
-    pairs = pt.followed_by(ev, [], ORDER, "t_ms", _is("a"), _is("b"), within_ms, chunk,
-                           carry=["partition", "offset", "symbol"])
-    runs = pt.chain(pairs, [], ORDER, "t_ms", times, within_ms)
-    return tag_symbol_matches(pairs, runs)
-
-
-def tag_symbol_matches(pairs: DataFrame, runs: DataFrame, flag: str | None = None) -> DataFrame:
-    """Pair and repetition rows in the output shape, tagged ``pair`` and ``thrice``.
-
-    With ``flag`` each row also gets ``_end_new``, that field of its last event.
-    """
-    return pt.tag_matches({"pair": _pair_columns([], pairs, with_map=True, end_flag=flag),
-                           "thrice": _chain_columns([], runs, end_flag=flag)})
+def match_rows(ev: DataFrame, keys=()) -> DataFrame:
+    """'pair' and 'thrice' matches of ``ev``, per key or over all events, as one output tagged with ``pattern``."""
+    pairs = followed_by_pairs(ev, keys)
+    runs = pt.chain(pairs, keys, ORDER, "t_ms", TIMES, WITHIN_MS)
+    return pt.tag_matches({"pair": _pair_columns(keys, pairs, with_map=True), "thrice": _chain_columns(keys, runs)})
 
 
 def symbol_patterns(spark: SparkSession, root: str) -> DataFrame:
@@ -247,6 +232,12 @@ UNION ALL
 SELECT 'thrice' AS pattern, * FROM ({_thrice_sql(False, "AND b.t_ms - a.t_ms < 10000", "")})
 """
 
+SYMBOL_PATTERNS_KEYED_SQL = f"""
+SELECT 'pair' AS pattern, * FROM ({FOLLOWED_BY_PER_DEVICE_SQL})
+UNION ALL
+SELECT 'thrice' AS pattern, * FROM ({REPEATED_PAIRS_PER_DEVICE_SQL})
+"""
+
 PATTERN_COUNTS_PER_HOUR_SQL = f"""
 SELECT pattern, start_ms // 3600000 * 3600000 AS hour_start_ms, count(*) AS matches,
        avg(end_ms - start_ms) AS mean_span_ms

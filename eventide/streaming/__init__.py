@@ -5,6 +5,7 @@
 ``streak_tables``  activity windows, streaks and latest streaks per user
 ``compacted`` the newest record of each message key
 ``window_sums``  event-time window sums with lateness judged by arrival order
+``pattern_tables``  matches of event sequences that late events correct
 ``landed``    streams evaluated by batch operators over landed rows, whatever the file order
 ``stateful``  count windows kept in the state store
 ``runner``    working folders, bounded runs and idempotent batch writes

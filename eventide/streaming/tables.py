@@ -19,7 +19,10 @@ from eventide.streaming.runner import run_to_end
 
 @dataclass(frozen=True)
 class ChunkedTable:
-    """A table of ``columns`` (a schema string) below ``path``, created empty if it is not there."""
+    """A table of ``columns`` (a schema string) below ``path``, created empty if it is not there.
+
+    The first column is never null.
+    """
 
     spark: SparkSession
     path: str
@@ -32,14 +35,21 @@ class ChunkedTable:
     def rows(self, chunks: Iterable[int] | None = None) -> DataFrame:
         """The rows of some chunks, or of all, with their ``chunk``."""
         table = self.spark.read.schema(f"{self.columns}, chunk bigint").parquet(self.path)
+        table = table.where(F.col(table.columns[0]).isNotNull())
         return table if chunks is None else table.where(F.col("chunk").isin(*chunks))
 
     def result(self) -> DataFrame:
         return self.rows().drop("chunk")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Write the chunks that ``rows`` hold, each in place of what it held before."""
-        names = [f.name for f in self.rows([]).schema]
+    def replace(self, rows: DataFrame, emptied: Iterable[int] = ()) -> None:
+        """Write the chunks that ``rows`` hold, each in place of what it held before.
+
+        Chunks of ``emptied`` are written even if ``rows`` has nothing for them.
+        """
+        names = self.rows([]).columns
+        if emptied:  # Spark only replaces chunks that get a row, so they get an empty one
+            blank = self.spark.createDataFrame([(c,) for c in emptied], "chunk bigint")
+            rows = rows.unionByName(blank, allowMissingColumns=True)
         (rows.select(names).hint("rebalance", "chunk").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("chunk").parquet(self.path))
 

@@ -111,6 +111,7 @@ def test_stream_resumes_after_stop(spark, split_root, one_file_per_batch, tmp_pa
 
 
 SQL_CASES = {
+    "symbol_patterns_keyed": (ST.symbol_patterns_keyed_stream, S.SYMBOL_PATTERNS_KEYED_SQL),
     "compacted_activity": (ST.compacted_activity, T.COMPACTED_ACTIVITY_SQL),
 }
 
