@@ -6,13 +6,14 @@ timestamp (arrival time).  Windows are epoch-aligned tumbling windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import decode as dec
 from eventide.operators.ordered import consecutive_runs
+from eventide.operators.sessions import sessions
 from eventide.operators.streaks import latest_streaks, longest_streaks, run_lengths, streaks, top_by_longest
-from eventide.operators.windows import tumbling_counts
+from eventide.operators.windows import active_slots, tumbling_counts
 from eventide.sources import read_topic
 from eventide.streaming.runner import new_job_dir
 
@@ -20,6 +21,7 @@ TOPIC = "activity_topic"
 STREAK_WINDOW_MS = 10_000
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
+SESSION_GAP_MS = 1_800_000
 
 
 def _topic(spark: SparkSession, root: str) -> DataFrame:
@@ -143,6 +145,25 @@ def approx_heavy_users(spark: SparkSession, root: str, share: float = 0.01) -> D
     return per_user.join(F.broadcast(total), F.col("approx_messages") >= F.lit(share) * F.col("_total")).drop("_total")
 
 
+def sessionized_activity(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per user, sessions of activity without a pause of 30 minutes: their bounds and number of messages."""
+    rows = dec.activity_rows(_topic(spark, root))
+    return sessions(rows, ["userId"], "t_ms", gap_ms)
+
+
+def activity_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per day on which users were first active, how many of them were active again on each later day."""
+    rows = dec.activity_rows(_topic(spark, root), dedupe=False)
+    days = active_slots(rows, ["userId"], "t_ms", DAY_MS)
+    first = F.min("slot").over(Window.partitionBy("userId"))
+    active = days.select(first.alias("first"), (F.col("slot") - first).cast("int").alias("day_no")) \
+        .groupBy("first", "day_no").agg(F.count(F.lit(1)).alias("active_users"))
+    # Day 0 counts the whole cohort and is its largest number.
+    cohort = F.max("active_users").over(Window.partitionBy("first"))
+    return active.select(F.date_from_unix_date(F.col("first").cast("int")).alias("cohort_day"), "day_no",
+                         cohort.alias("cohort_users"), "active_users", (F.col("active_users") / cohort).alias("retention"))
+
+
 # --- Reference SQL (DuckDB, tables as views under their own names) -----------------------------
 # Each statement restates one job above in plain SQL over the raw tables; the
 # tests run both and compare.
@@ -248,3 +269,18 @@ ACTIVITY_TYPED_TABLE_SQL = f"""
 SELECT partition, "offset", userId, ts, CAST(to_timestamp(t_ms // 86400000 * 86400) AS DATE) AS day
 FROM ({DECODED_ACTIVITY_SQL})
 """
+
+SESSIONIZED_ACTIVITY_SQL = f"""
+WITH r AS ({DECODED_ACTIVITY_SQL}),
+s AS (SELECT *, coalesce(t_ms - lag(t_ms) OVER (PARTITION BY userId ORDER BY t_ms) >= 1800000, TRUE) AS new FROM r),
+g AS (SELECT *, count(*) FILTER (new) OVER (PARTITION BY userId ORDER BY t_ms) AS session FROM s)
+SELECT userId, min(t_ms) AS start_ms, max(t_ms) AS end_ms, count(*) AS n FROM g GROUP BY userId, session
+"""
+
+ACTIVITY_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT userId, CAST(epoch_ms(t_ms) AS DATE) AS day FROM ({DECODED_ACTIVITY_SQL})),
+f AS (SELECT *, min(day) OVER (PARTITION BY userId) AS cohort_day FROM d),
+a AS (SELECT cohort_day, CAST(day - cohort_day AS INT) AS day_no, count(*) AS active_users FROM f GROUP BY ALL),
+c AS (SELECT cohort_day, count(DISTINCT userId) AS cohort_users FROM f GROUP BY ALL)
+SELECT cohort_day, day_no, cohort_users, active_users, active_users / cohort_users AS retention FROM a JOIN c USING (cohort_day)
+"""

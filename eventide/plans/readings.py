@@ -14,6 +14,7 @@ from eventide.operators import decode as dec
 from eventide.operators.count_window import count_window_bounds
 from eventide.operators.iterate import iterate_until
 from eventide.operators.lateness import mark_late
+from eventide.operators.ranges import totals_before
 from eventide.operators.windows import exact_long_sum, tumbling_sum, window_start
 from eventide.sources import read_topic
 
@@ -21,6 +22,7 @@ TOPIC = "reading_topic"
 SUM_WINDOW_MS = 5_000
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
+DAY_MS = 86_400_000
 ARRIVAL_ORDER = ["arrival", "partition", "offset"]
 # Arrival-time chunk for running maxima over the whole topic.
 ARRIVAL_CHUNK_MS = 60_000
@@ -125,6 +127,15 @@ def iterate_offsets_mod_six(spark: SparkSession, root: str, target: int = 10,
     return out.select("partition", "offset", "seed", "value", F.col("steps").cast("int").alias("steps"))
 
 
+def sensor_spike_alerts(spark: SparkSession, root: str, times: int = 5, least: int = 10) -> DataFrame:
+    """Readings of more than ``times`` the sensor's average over the day before, if that has ``least`` readings."""
+    rows = readings(spark, root).where(F.col("sensor").isNotNull())
+    day = totals_before(rows, ["sensor"], ["partition", "offset", "event_ms", "reading"], "event_ms", "reading", DAY_MS)
+    alerts = day.where((F.col("n") >= least) & (F.col("reading") * F.col("n") > F.lit(times) * F.col("total")))
+    return alerts.select("partition", "offset", "sensor", "event_ms", "reading", F.col("n").alias("baseline_n"),
+                         (F.col("total") / F.col("n")).alias("baseline_mean"))
+
+
 # --- Reference SQL (DuckDB, tables as views under their own names) -----------------------------
 
 _INT = r"'^\s*[+-]?[0-9]+\s*$'"
@@ -212,3 +223,10 @@ SELECT partition, "offset", sensor, arrival, make_timestamp(event_ms * 1000) AS
        CAST(to_timestamp(event_ms // 86400000 * 86400) AS DATE) AS day
 FROM ({DECODED_READINGS_SQL})
 """
+
+SENSOR_SPIKE_ALERTS_SQL = f"""
+SELECT partition, "offset", sensor, event_ms, reading, n AS baseline_n, total / n AS baseline_mean
+FROM (SELECT *, count(*) OVER day AS n, sum(reading) OVER day AS total FROM ({DECODED_READINGS_SQL}) WHERE sensor IS NOT NULL
+      WINDOW day AS (PARTITION BY sensor ORDER BY event_ms RANGE BETWEEN 86400000 PRECEDING AND 1 PRECEDING))
+WHERE n >= 10 AND reading::HUGEINT * n > 5 * total
+"""
