@@ -19,8 +19,9 @@ from eventide.operators.ordered import positions
 from eventide.operators.windows import exact_long_sum
 
 
-def _groups(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str], chunk: Column,
-            n: int, extra_aggs: Sequence[Column] = ()) -> DataFrame:
+def groups(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str], chunk: Column,
+           n: int, extra_aggs: Sequence[Column] = ()) -> DataFrame:
+    """All groups, the unfinished last ones too: ``keys, batch_no, _size, _items`` and ``extra_aggs``."""
     p = positions(df, keys, order, chunk, "_pos")
     return p.groupBy(*keys, F.floor(F.col("_pos") / F.lit(n)).cast("bigint").alias("batch_no")).agg(
         F.count(F.lit(1)).alias("_size"),
@@ -32,7 +33,7 @@ def _groups(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str]
 def count_window(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str], chunk: Column,
                  n: int = 10) -> DataFrame:
     """Full groups: ``keys, batch_no, values, total`` (exact 64-bit sum; overflow fails)."""
-    g = _groups(df, keys, value, order, chunk, n, [exact_long_sum(value, "group total").alias("total")])
+    g = groups(df, keys, value, order, chunk, n, [exact_long_sum(value, "group total").alias("total")])
     return g.where(F.col("_size") == n).select(
         *keys, "batch_no", F.transform("_items", lambda x: x["v"]).alias("values"), "total")
 
@@ -40,7 +41,7 @@ def count_window(df: DataFrame, keys: Sequence[str], value: str, order: Sequence
 def count_window_pending(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str],
                          chunk: Column, n: int = 10) -> DataFrame:
     """Unfinished groups: ``keys, next_batch_no, pending`` for keys whose count is not a multiple of ``n``."""
-    g = _groups(df, keys, value, order, chunk, n)
+    g = groups(df, keys, value, order, chunk, n)
     return g.where(F.col("_size") < n).select(
         *keys, F.col("batch_no").alias("next_batch_no"),
         F.transform("_items", lambda x: x["v"]).alias("pending"))

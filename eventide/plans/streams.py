@@ -22,8 +22,8 @@ from eventide.operators.windows import tumbling_rollup
 from eventide.plans import lines, readings, symbols
 from eventide.sinks import write_lines
 from eventide.sources import read_lines_stream, read_topic_stream
-from eventide.streaming import compacted, landed, landing, pattern_tables, stateful, streak_tables, window_sums
-from eventide.streaming.runner import new_job_dir, run_to_end, source_glob, use_rocksdb, write_batch
+from eventide.streaming import compacted, count_windows, landed, landing, pattern_tables, streak_tables, window_sums
+from eventide.streaming.runner import new_job_dir, run_to_end, source_glob, write_batch
 
 # Session setting that caps how many input files one micro-batch takes.  A cap
 # keeps each micro-batch, and so each key's share of it in a state function,
@@ -122,31 +122,23 @@ def _pair_rows_stream(spark: SparkSession, root: str) -> DataFrame:
     return dec.decode_pairs(_lines_stream(spark, root, "pair_lines"))
 
 
-def _append_parquet(df: DataFrame, job: str, trigger: dict | None = None):
-    return (df.writeStream.format("parquet").option("path", f"{job}/sink")
-            .option("checkpointLocation", f"{job}/checkpoint").outputMode("append")
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def count_window_stream(spark: SparkSession, root: str, job_dir: str | None = None, n: int = 10) -> DataFrame:
-    """Groups of ten values per key from arriving key,value files; unfinished groups wait in state."""
-    job = job_dir or new_job_dir(spark, "count-window")
-    use_rocksdb(spark)
-    run_to_end(_append_parquet(stateful.count_window_stream(_pair_rows_stream(spark, root), n), job))
-    return spark.read.parquet(f"{job}/sink")
+def count_window_stream(spark: SparkSession, root: str, job_dir: str | None = None, n: int = 10,
+                        trigger: dict | None = None) -> DataFrame:
+    """Groups of ten values per key from arriving key,value files; unfinished groups wait for more."""
+    return count_windows.count_window_table(_pair_rows_stream(spark, root), job_dir or new_job_dir(spark, "count-window"), n,
+                                            trigger=trigger)
 
 
-def batches_of_ten(spark: SparkSession, root: str, job_dir: str | None = None, n: int = 10) -> DataFrame:
+def batches_of_ten(spark: SparkSession, root: str, job_dir: str | None = None, n: int = 10,
+                   trigger: dict | None = None) -> DataFrame:
     """Full groups of ten per key written as ``'( v1 ... v10,total)'`` text lines."""
     job = job_dir or new_job_dir(spark, "batches-of-ten")
-    use_rocksdb(spark)
-    groups = stateful.count_window_stream(_pair_rows_stream(spark, root), n)
-    text = groups.select(render_group(F.col("values"), F.col("total")).alias("value"))
-    q = (text.writeStream.format("text").option("path", f"{job}/text")
-         .option("checkpointLocation", f"{job}/checkpoint").outputMode("append")
-         .trigger(availableNow=True).start())
-    run_to_end(q)
-    return spark.read.text(f"{job}/text")
+
+    def write_text(groups: DataFrame, number: int) -> None:
+        write_batch(groups.select(render_group(F.col("values"), F.col("total")).alias("value")), f"{job}/text", number, fmt="text")
+
+    count_windows.count_window_table(_pair_rows_stream(spark, root), job, n, write_text, trigger)
+    return spark.read.text(f"{job}/text").select("value")
 
 
 def even_odd(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,6 @@
 ``window_sums``  event-time window sums with lateness judged by arrival order
 ``pattern_tables``  matches of event sequences that late events correct
 ``landed``    streams evaluated by batch operators over landed rows, whatever the file order
-``stateful``  count windows kept in the state store
+``count_windows``  groups of n values per key, with unfinished groups kept between batches
 ``runner``    working folders, bounded runs and idempotent batch writes
 """

@@ -26,7 +26,7 @@ def compacted_table(stream: DataFrame, job: str, trigger: dict | None = None) ->
         rest = F.max_by(F.struct("value", "offset", "timestamp"), "offset").alias("rest")
         return records.groupBy(*key).agg(rest).select(*key, "rest.*").withColumn("chunk", share(*key, of=KEY_SHARES))
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
         new = newest(batch).persist()
         if touched := chunks_of(new):
             table.replace(newest(table.rows(touched).drop("chunk").unionByName(new.drop("chunk"))))

@@ -51,7 +51,7 @@ def match_table(stream: DataFrame, job: str, match: Callable[[DataFrame], DataFr
     closes = ChunkedTable(spark, f"{job}/closes", "device string, n bigint")
     matches = ChunkedTable(spark, f"{job}/matches", MATCHES)
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
         new = batch.withColumn("chunk", F.floor(F.col("t_ms") / DAY_MS))
         days = chunks_of(new)
         if not days:

@@ -58,7 +58,7 @@ def windows_of(batch: DataFrame, size_ms: int) -> DataFrame:
 def streak_table(stream: DataFrame, job: str, size_ms: int, trigger: dict | None = None) -> DataFrame:
     """One row per user and active window of the stream ``userId, t_ms``, with its streak."""
     table = ChunkedTable(stream.sparkSession, f"{job}/streaks", STREAKS)
-    every_batch(stream, job, lambda batch: add_windows(table, windows_of(batch, size_ms), size_ms), trigger)
+    every_batch(stream, job, lambda batch, _: add_windows(table, windows_of(batch, size_ms), size_ms), trigger)
     return table.result()
 
 
@@ -75,7 +75,7 @@ def latest_table(stream: DataFrame, job: str, size_ms: int, trigger: dict | None
     latest = ChunkedTable(spark, f"{job}/latest", LATEST)
     last = F.max_by(F.struct("end_ms", "streak"), "end_ms").alias("last")
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
         windows = windows_of(batch, size_ms).persist()
         add_windows(table, windows, size_ms)
         # A streak that goes on in later chunks changes their summaries as well.
@@ -109,7 +109,7 @@ def window_counts_table(stream: DataFrame, job: str, size_ms: int, trigger: dict
     records = ChunkedTable(spark, f"{job}/records", "topic string, partition int, offset bigint, userId bigint, t_ms bigint")
     counts = ChunkedTable(spark, f"{job}/windows", "userId bigint, start_ms bigint, end_ms bigint, n bigint")
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
         new = batch.withColumn("chunk", F.floor(F.col("t_ms") / DAY_MS))
         days = chunks_of(new)
         if days:

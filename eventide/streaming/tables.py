@@ -59,15 +59,15 @@ def chunks_of(rows: DataFrame) -> set[int]:
     return {r["chunk"] for r in rows.select("chunk").distinct().collect()}
 
 
-def every_batch(stream: DataFrame, job: str, update: Callable[[DataFrame], None], trigger: dict | None = None) -> None:
-    """Call ``update`` with each micro-batch, kept in memory meanwhile, until the input ends.
+def every_batch(stream: DataFrame, job: str, update: Callable[[DataFrame, int], None], trigger: dict | None = None) -> None:
+    """Call ``update`` with each micro-batch, kept in memory meanwhile, and its number, until the input ends.
 
     With a ``trigger`` such as ``{"processingTime": "1 minute"}`` the job goes on until it
     is stopped.
     """
-    def run(batch: DataFrame, _: int) -> None:
+    def run(batch: DataFrame, number: int) -> None:
         batch = batch.persist()
-        update(batch)
+        update(batch, number)
         batch.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{job}/checkpoint")

@@ -45,7 +45,7 @@ def window_sum_table(stream: DataFrame, job: str, size_ms: int, delay_ms: int, t
     steps = ChunkedTable(spark, f"{job}/steps", f"slot bigint, first {ARRIVED}")
     sums = ChunkedTable(spark, f"{job}/sums", f"start_ms bigint, end_ms bigint, total bigint, closed {ARRIVED}")
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
         new = batch.select("topic", F.struct("arrival", "partition", "offset").alias("arrived"),
                            F.floor(F.col("event_ms") / size_ms).alias("slot"), "reading") \
             .withColumn("chunk", F.floor(F.col("slot") / width))
