@@ -47,16 +47,15 @@ def _lines_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def topic_replay(spark: SparkSession, root: str, job_dir: str | None = None,
-                 starting_offsets: dict[int, int] | None = None) -> DataFrame:
-    """Replay the activity topic, each record once, into a Parquet sink.
+                 starting_offsets: dict[int, int] | None = None, topic: DataFrame | None = None,
+                 trigger: dict | None = None) -> DataFrame:
+    """Replay the activity topic, each record once, into a Parquet table.
 
     Starts from the earliest offsets unless ``starting_offsets`` (partition to
     first offset) says otherwise.
     """
-    job = job_dir or new_job_dir(spark, "topic-replay")
-    stream = _topic_stream(spark, root, "activity_topic", starting_offsets)
-    run_to_end(landing.replay_topic(stream, f"{job}/sink", f"{job}/checkpoint"))
-    return spark.read.parquet(f"{job}/sink")
+    records = topic if topic is not None else _topic_stream(spark, root, "activity_topic", starting_offsets)
+    return landing.replay_topic(records, job_dir or new_job_dir(spark, "topic-replay"), trigger)
 
 
 def compacted_activity(spark: SparkSession, root: str, job_dir: str | None = None, topic: DataFrame | None = None,
@@ -66,49 +65,32 @@ def compacted_activity(spark: SparkSession, root: str, job_dir: str | None = Non
     return compacted.compacted_table(records, job_dir or new_job_dir(spark, "compacted"), trigger)
 
 
-def _activity_decode(stream: DataFrame) -> DataFrame:
-    recs = dec.decode_activity_records(stream)
-    return recs.withColumn("day", utc_date(F.col("t_ms")))
-
-
-def activity_typed_table(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+def activity_typed_table(spark: SparkSession, root: str, job_dir: str | None = None, topic: DataFrame | None = None,
+                         trigger: dict | None = None) -> DataFrame:
     """Land the activity topic as typed rows partitioned by UTC day, rejects quarantined."""
-    job = job_dir or new_job_dir(spark, "activity-typed")
-    stream = _topic_stream(spark, root, "activity_topic")
-    q = landing.land_typed(stream, _activity_decode, ["partition", "offset", "userId", "ts", "day"],
-                           ["partition", "offset", "value", "reason"], f"{job}/typed", f"{job}/quarantine",
-                           f"{job}/checkpoint", partition_by=("day",),
-                           dedupe_on=["topic", "partition", "offset"])
-    run_to_end(q)
-    return landing.read_landed(spark, f"{job}/typed", ["partition", "offset", "userId", "ts", "day"])
-
-
-def _readings_decode(stream: DataFrame) -> DataFrame:
-    recs = dec.decode_reading_records(stream)
-    return recs.withColumn("day", utc_date(F.col("event_ms")))
+    records = topic if topic is not None else _topic_stream(spark, root, "activity_topic")
+    return landing.land_typed(
+        records, lambda r: dec.decode_activity_records(r).withColumn("day", utc_date(F.col("t_ms"))),
+        "partition int, offset bigint, userId bigint, ts timestamp, day date",
+        "partition int, offset bigint, value binary, reason string", job_dir or new_job_dir(spark, "activity-typed"), trigger=trigger)
 
 
-def readings_typed_table(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+def readings_typed_table(spark: SparkSession, root: str, job_dir: str | None = None, topic: DataFrame | None = None,
+                         trigger: dict | None = None) -> DataFrame:
     """Land the readings topic as typed rows partitioned by event day, bad payloads quarantined."""
-    job = job_dir or new_job_dir(spark, "readings-typed")
-    stream = _topic_stream(spark, root, "reading_topic")
-    cols = ["partition", "offset", "sensor", "arrival", "event_time", "reading", "day"]
-    q = landing.land_typed(stream, _readings_decode, cols, ["partition", "offset", "value"],
-                           f"{job}/typed", f"{job}/quarantine", f"{job}/checkpoint", partition_by=("day",),
-                           dedupe_on=["topic", "partition", "offset"])
-    run_to_end(q)
-    return landing.read_landed(spark, f"{job}/typed", cols)
+    records = topic if topic is not None else _topic_stream(spark, root, "reading_topic")
+    return landing.land_typed(
+        records, lambda r: dec.decode_reading_records(r).withColumn("day", utc_date(F.col("event_ms"))),
+        "partition int, offset bigint, sensor string, arrival timestamp, event_time timestamp, reading int, day date",
+        "partition int, offset bigint, value binary", job_dir or new_job_dir(spark, "readings-typed"), trigger=trigger)
 
 
-def profit_lines_ingest(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
+def profit_lines_ingest(spark: SparkSession, root: str, job_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Load arriving profit line files into a typed table, malformed lines quarantined."""
-    job = job_dir or new_job_dir(spark, "profit-ingest")
-    stream = _lines_stream(spark, root, "profit_lines")
-    cols = ["line_id", "file_name", "arrived", "month", "category", "product", "profit"]
-    q = landing.land_typed(stream, dec.decode_profit_records, cols, ["line_id", "file_name", "value"],
-                           f"{job}/typed", f"{job}/quarantine", f"{job}/checkpoint")
-    run_to_end(q)
-    return landing.read_landed(spark, f"{job}/typed", cols)
+    return landing.land_typed(
+        _lines_stream(spark, root, "profit_lines"), dec.decode_profit_records,
+        "line_id bigint, file_name string, arrived timestamp, month string, category string, product string, profit int",
+        "line_id bigint, file_name string, value string", job_dir or new_job_dir(spark, "profit-ingest"), identity=False, trigger=trigger)
 
 
 # --- stateful stream jobs ---------------------------------------------------------------------

@@ -21,16 +21,17 @@ from eventide.streaming.runner import run_to_end
 class ChunkedTable:
     """A table of ``columns`` (a schema string) below ``path``, created empty if it is not there.
 
-    The first column is never null.
+    The first column is never null.  ``by`` names columns that partition the files as well.
     """
 
     spark: SparkSession
     path: str
     columns: str
+    by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         self.spark.createDataFrame([], f"{self.columns}, chunk bigint").write.mode("append") \
-            .partitionBy("chunk").parquet(self.path)
+            .partitionBy(*self.by, "chunk").parquet(self.path)
 
     def rows(self, chunks: Iterable[int] | None = None) -> DataFrame:
         """The rows of some chunks, or of all, with their ``chunk``."""
@@ -50,8 +51,8 @@ class ChunkedTable:
         if emptied:  # Spark only replaces chunks that get a row, so they get an empty one
             blank = self.spark.createDataFrame([(c,) for c in emptied], "chunk bigint")
             rows = rows.unionByName(blank, allowMissingColumns=True)
-        (rows.select(names).hint("rebalance", "chunk").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("chunk").parquet(self.path))
+        (rows.select(names).hint("rebalance", *self.by, "chunk").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*self.by, "chunk").parquet(self.path))
 
 
 def chunks_of(rows: DataFrame) -> set[int]:
