@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from eventide.llm.spans import CLOSE, OPEN, mark, spans_if, unmarked
 
 # Each pattern starts where a run of its first characters starts or the last match
-# ended, which finds the same leftmost matches without trying every character.
-EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+# ended, which finds the same leftmost matches without trying every character.  The parts
+# of a domain are never given back, as doing so takes stack space for each of them.
+EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:(?<![0-9])|\G)[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # Borders of digit runs with single blanks or hyphens inside.

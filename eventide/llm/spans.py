@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 OPEN, CLOSE = "\x01", "\x02"
 CONTEXT = 40
+STRETCH = 256  # even, so that every stretch starts outside a match
 SPAN = "array<struct<start: int, end: int, value: string, before: string>>"
 
 
@@ -21,9 +22,15 @@ def mark(text: Column, pattern: str) -> Column:
 
 
 def spans(marked: Column) -> Column:
-    """The marked parts of a text: start and end in code points, value, and the text just before."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("gap"), F.lit(0).alias("i"),
-                     F.array().cast(SPAN).alias("found"))
+    """The marked parts of a text: start and end in code points, value, and the text just before.
+
+    Adding to an array copies it, so parts are gone through in stretches of ``STRETCH``
+    with an array each.
+    """
+    parts = F.split(marked, f"[{OPEN}{CLOSE}]")
+
+    def start(at: Column, gap: Column, found: Column) -> Column:
+        return F.struct(at.alias("at"), gap.alias("gap"), F.lit(0).alias("i"), found.alias("found"))
 
     def step(done: Column, part: Column) -> Column:
         end = done["at"] + F.char_length(part)
@@ -32,7 +39,12 @@ def spans(marked: Column) -> Column:
                         F.when(done["i"] % 2 == 1, F.concat(done["found"], F.array(span)))
                         .otherwise(done["found"]).alias("found"))
 
-    return F.aggregate(F.split(marked, f"[{OPEN}{CLOSE}]"), start, step, lambda done: done["found"])
+    def stretch(done: Column, first: Column) -> Column:
+        own = F.aggregate(F.slice(parts, first, STRETCH), start(done["at"], done["gap"], F.array().cast(SPAN)), step)
+        return F.transform(F.array(own), lambda x: start(x["at"], x["gap"], F.concat(done["found"], F.array(x["found"]))))[0]
+
+    return F.flatten(F.aggregate(F.sequence(F.lit(1), F.size(parts), F.lit(STRETCH)),
+                                 start(F.lit(0), F.lit(""), F.array().cast(f"array<{SPAN}>")), stretch, lambda done: done["found"]))
 
 
 def spans_if(condition: Column, marked: Column) -> Column:
