@@ -31,14 +31,18 @@ def _as_col(c: str | Column) -> Column:
 
 
 def _join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join per-chunk ``summary`` onto ``rows`` by keys (null-safe) and chunk."""
+    """Left-join per-chunk ``summary`` onto ``rows`` by keys and chunk.
+
+    Null keys match each other.  Keys that cannot be null are compared plainly, which lets
+    Spark join the rows where the window has put them instead of shuffling them again.
+    """
     renamed = summary
     cond = []
     tmp = []
     for i, k in enumerate(keys):
         alias = f"_jk{i}"
         renamed = renamed.withColumnRenamed(k, alias)
-        cond.append(rows[k].eqNullSafe(renamed[alias]))
+        cond.append(rows[k].eqNullSafe(renamed[alias]) if rows.schema[k].nullable else rows[k] == renamed[alias])
         tmp.append(alias)
     renamed = renamed.withColumnRenamed(CHUNK, "_jchunk")
     cond.append(rows[CHUNK] == renamed["_jchunk"])
@@ -65,6 +69,11 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: C
               .drop(CHUNK, "_local", "_base")
 
 
+def never_null(df: DataFrame, key: str, filler: str | int) -> DataFrame:
+    """Leave out rows with a null ``key``, and declare the column free of nulls."""
+    return df.where(F.col(key).isNotNull()).withColumn(key, F.coalesce(key, F.lit(filler).cast(df.schema[key].dataType)))
+
+
 @dataclass(frozen=True)
 class Near:
     """A neighbour to look up: the nearest row after (``next``) or before (``prev``) each row for which ``where`` holds.

@@ -15,15 +15,15 @@ repetitions):
 Plan: the next ``then`` event and the event right before are found in one pass
 of ``neighbors`` (chunked running frames, so neither a hot key nor an unkeyed
 stream lands in one task), and pairs are rows.  A pair continues another when
-the event before its start is the other's end, so repetitions are equi-joins
-on event identity, which spread evenly whatever the key distribution.
+the event before its start is the other's end, so repetitions meet by the identity
+of that event, which spreads evenly whatever the key distribution.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import Near, neighbors
@@ -75,15 +75,18 @@ def chain(p: DataFrame, keys: Sequence[str], order: Sequence[str], ms: str, time
     """
     keys = list(keys)
 
-    def identity(event: str, prefix: str) -> list[Column]:
-        return [F.col(event).getField(c).alias(f"{prefix}{c}") for c in order]
+    def at(event: str, own: bool) -> Column:
+        return F.struct(F.lit(own).alias("own"), F.struct(*(F.col(event).getField(c).alias(c) for c in order)).alias("event"))
 
-    runs = p.select(*keys, F.array(F.struct("a", "b")).alias("pairs"), *identity("b", "_end_"))
-    steps = p.where(F.col("before").isNotNull()) \
-        .select(*keys, F.struct("a", "b").alias("_pair"), *identity("before", "_end_"))
+    # Each pair goes to its end, where it waits, and to the event before its start, where it follows.
+    runs = p.withColumn("pairs", F.array(F.struct("a", "b")))
+    meeting = Window.partitionBy(*keys, "at.event")
     for _ in range(times - 1):
-        joined = _join_on(runs, steps, keys + [f"_end_{c}" for c in order])
-        runs = joined.select(*keys, F.concat("pairs", F.array("_pair")).alias("pairs"), *identity("_pair.b", "_end_"))
+        both = runs.withColumn("at", F.explode(F.array(at("b", True), at("before", False))))
+        following = F.first(F.when(~F.col("at.own"), F.col("pairs")), ignorenulls=True).over(meeting)
+        runs = (both.where(F.col("at.own") | F.col("before").isNotNull()).withColumn("following", following)
+                .where(F.col("at.own") & F.col("following").isNotNull())
+                .withColumn("pairs", F.concat(F.array(F.struct("a", "b")), "following")).drop("at", "following"))
     out = runs.select(*keys, "pairs")
     if scope == "match" and within_ms is not None:
         span = F.element_at("pairs", -1)["b"][ms] - F.element_at("pairs", 1)["a"][ms]
@@ -105,15 +108,6 @@ def repeated(events: DataFrame, keys: Sequence[str], order: Sequence[str], ms: s
     return chain(p, keys, order, ms, times, within_ms, scope)
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Inner equi-join on same-named columns (null-safe), keeping the left copies."""
-    renamed = right
-    for c in cols:
-        renamed = renamed.withColumnRenamed(c, f"_r_{c}")
-    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
-    return left.join(renamed, cond, "inner").drop(*[f"_r_{c}" for c in cols])
-
-
 def match_map(start_values: Column, end_values: Column) -> Column:
     """A match as ``{'start': [...], 'end': [...]}``."""
     return F.create_map(F.lit("start"), start_values, F.lit("end"), end_values)

@@ -9,6 +9,7 @@ folder resumes from its checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from eventide.functions.timefn import epoch_ms, utc_date
 from eventide.operators import decode as dec
 from eventide.operators.count_window import render_group
+from eventide.operators.ordered import never_null
 from eventide.operators.routing import by_label, parity_rules, route
 from eventide.operators.windows import tumbling_rollup
 from eventide.plans import lines, readings, symbols
@@ -143,21 +145,26 @@ def even_odd(spark: SparkSession, root: str, job_dir: str | None = None) -> Data
     return spark.read.parquet(f"{job}/routed").select("line_id", "value", "label")
 
 
+def _device_matches(events: DataFrame) -> DataFrame:
+    return symbols.match_rows(never_null(events, "device", ""), ["device"])
+
+
 def _symbol_matches(spark: SparkSession, root: str, job: str, topic: DataFrame | None, trigger: dict | None,
-                    keyed: bool) -> DataFrame:
-    """Matches of both patterns per device, or of the whole topic as one sequence."""
+                    keyed: bool, match: Callable[[DataFrame], DataFrame] = _device_matches, times: int = symbols.TIMES) -> DataFrame:
+    """Matches per device, or of the whole topic as one sequence; those of both patterns by default."""
     records = topic if topic is not None else _topic_stream(spark, root, "symbol_topic")
     key = F.col("key").cast("string") if keyed else F.lit("")
     events = records.select("topic", "partition", "offset", key.alias("device"), F.col("value").cast("string").alias("symbol"),
                             F.col("timestamp").alias("ts")).where("device is not null")
-    return pattern_tables.match_table(events, job, lambda ev: symbols.match_rows(ev, ["device"]), "b", symbols.TIMES, trigger)
+    return pattern_tables.match_table(events, job, match, "b", times, trigger)
 
 
 def followed_by_stream_per_device(spark: SparkSession, root: str, job_dir: str | None = None,
                                   topic: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
     """Per-device 'a' then next 'b' within 10 seconds, as late events leave them."""
-    matches = _symbol_matches(spark, root, job_dir or new_job_dir(spark, "followed-by"), topic, trigger, True)
-    return matches.where("pattern = 'pair'").drop("pattern", "match")
+    matches = _symbol_matches(spark, root, job_dir or new_job_dir(spark, "followed-by"), topic, trigger, True,
+                              lambda events: symbols.device_pairs(events).withColumn("pattern", F.lit("pair")), 1)
+    return matches.drop("pattern", "match")
 
 
 def symbol_patterns_keyed_stream(spark: SparkSession, root: str, job_dir: str | None = None,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import decode as dec
 from eventide.operators import patterns as pt
-from eventide.operators.ordered import positions
+from eventide.operators.ordered import never_null, positions
 from eventide.sources import read_topic
 
 TOPIC = "symbol_topic"
@@ -31,7 +31,7 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _device_events(spark: SparkSession, root: str) -> DataFrame:
-    return _events(spark, root).where(F.col("device").isNotNull())
+    return never_null(_events(spark, root), "device", "")
 
 
 def _chunk(width: int = CHUNK_MS):
@@ -94,7 +94,7 @@ def followed_by_unkeyed(spark: SparkSession, root: str) -> DataFrame:
 
 def device_pairs(ev: DataFrame) -> DataFrame:
     """Every 'a' with its device's next 'b' within 10 seconds, as a match map; null devices are left out."""
-    p = followed_by_pairs(ev.where(F.col("device").isNotNull()), ["device"])
+    p = followed_by_pairs(never_null(ev, "device", ""), ["device"])
     return _pair_columns(["device"], p, with_map=True)
 
 
