@@ -30,11 +30,6 @@ def by_label(routed: DataFrame, labels: str = "labels", name: str = "label") ->
     return routed.withColumn(name, F.explode(labels)).drop(labels)
 
 
-def select_label(routed: DataFrame, label: str, labels: str = "labels") -> DataFrame:
-    """The rows carrying ``label``."""
-    return routed.where(F.array_contains(labels, label)).drop(labels)
-
-
 def parity_rules(value: str = "value") -> dict[str, Column]:
     """``even`` when divisible by 2, ``odd`` otherwise (negative odd numbers are odd)."""
     v = F.col(value)

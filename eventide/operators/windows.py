@@ -23,13 +23,6 @@ def window_start(ms: str | Column, size_ms: int) -> Column:
     return floor_to(ms, size_ms)
 
 
-def with_window(df: DataFrame, ms: str, size_ms: int, start: str = "start_ms", end: str | None = "end_ms") -> DataFrame:
-    out = df.withColumn(start, window_start(ms, size_ms))
-    if end:
-        out = out.withColumn(end, F.col(start) + F.lit(size_ms - 1))
-    return out
-
-
 def exact_long_sum(col: str | Column, what: str = "sum") -> Column:
     """64-bit sum that fails the job on overflow, whatever the ANSI setting."""
     c = F.col(col) if isinstance(col, str) else col

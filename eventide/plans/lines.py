@@ -255,12 +255,6 @@ def prefix_count_job(spark: SparkSession, root: str, out: str | None = None,
     return text.select(parts[0].alias("line"), parts[1].cast("bigint").alias("n"))
 
 
-def monthly_profit_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Monthly profit per 2-second arrival window, also written as ``(month,category,product,total,n)`` lines."""
-    rollup = monthly_profit(spark, root)
-    write_lines(monthly_profit_text(rollup), out or new_job_dir(spark, "monthly-profit") + "/out")
-    return rollup
-
 PROFIT_LINES_INGEST_SQL = f"""
 SELECT d.line_id, p.file_name, d.arrived, d."month", d.category, d.product, d.profit
 FROM ({DECODE_PROFIT_SQL}) AS d JOIN profit_lines AS p USING (line_id)

@@ -20,7 +20,7 @@ from eventide.operators import decode as dec
 from eventide.operators.count_window import render_group
 from eventide.operators.ordered import never_null
 from eventide.operators.routing import by_label, parity_rules, route
-from eventide.operators.windows import tumbling_rollup
+from eventide.operators.windows import tumbling_rollup, with_arrival_time
 from eventide.plans import lines, readings, symbols
 from eventide.sinks import write_lines
 from eventide.sources import read_lines_stream, read_topic_stream
@@ -256,7 +256,7 @@ def live_processing_time_streaks(spark: SparkSession, root: str, job_dir: str |
     Results depend on when and how fast the stream runs: a replay processed in
     one micro-batch puts every user in a single window.
     """
-    now = _activity_stream(spark, root, topic).select("userId", epoch_ms(F.current_timestamp()).alias("t_ms"))
+    now = with_arrival_time(_activity_stream(spark, root, topic), "now").select("userId", epoch_ms(F.col("now")).alias("t_ms"))
     return streak_tables.streak_table(now, job_dir or new_job_dir(spark, "live-streaks"), STREAK_WINDOW_MS, trigger)
 
 

@@ -36,16 +36,3 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Jobs that need to cut lineage or keep streaming checkpoints place their
-    files below this folder, which on a cluster is shared storage.  It must
-    be set by whoever owns the session.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root.rstrip("/")

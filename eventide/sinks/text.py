@@ -46,13 +46,3 @@ def write_delimited(df: DataFrame, path: str, sep: str = " ", line_sep: str = "\
         return
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns])
     df.select(line.alias("value")).write.mode(mode).option("lineSep", line_sep).text(path)
-
-
-def write_lines_stream(df: DataFrame, path: str, checkpoint: str, text: str | Column = "value",
-                       trigger: dict | None = None):
-    """Append text lines from a stream to ``path`` with an exactly-once file sink."""
-    col = F.col(text) if isinstance(text, str) else text
-    writer = (df.select(col.alias("value")).writeStream.format("text")
-              .option("path", path).option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()

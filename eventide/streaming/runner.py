@@ -15,9 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 WORK_DIR_CONF = "spark.eventide.workDir"
 
 
@@ -42,11 +39,6 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/jobs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def use_rocksdb(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (needed by the Python state processors)."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure."""
     query.awaitTermination()
