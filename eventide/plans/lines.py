@@ -14,7 +14,7 @@ from eventide.operators import count_window as cw
 from eventide.operators.routing import number_rules, parity_rules, route, by_label
 from eventide.operators.windows import exact_long_sum, tumbling_rollup
 from eventide.functions.timefn import epoch_ms
-from eventide.sinks.text import tuple_text, write_delimited, write_lines
+from eventide.sinks.text import tuple_text, write_delimited
 from eventide.sources import read_lines
 from eventide.streaming.runner import new_job_dir
 
