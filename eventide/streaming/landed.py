@@ -1,11 +1,7 @@
-"""Streams whose results do not depend on how records are cut into files and batches.
+"""Streams that land their rows, for batch operators over all that has landed.
 
-A topic's partitions and files arrive in any order, so a record can be much older
-than those before it.  These jobs never judge a record by what a batch happened to
-hold.  The stream lands narrow typed rows exactly once, or rows already folded per
-key and window, and the result is the batch operator over all that has landed.
 Nothing is dropped as late, a stopped job resumes from its checkpoint, and no state
-grows in memory.
+grows in memory.  Jobs whose results should follow the batch use ``tables`` instead.
 """
 
 from __future__ import annotations
