@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventide.llm.contamination import benchmark_overlap
@@ -103,12 +104,21 @@ def test_benchmark_overlap_equals_a_search_for_every_window(spark, docs, corpus)
     assert got == {i: overlap(items, t) for i, t in enumerate(corpus)}
 
 
-def test_an_oversized_benchmark_is_refused_and_an_empty_one_matches_nothing(spark):
-    docs = documents(spark, ["a b", None])
-    benchmark = spark.createDataFrame([(1, "a b")], "item_id long, text string")
-    with pytest.raises(ValueError, match="max_bytes"):
-        benchmark_overlap(docs, benchmark, max_bytes=2)
-    assert by_id(benchmark_overlap(docs, benchmark.limit(0)), "n_hit", "contaminated") == {0: (0, False), 1: (0, False)}
+def test_a_benchmark_searched_in_parts_gives_the_same_result(spark):
+    """Items over many parts, one of them longer than a piece, and a passage that starts two items."""
+    numbers = " ".join(f"n{i % 70001}" for i in range(70100))
+    items = [("long", numbers), ("short", "two words"), (None, "no id here"), ("x", "a b c d e"), ("y", "c d e f g"), ("z", None)]
+    texts = ["see two words", "a b c d e f g h", "no id here", None, "", "see two words", "n69998 n69999 n70000 n0 n1 n2",
+             "n65533 n65534 n65535 n65536 n65537 n65538", "clean text"]
+    docs = documents(spark, texts).union(documents(spark, ["see two words"]).withColumn("doc_id", F.lit(None)))
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    expected = sorted([(i, *overlap(items, t, 4)) for i, t in enumerate(texts)] + [(-1, *overlap(items, texts[0], 4))])
+    for part_bytes in (8 << 20, 150_000):
+        rows = benchmark_overlap(docs, benchmark, size=4, part_bytes=part_bytes).collect()
+        assert sorted((-1 if r["doc_id"] is None else r["doc_id"], *r[1:6]) for r in rows) == expected
+    assert by_id(benchmark_overlap(documents(spark, ["a b", None]), benchmark.limit(0)), "n_hit", "contaminated") == {
+        0: (0, False), 1: (0, False)}
+    assert benchmark_overlap(docs.limit(0), benchmark).count() == 0
 
 
 def quality(text):
