@@ -62,13 +62,25 @@ class NoticeFinder:
                 self.seeds.setdefault(seed, []).append((i, at))
 
     def matches(self, i: int, text: str, start: int, end: int) -> Iterator[regex.Match]:
-        """The best match of a notice in a part of a text, and those in the words before and after it."""
-        waiting = [(start, end)]
-        while waiting:
-            a, b = waiting.pop()
-            if a < b and (m := self.verify[i].search(text, a, b)):
-                yield m
-                waiting += [(a, m.start() - 1), (m.end(), b)]
+        """The best match of a notice in a part of a text, and those in the words before and after it.
+
+        A long part is searched in overlapping stretches, so that the time grows with its length.
+        A match that ends in the last of a stretch is left to the next one, which holds all of it.
+        """
+        notice, _, k = self.notices[i]
+        longest = len(notice) + k + 1
+        while start < end:
+            stop = min(end, start + 8 * longest)
+            settled = stop if stop == end else stop - longest
+            waiting, after = [(start, stop)], settled if stop == end else settled - longest
+            while waiting:
+                a, b = waiting.pop()
+                if a < b and (m := self.verify[i].search(text, a, b)):
+                    if m.end() <= settled:
+                        yield m
+                        after = max(after, m.end())
+                    waiting += [(a, m.start() - 1), (m.end(), b)]
+            start = after
 
     def find(self, text: str) -> list[tuple[int, int, str, int]]:
         """Start, end, label and number of edits of each notice, without overlaps per notice."""
@@ -115,8 +127,10 @@ def scan(text: str) -> tuple:
     first = line.count(" ", 0, places[0][0]) - 1 if places else None
     last = line.count(" ", 0, places[-1][0]) - 1 if places else None
     score = 1.0 if places else max((1 - edits / 10 for *_, edits in notices), default=0.0)
-    spans = [{"word": line.count(" ", 0, a + 1) - 1, "label": label, "edits": edits, "notice": line[a + 1:b + 1]}
-             for a, b, label, edits in notices]
+    spans, word, seen = [], -1, 0
+    for a, b, label, edits in notices:
+        word, seen = word + line.count(" ", seen, a + 1), a + 1
+        spans.append({"word": word, "label": label, "edits": edits, "notice": line[a + 1:b + 1]})
     return len(words), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score, spans
 
 
@@ -137,6 +151,8 @@ def license_scan(docs: DataFrame) -> DataFrame:
     ``score`` is 1 for an exact phrase and falls with the edits of the best notice.
 
     Null and empty texts have no words, no labels (empty strings) and score 0.
+    Repeated documents each get their row.  The time grows with the length of a text,
+    however many notices it holds.
     """
     def work(texts: list[str]) -> dict:
         return dict(zip(COLUMNS, map(list, zip(*map(scan, texts)))))

@@ -182,3 +182,13 @@ def test_a_notice_with_an_error_is_found_before_an_exact_one():
     notices = scan("All rihts reserved. All rights reserved. All rights reservd.")[-1]
     assert [(n["word"], n["edits"], n["notice"]) for n in notices] == [
         (0, 1, "all rihts reserved"), (3, 0, "all rights reserved"), (6, 1, "all rights reservd")]
+
+
+def test_every_notice_of_a_long_text_is_found():
+    # The misspelling is made up for the test.
+    for gap in ("", "and ", "some other words stand here "):
+        line = "released under the mitt license " + gap
+        notices = scan(line * 3000)[-1]
+        step = len(line.split())
+        assert [(n["word"], n["edits"], n["notice"]) for n in notices] == [
+            (step * i, 1, "released under the mitt license") for i in range(3000)]
