@@ -20,11 +20,11 @@ from eventide.operators import decode as dec
 from eventide.operators.count_window import render_group
 from eventide.operators.ordered import never_null
 from eventide.operators.routing import by_label, parity_rules, route
-from eventide.operators.windows import tumbling_rollup, with_arrival_time
+from eventide.operators.windows import tumbling_rollup
 from eventide.plans import lines, readings, symbols
 from eventide.sinks import write_lines
 from eventide.sources import read_lines_stream, read_topic_stream
-from eventide.streaming import compacted, count_windows, landed, landing, pattern_tables, streak_tables, window_sums
+from eventide.streaming import clock_windows, compacted, count_windows, landed, landing, pattern_tables, streak_tables, window_sums
 from eventide.streaming.runner import new_job_dir, run_to_end, source_glob, write_batch
 
 # Session setting that caps how many input files one micro-batch takes.  A cap
@@ -253,11 +253,14 @@ def live_processing_time_streaks(spark: SparkSession, root: str, job_dir: str |
                                  topic: DataFrame | None = None, trigger: dict | None = None) -> DataFrame:
     """Streaks over 10-second windows of the time each record is processed.
 
-    Results depend on when and how fast the stream runs: a replay processed in
-    one micro-batch puts every user in a single window.
+    A window is written once the clock has passed its end, also while no records come.
+    The result adds the windows still open when the job stops.  It depends on when and
+    how fast the stream runs: a replay processed in one micro-batch puts every user in
+    a single window.
     """
-    now = with_arrival_time(_activity_stream(spark, root, topic), "now").select("userId", epoch_ms(F.col("now")).alias("t_ms"))
-    return streak_tables.streak_table(now, job_dir or new_job_dir(spark, "live-streaks"), STREAK_WINDOW_MS, trigger)
+    job = job_dir or new_job_dir(spark, "live-streaks")
+    run_to_end(clock_windows.start_clock_streaks(_activity_stream(spark, root, topic), job, STREAK_WINDOW_MS, trigger))
+    return clock_windows.closed_windows(spark, job).union(clock_windows.open_windows(spark, job, STREAK_WINDOW_MS))
 
 
 def monthly_profit_stream(spark: SparkSession, root: str, job_dir: str | None = None) -> DataFrame:
