@@ -35,3 +35,24 @@ def sessions(df: DataFrame, keys: Sequence[str], ms: str, gap_ms: int, chunk_ms:
     entering = edges.where("not new").select(*keys, F.col("first").alias("start"), "entered")
     return partial.join(entering, [*keys, "start"], "left").groupBy(
         *keys, F.coalesce("entered", "start").alias("start_ms")).agg(F.max("end_ms").alias("end_ms"), F.sum("n").alias("n"))
+
+
+def active_at_once(spans: DataFrame, chunk_ms: int = HOUR_MS, every_ms: int = 24 * HOUR_MS) -> DataFrame:
+    """``ms, active``: how many spans ``start_ms`` to ``end_ms``, both included, hold each moment at which that changes.
+
+    Multiples of ``every_ms`` inside a span are listed too, so that each such period has a
+    row of its own.  Changes are added up per millisecond first.  Running totals are then
+    kept per stretch of time and start from one total per earlier stretch.
+    """
+    start, end = F.col("start_ms"), F.col("end_ms")
+    period = F.sequence(F.floor(start / every_ms), F.floor(end / every_ms))
+    inside = F.transform(F.slice(period, F.lit(2), F.size(period)), lambda p: F.struct((p * every_ms).alias("ms"), F.lit(0).alias("by")))
+    ends = F.array(F.struct(start.alias("ms"), F.lit(1).alias("by")), F.struct((end + 1).alias("ms"), F.lit(-1).alias("by")))
+    changes = spans.select(F.inline(F.concat(ends, inside))).groupBy("ms").agg(F.sum("by").alias("by")) \
+        .withColumn("part", F.floor(F.col("ms") / chunk_ms))
+    earlier = Window.partitionBy().orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = changes.groupBy("part").agg(F.sum("by").alias("by")).select(
+        "part", F.coalesce(F.sum("by").over(earlier), F.lit(0)).alias("entered"))
+    within = F.sum("by").over(Window.partitionBy("part").orderBy("ms"))
+    return changes.withColumn("within", within).join(parts, "part").select(
+        "ms", (F.col("entered") + F.col("within")).alias("active"))

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.timefn import utc_date
 from eventide.operators import decode as dec
 from eventide.operators.ordered import consecutive_runs
-from eventide.operators.sessions import sessions
+from eventide.operators.sessions import active_at_once, sessions
 from eventide.operators.streaks import latest_streaks, longest_streaks, run_lengths, streaks, top_by_longest
 from eventide.operators.windows import active_slots, tumbling_counts
 from eventide.sources import read_topic
@@ -151,6 +152,14 @@ def sessionized_activity(spark: SparkSession, root: str, gap_ms: int = SESSION_G
     return sessions(rows, ["userId"], "t_ms", gap_ms)
 
 
+def peak_concurrent_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day, the most users in a session at the same millisecond, and the first moment with that many."""
+    moments = active_at_once(sessionized_activity(spark, root), every_ms=DAY_MS).where("active > 0")
+    peak = F.max(F.struct("active", (-F.col("ms")).alias("before")))
+    return moments.groupBy(utc_date(F.col("ms")).alias("day")).agg(peak.alias("peak")).select(
+        "day", F.col("peak.active").alias("peak_users"), (-F.col("peak.before")).alias("peak_ms"))
+
+
 def activity_retention(spark: SparkSession, root: str) -> DataFrame:
     """Per day on which users were first active, how many of them were active again on each later day."""
     rows = dec.activity_rows(_topic(spark, root), dedupe=False)
@@ -284,3 +293,12 @@ a AS (SELECT cohort_day, CAST(day - cohort_day AS INT) AS day_no, count(*) AS ac
 c AS (SELECT cohort_day, count(DISTINCT userId) AS cohort_users FROM f GROUP BY ALL)
 SELECT cohort_day, day_no, cohort_users, active_users, active_users / cohort_users AS retention FROM a JOIN c USING (cohort_day)
 """
+
+PEAK_CONCURRENT_USERS_SQL = f"""
+WITH s AS ({SESSIONIZED_ACTIVITY_SQL}),
+days AS (SELECT DISTINCT unnest(range(start_ms // 86400000, end_ms // 86400000 + 1)) AS day FROM s),
+moments AS (SELECT start_ms AS ms FROM s UNION SELECT day * 86400000 FROM days),
+active AS (SELECT ms, count(*) AS n FROM moments JOIN s ON ms BETWEEN start_ms AND end_ms GROUP BY ms)
+SELECT CAST(epoch_ms(ms // 86400000 * 86400000) AS DATE) AS day, max(n) AS peak_users, arg_min(ms, (-n, ms)) AS peak_ms
+FROM active GROUP BY ALL
+"""

@@ -14,6 +14,7 @@ from eventide.operators import decode as dec
 from eventide.operators.count_window import count_window_bounds
 from eventide.operators.iterate import iterate_until
 from eventide.operators.lateness import mark_late
+from eventide.operators.ordered import neighbor, never_null
 from eventide.operators.ranges import totals_before
 from eventide.operators.windows import exact_long_sum, tumbling_sum, window_start
 from eventide.sources import read_topic
@@ -136,6 +137,25 @@ def sensor_spike_alerts(spark: SparkSession, root: str, times: int = 5, least: i
                          (F.col("total") / F.col("n")).alias("baseline_mean"))
 
 
+def sensor_hourly_level(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and hour, the average level, weighted by how long each reading held.
+
+    A reading holds until the sensor's next one, for a day at most.  Of readings with the
+    same event time the last to arrive counts.
+    """
+    latest = F.max_by("reading", F.struct(*ARRIVAL_ORDER)).alias("reading")
+    rows = never_null(readings(spark, root), "sensor", "").groupBy("sensor", "event_ms").agg(latest)
+    at, hour = F.col("event_ms"), F.lit(HOUR_MS).cast("bigint")
+    held = neighbor(rows, ["sensor"], ["event_ms"], F.floor(at / DAY_MS), name="next").withColumn(
+        "until", F.least(F.col("next.event_ms"), at + DAY_MS))
+    first, last = at - F.pmod(at, hour), F.col("until") - 1
+    hours = held.select("*", F.explode(F.sequence(first, last - F.pmod(last, hour), hour)).alias("start_ms"))
+    ms = F.least(F.col("until"), F.col("start_ms") + hour) - F.greatest(at, F.col("start_ms"))
+    return hours.groupBy("sensor", "start_ms").agg(
+        F.count_if(at >= F.col("start_ms")).alias("readings"), F.sum(ms).alias("covered_ms"),
+        (F.sum(F.col("reading") * ms) / F.sum(ms)).alias("level"))
+
+
 # --- Reference SQL (DuckDB, tables as views under their own names) -----------------------------
 
 _INT = r"'^\s*[+-]?[0-9]+\s*$'"
@@ -230,3 +250,14 @@ FROM (SELECT *, count(*) OVER day AS n, sum(reading) OVER day AS total FROM ({DE
       WINDOW day AS (PARTITION BY sensor ORDER BY event_ms RANGE BETWEEN 86400000 PRECEDING AND 1 PRECEDING))
 WHERE n >= 10 AND reading::HUGEINT * n > 5 * total
 """
+
+SENSOR_HOURLY_LEVEL_SQL = f"""
+WITH r AS (SELECT * FROM ({DECODED_READINGS_SQL}) WHERE sensor IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY sensor, event_ms ORDER BY arrival DESC, partition DESC, "offset" DESC) = 1),
+held AS (SELECT *, least(lead(event_ms) OVER (PARTITION BY sensor ORDER BY event_ms), event_ms + 86400000) AS until FROM r),
+hours AS (SELECT *, unnest(range(event_ms // 3600000, (until - 1) // 3600000 + 1)) * 3600000 AS start_ms FROM held),
+parts AS (SELECT *, least(until, start_ms + 3600000) - greatest(event_ms, start_ms) AS ms FROM hours)
+SELECT sensor, start_ms, count(*) FILTER (event_ms >= start_ms) AS readings, CAST(sum(ms) AS BIGINT) AS covered_ms,
+       sum(reading * ms) / sum(ms) AS level
+FROM parts GROUP BY sensor, start_ms
+"""
