@@ -142,3 +142,24 @@ def test_every_monthly_profit_row_is_written_as_text(spark, split_root, tmp_path
     job = str(tmp_path / "job")
     rows = ST.monthly_profit_stream(spark, full, job_dir=job)
     assert spark_rows(spark.read.text(f"{job}/text/*")) == spark_rows(L.monthly_profit_text(rows))
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, tmp_path_factory):
+    """Seventy files of one activity record each, made up for these tests."""
+    root = str(tmp_path_factory.mktemp("many"))
+    spark.range(70).selectExpr(
+        "cast(null as binary) AS key", """cast(concat('{"userId":', id % 7, '}') as binary) AS value""", "'t' AS topic",
+        "0 AS partition", "id AS offset", "timestamp_millis(id * 10000) AS timestamp", "0 AS timestampType") \
+        .repartitionByRange(70, "offset").write.parquet(f"{root}/activity_topic.parquet")
+    return root
+
+
+def _batches(job: str) -> int:
+    return sum(name.isdigit() for name in os.listdir(f"{job}/checkpoint/commits"))
+
+
+def test_a_backlog_of_many_files_writes_its_windows_once(spark, many_files, tmp_path):
+    rows = ST.activity_windows_stream(spark, many_files, job_dir=str(tmp_path))
+    assert rows.count() == 70
+    assert _batches(str(tmp_path)) == 1
