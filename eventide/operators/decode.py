@@ -25,6 +25,9 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Milliseconds that a timestamp of microseconds can hold.
 MAX_EVENT_MS = (2 ** 63 - 1) // 1000
 _WS = " \t\n\r\f\u000b"
+# A flat object that begins with userId; its other fields are short names with plain texts or whole numbers.
+PLAIN_ACTIVITY = (r'\A\{"userId": ?(0|-?[1-9][0-9]{0,17})'
+                  r'(?:,"(?!userId")[A-Za-z0-9_]{1,40}":(?:"[A-Za-z0-9_ .-]{0,80}"|0|[1-9][0-9]{0,17})){0,20}\}\z')
 
 
 def dedupe_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
@@ -52,23 +55,32 @@ def activity_fields(value: Column) -> tuple[Column, Column]:
     out of range or wrongly cased).
     """
     text = utf8_text(value)
-    return _classify(value, text, F.from_json(text, "userId bigint", STRICT_JSON).getField("userId"))
+    user = _user_id(text)
+    return user, _activity_reason(value, text, user)
 
 
-def _classify(value: Column, text: Column, parsed_user: Column) -> tuple[Column, Column]:
+def _lone_object(text: Column) -> Column:
+    """True if ``text`` is in braces and is one JSON value, without text after it."""
     trimmed = F.trim(text, F.lit(_WS))
-    braces = trimmed.startswith("{") & trimmed.endswith("}")
     # Inside brackets, text after the object breaks the array or makes it longer.
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
-    is_object = braces & alone & F.from_json(text, "map<string,string>", STRICT_JSON).isNotNull()
-    user_ok = parsed_user.isNotNull() & braces & alone
+    return (trimmed.startswith("{") & trimmed.endswith("}")
+            & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False)))
+
+
+def _user_id(text: Column) -> Column:
+    """The ``userId`` of a good payload, else null.  Only unusual payloads need the JSON parser."""
+    plain = F.regexp_extract(text, PLAIN_ACTIVITY, 1).try_cast("bigint")
+    return F.coalesce(plain, F.when(_lone_object(text), F.from_json(text, "userId bigint", STRICT_JSON).getField("userId")))
+
+
+def _activity_reason(value: Column, text: Column, user: Column) -> Column:
+    is_object = _lone_object(text) & F.from_json(text, "map<string,string>", STRICT_JSON).isNotNull()
     # Conditions run in order, so good rows never pay for the object-key scan.
-    reason = (F.when(value.isNull(), F.lit("null"))
-              .when(F.length(value) == 0, F.lit("empty"))
-              .when(user_ok, F.lit(None).cast("string"))
-              .when(text.isNull() | ~is_object, F.lit("not_json"))
-              .otherwise(F.lit("no_user_id")))
-    return F.when(user_ok, parsed_user), reason
+    return (F.when(value.isNull(), F.lit("null"))
+            .when(F.length(value) == 0, F.lit("empty"))
+            .when(user.isNotNull(), F.lit(None).cast("string"))
+            .when(text.isNull() | ~is_object, F.lit("not_json"))
+            .otherwise(F.lit("no_user_id")))
 
 
 def decode_activity_records(topic: DataFrame) -> DataFrame:
@@ -81,11 +93,9 @@ def decode_activity_records(topic: DataFrame) -> DataFrame:
     text = utf8_text(F.col("value"))
     parsed = topic.select(
         "topic", "partition", "offset", "value", F.col("timestamp").alias("ts"),
-        F.inline(F.array(F.struct(text.alias("_text"),
-                                  F.from_json(text, "userId bigint", STRICT_JSON).getField("userId").alias("_user")))))
-    user, reason = _classify(F.col("value"), F.col("_text"), F.col("_user"))
-    return parsed.select("topic", "partition", "offset", "value", "ts",
-                         user.alias("userId"), reason.alias("reason")) \
+        F.inline(F.array(F.struct(text.alias("_text"), _user_id(text).alias("userId")))))
+    reason = _activity_reason(F.col("value"), F.col("_text"), F.col("userId"))
+    return parsed.select("topic", "partition", "offset", "value", "ts", "userId", reason.alias("reason")) \
                  .withColumn("t_ms", epoch_ms(F.col("ts")))
 
 

@@ -49,3 +49,11 @@ def test_each_label_has_a_folder(spark, tmp_path, monkeypatch):
     assert rows == {"even": (2, -2), "odd": (1, 3), "zero": (1, 0), "negative": (1, -2)}
     folders = {d for _, names, _ in os.walk(tmp_path / "work") for d in names if d.startswith("label=")}
     assert folders == {f"label={name}" for name in rows}
+
+
+def test_plain_and_unusual_activity_payloads_follow_the_same_rules(spark):
+    values = {b'{"userId":5,"userId":6}': 6, b'{"userId":5,"a":"b","userId":8}': 8, b'{"userId":05}': None, b'{"userId":-7}': -7,
+              b'{"userId":5,"a":01}': None, b'{"userId":5,"a":"b"}': 5, b'{"userId":5}\n': 5, b'{"userId":5} x': None,
+              b'{"userId":9223372036854775807}': 2**63 - 1, b'{"userId":9223372036854775808}': None, b'{"userId":5.0}': None}
+    rows = dec.decode_activity_records(envelope(spark, list(values))).orderBy("offset").collect()
+    assert [r["userId"] for r in rows] == list(values.values())
