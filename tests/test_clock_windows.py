@@ -5,7 +5,7 @@ import time
 from eventide.operators.windows import with_arrival_time
 from eventide.plans.activity import longest_streak_per_user
 from eventide.plans.streams import live_processing_time_streaks
-from eventide.streaming.clock_windows import closed_windows, open_windows, start_clock_streaks
+from eventide.streaming.clock_windows import SHARES, closed_windows, open_windows, start_clock_streaks
 from tests.conftest import data_dir
 
 SIZE = 3_000
@@ -62,3 +62,12 @@ def test_arrival_time_is_the_recorded_or_the_current_one(spark):
     df = spark.sql("SELECT timestamp'2024-03-04 00:00:00' AS arrived")
     row = with_arrival_time(with_arrival_time(df, recorded="arrived"), "now").first()
     assert row.arrival_time == row.arrived and row.now > row.arrived
+
+
+def test_users_share_state_entries(spark, scratch):
+    source, job = f"{scratch}/in", f"{scratch}/job"
+    spark.range(5000).withColumnRenamed("id", "userId").write.parquet(source)
+    stream = spark.readStream.schema("userId bigint").parquet(source)
+    start_clock_streaks(stream, job, 10**9).awaitTermination()
+    assert spark.read.format("statestore").load(f"{job}/checkpoint").count() <= SHARES
+    assert open_windows(spark, job, 10**9).select("userId").distinct().count() == 5000
