@@ -163,3 +163,9 @@ def test_a_backlog_of_many_files_writes_its_windows_once(spark, many_files, tmp_
     rows = ST.activity_windows_stream(spark, many_files, job_dir=str(tmp_path))
     assert rows.count() == 70
     assert _batches(str(tmp_path)) == 1
+
+
+def test_a_backlog_of_many_files_writes_latest_streaks_once(spark, many_files, tmp_path):
+    rows = ST.latest_streaks_stream(spark, many_files, job_dir=str(tmp_path))
+    assert sorted(tuple(r) for r in rows.collect()) == [(u, (63 + u) * 10_000 + 9_999, 1) for u in range(7)]
+    assert _batches(str(tmp_path)) == 1
