@@ -6,6 +6,8 @@ timestamp (arrival time).  Windows are epoch-aligned tumbling windows.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from eventide.operators import decode as dec
 from eventide.operators.ordered import consecutive_runs
 from eventide.operators.sessions import active_at_once, sessions
 from eventide.operators.streaks import latest_streaks, longest_streaks, run_lengths, streaks, top_by_longest
-from eventide.operators.windows import active_slots, tumbling_counts
+from eventide.operators.windows import active_slots, window_start
 from eventide.sources import read_topic
 from eventide.streaming.runner import new_job_dir
 
@@ -23,6 +25,8 @@ STREAK_WINDOW_MS = 10_000
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 SESSION_GAP_MS = 1_800_000
+# Tasks that count windows, for each part in which Spark reads the topic.
+TASKS_PER_SPLIT = 4
 
 
 def _topic(spark: SparkSession, root: str) -> DataFrame:
@@ -42,9 +46,21 @@ def activity_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def activity_windows(spark: SparkSession, root: str, size_ms: int = STREAK_WINDOW_MS) -> DataFrame:
-    """Messages per user and active arrival window."""
-    rows = dec.activity_rows(_topic(spark, root))
-    return tumbling_counts(rows, ["userId"], "t_ms", size_ms)
+    """Messages per user and active arrival window.
+
+    Copies of a record belong to the same user and time, so they meet where the user's
+    windows are counted.  The number of tasks follows the size of the topic, and so the
+    memory of one task does not grow with it.  A day of a busy user is counted by the hour.
+    """
+    topic = _topic(spark, root)
+    part_ms = gcd(size_ms, HOUR_MS)
+    rows = dec.good(dec.decode_activity_records(topic)).select(
+        "userId", window_start("t_ms", part_ms).alias("part"), *dec.RECORD_KEY)
+    tasks = TASKS_PER_SPLIT * topic.rdd.getNumPartitions()
+    parts = rows.repartition(tasks, "userId", "part").distinct().groupBy("userId", "part").agg(F.count(F.lit(1)).alias("n"))
+    if part_ms < size_ms:
+        parts = parts.groupBy("userId", window_start("part", size_ms).alias("part")).agg(F.sum("n").alias("n"))
+    return parts.select("userId", F.col("part").alias("start_ms"), (F.col("part") + (size_ms - 1)).alias("end_ms"), "n")
 
 
 def activity_windows_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -53,3 +53,14 @@ def test_start_offsets_are_pushed_to_the_scan(spark):
     read = from_offsets(topic, starts)
     assert "GreaterThanOrEqual(offset,100)" in _plan(read)
     assert sorted(read.collect()) == sorted(r for r in topic.collect() if r.offset >= starts.get(r.partition, r.offset))
+
+
+def test_windows_are_counted_where_copies_of_records_meet(spark, tmp_path):
+    spark.range(1000).selectExpr(
+        "cast(null as binary) AS key", """cast(concat('{"userId":', id % 3, '}') as binary) AS value""", "'t' AS topic",
+        "0 AS partition", "id AS offset", "timestamp_millis(id * 1000) AS timestamp", "0 AS timestampType") \
+        .selectExpr("*", "explode(array(1, 2)) AS copy").drop("copy").write.parquet(f"{tmp_path}/activity_topic.parquet")
+    windows = A.activity_windows(spark, str(tmp_path))
+    assert windows.agg({"n": "sum"}).first()[0] == 1000
+    assert windows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert A.activity_windows(spark, str(tmp_path), A.DAY_MS).agg({"n": "sum"}).first()[0] == 1000
