@@ -25,9 +25,9 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Milliseconds that a timestamp of microseconds can hold.
 MAX_EVENT_MS = (2 ** 63 - 1) // 1000
 _WS = " \t\n\r\f\u000b"
-# A flat object that begins with userId; its other fields are short names with plain texts or whole numbers.
-PLAIN_ACTIVITY = (r'\A\{"userId": ?(0|-?[1-9][0-9]{0,17})'
-                  r'(?:,"(?!userId")[A-Za-z0-9_]{1,40}":(?:"[A-Za-z0-9_ .-]{0,80}"|0|[1-9][0-9]{0,17})){0,20}\}\z')
+# A flat object that begins with userId; its other fields are short names with texts free of escapes or whole numbers.
+PLAIN_ACTIVITY = (r'\A\{ ?"userId" ?: ?(0|-?[1-9][0-9]{0,17})'
+                  r'(?:,"(?!userId")[A-Za-z0-9_]{1,40}":(?:"[^"\\\x00-\x1F]{0,80}"|0|[1-9][0-9]{0,17})){0,20} ?\}\z')
 
 
 def dedupe_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
@@ -99,6 +99,15 @@ def decode_activity_records(topic: DataFrame) -> DataFrame:
                  .withColumn("t_ms", epoch_ms(F.col("ts")))
 
 
+def activity_times(topic: DataFrame) -> DataFrame:
+    """``userId, t_ms`` of every activity envelope row, with a null ``userId`` where the payload is bad.
+
+    Much cheaper than ``decode_activity_records``: no reason is worked out, and without a
+    filter on the result no payload is parsed twice.
+    """
+    return topic.select(_user_id(utf8_text(F.col("value"))).alias("userId"), epoch_ms(F.col("timestamp")).alias("t_ms"))
+
+
 def activity_rows(topic: DataFrame, dedupe: bool = True) -> DataFrame:
     """Good activity rows ``partition, offset, userId, ts, t_ms``, one per record.
 

@@ -145,18 +145,19 @@ def prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: C
 
 
 def consecutive_runs(slots: DataFrame, keys: Sequence[str], slot: str, chunk_slots: int = 8640,
-                     name: str = "streak") -> DataFrame:
+                     name: str = "streak", chunk: str | None = None) -> DataFrame:
     """Add ``run_start`` and ``name`` to distinct integer ``slots`` per key.
 
     A run is a maximal stretch of consecutive slot numbers of one key; the
     streak of a slot is its 1-based place in its run.  This is the classic
     gaps-and-islands problem, planned per ``(key, slot // chunk_slots)``
     with a small per-chunk stitch, so a key with very many slots is spread
-    over many tasks.
+    over many tasks.  ``chunk`` names a column that holds ``slot // chunk_slots``
+    already; slots that are partitioned by it are not shuffled again.
     """
     keys = list(keys)
     s = F.col(slot)
-    d = slots.withColumn(CHUNK, F.floor(s / F.lit(chunk_slots)))
+    d = slots.withColumn(CHUNK, F.col(chunk) if chunk else F.floor(s / F.lit(chunk_slots)))
     w = Window.partitionBy(*keys, CHUNK).orderBy(slot)
     d = d.withColumn("_prev", F.lag(slot).over(w))
     d = d.withColumn("_start", F.when(F.col("_prev").isNotNull() & (F.col("_prev") != s - 1), s))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import consecutive_runs
+from eventide.operators.ordered import consecutive_runs, never_null
 from eventide.operators.windows import active_slots, tumbling_counts
 from eventide.streaming.tables import ChunkedTable, chunks_of, every_batch, share
 
@@ -35,36 +37,50 @@ def add_windows(table: ChunkedTable, windows: DataFrame, size_ms: int) -> None:
     while chunks:
         before = table.rows({c - 1 for c in chunks} - chunks).where(border == width - 1)
         entering = before.select(F.col("userId").alias("of_user"), slot.alias("run_start"), "streak")
-        slots = (table.rows(chunks).select("userId", slot).union(windows.where(F.col("chunk").isin(*chunks))
-                 .select("userId", "slot")).union(before.select("userId", slot)).distinct())
-        runs = consecutive_runs(slots, ["userId"], "slot", width, "place").join(
+        slots = (table.rows(chunks).select("userId", slot, "chunk").union(windows.where(F.col("chunk").isin(*chunks))
+                 .select("userId", "slot", "chunk")).union(before.select("userId", slot, "chunk")))
+        # One shuffle serves the removal of copies, the runs within a chunk and their join.
+        slots = never_null(slots, "userId", 0).repartition("userId", "chunk").distinct()
+        runs = consecutive_runs(slots, ["userId"], "slot", width, "place", "chunk").join(
             entering.withColumnRenamed("run_start", "entered"),
             (F.col("userId") == F.col("of_user")) & (F.col("run_start") == F.col("entered")), "left")
         table.replace(runs.select(
             "userId", (F.col("slot") * size_ms).alias("start_ms"), (F.col("slot") * size_ms + (size_ms - 1)).alias("end_ms"),
             (F.col("place") + F.coalesce(F.col("streak") - 1, F.lit(0))).alias("streak"),
-            F.floor(F.col("slot") / width).alias("chunk")).where(F.col("chunk").isin(*chunks)))
+            "chunk").where(F.col("chunk").isin(*chunks)))
         last = table.rows(chunks).where(border == width - 1).select(
             "userId", (F.col("start_ms") + size_ms).alias("start_ms"), (F.col("streak") + 1).alias("expected"))
         first = table.rows({c + 1 for c in chunks} - chunks).where(border == 0)
         chunks = chunks_of(first.join(last, ["userId", "start_ms"]).where("streak != expected"))
 
 
-def windows_of(batch: DataFrame, size_ms: int) -> DataFrame:
-    """The distinct windows in which users of ``userId, t_ms`` were active."""
-    return active_slots(batch, ["userId"], "t_ms", size_ms).withColumn("chunk", F.floor(F.col("slot") / chunk_slots(size_ms)))
+def every_windows(stream: DataFrame, job: str, size_ms: int, update: Callable[[DataFrame], None], trigger: dict | None) -> None:
+    """Call ``update`` with the distinct windows ``userId, slot, chunk`` of each micro-batch of ``userId, t_ms``.
+
+    Rows without a user are left out once the windows are in memory.  A filter before that
+    would have Spark decode every message twice, for the filter and for its result.
+    """
+    def run(batch: DataFrame, _: int) -> None:
+        windows = active_slots(batch, ["userId"], "t_ms", size_ms) \
+            .withColumn("chunk", F.floor(F.col("slot") / chunk_slots(size_ms))).persist()
+        update(windows.where("userId is not null"))
+        windows.unpersist()
+
+    every_batch(stream, job, run, trigger, keep=False)
 
 
 def streak_table(stream: DataFrame, job: str, size_ms: int, trigger: dict | None = None) -> DataFrame:
-    """One row per user and active window of the stream ``userId, t_ms``, with its streak."""
+    """One row per user and active window of the stream ``userId, t_ms``, with its streak; null users are left out."""
     table = ChunkedTable(stream.sparkSession, f"{job}/streaks", STREAKS)
-    every_batch(stream, job, lambda batch, _: add_windows(table, windows_of(batch, size_ms), size_ms), trigger)
+    every_windows(stream, job, size_ms, lambda windows: add_windows(table, windows, size_ms), trigger)
     return table.result()
 
 
 def latest_table(stream: DataFrame, job: str, size_ms: int, trigger: dict | None = None) -> DataFrame:
     """One row per user of the stream ``userId, t_ms``: the latest window, its streak, and the number of windows.
 
+    Null users are left out.
+
     Beside the table of streaks, a summary holds one row per user and chunk.  A batch
     computes the rows of its own users from their summaries, and merges them by user into
     the table of latest streaks.
@@ -73,10 +89,9 @@ def latest_table(stream: DataFrame, job: str, size_ms: int, trigger: dict | None
     table = ChunkedTable(spark, f"{job}/streaks", STREAKS)
     summary = ChunkedTable(spark, f"{job}/summary", LATEST)
     latest = ChunkedTable(spark, f"{job}/latest", LATEST)
-    last = F.max_by(F.struct("end_ms", "streak"), "end_ms").alias("last")
+    last = [F.max("end_ms").alias("end_ms"), F.max_by("streak", "end_ms").alias("streak")]
 
-    def merge(batch: DataFrame, _: int) -> None:
-        windows = windows_of(batch, size_ms).persist()
+    def merge(windows: DataFrame) -> None:
         add_windows(table, windows, size_ms)
         # A streak that goes on in later chunks changes their summaries as well.
         touched = chunks_of(windows)
@@ -85,17 +100,15 @@ def latest_table(stream: DataFrame, job: str, size_ms: int, trigger: dict | None
                 F.col("streak") > F.col("start_ms") / size_ms % chunk_slots(size_ms) + 1)).isEmpty():
             touched |= (new := chunks_of(more))
             reached = {c + 1 for c in new}
-        summary.replace(table.rows(touched).groupBy("userId", "chunk").agg(last, F.count(F.lit(1)).alias("updated_windows"))
-                        .select("userId", "last.*", "updated_windows", "chunk"))
+        summary.replace(table.rows(touched).groupBy("userId", "chunk").agg(*last, F.count(F.lit(1)).alias("updated_windows")))
         users = windows.select("userId").distinct().withColumn("chunk", share("userId", of=USER_SHARES)).persist()
         new = summary.result().join(users.select("userId"), "userId", "left_semi").groupBy("userId").agg(
-            last, F.sum("updated_windows").alias("updated_windows")).select("userId", "last.*", "updated_windows")
+            *last, F.sum("updated_windows").alias("updated_windows"))
         kept = latest.rows(chunks_of(users)).join(users.select("userId"), "userId", "left_anti")
         latest.replace(kept.unionByName(new.withColumn("chunk", share("userId", of=USER_SHARES))))
-        windows.unpersist()
         users.unpersist()
 
-    every_batch(stream, job, merge, trigger)
+    every_windows(stream, job, size_ms, merge, trigger)
     return latest.result()
 
 

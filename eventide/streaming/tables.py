@@ -60,16 +60,21 @@ def chunks_of(rows: DataFrame) -> set[int]:
     return {r["chunk"] for r in rows.select("chunk").distinct().collect()}
 
 
-def every_batch(stream: DataFrame, job: str, update: Callable[[DataFrame, int], None], trigger: dict | None = None) -> None:
-    """Call ``update`` with each micro-batch, kept in memory meanwhile, and its number, until the input ends.
+def every_batch(stream: DataFrame, job: str, update: Callable[[DataFrame, int], None], trigger: dict | None = None,
+                keep: bool = True) -> None:
+    """Call ``update`` with each micro-batch and its number, until the input ends.
+
+    The batch is kept in memory meanwhile, unless ``update`` reads it only once and says so with ``keep``.
 
     With a ``trigger`` such as ``{"processingTime": "1 minute"}`` the job goes on until it
     is stopped.
     """
     def run(batch: DataFrame, number: int) -> None:
-        batch = batch.persist()
+        if keep:
+            batch = batch.persist()
         update(batch, number)
-        batch.unpersist()
+        if keep:
+            batch.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{job}/checkpoint")
                .trigger(**(trigger or {"availableNow": True})).start())

@@ -57,3 +57,13 @@ def test_plain_and_unusual_activity_payloads_follow_the_same_rules(spark):
               b'{"userId":9223372036854775807}': 2**63 - 1, b'{"userId":9223372036854775808}': None, b'{"userId":5.0}': None}
     rows = dec.decode_activity_records(envelope(spark, list(values))).orderBy("offset").collect()
     assert [r["userId"] for r in rows] == list(values.values())
+
+
+def test_spaced_and_accented_activity_payloads_need_no_json_parser(spark):
+    """Payloads made up for this test; those without a plain form still go to the parser."""
+    plain = {'{ "userId" : 9 }': 9, '{"userId":5,"note":"Zoë ☕"}': 5, '{"userId":5,"a":"}{,\x7f"}': 5}
+    parsed = {'{"userId":5,"a":"\\""}': 5, '{"userId":5,"a":"\x01"}': None, '{"userId":5,"a":"b"c"}': None, '{ "userId" : 05 }': None}
+    rows = dec.activity_times(envelope(spark, [v.encode() for v in [*plain, *parsed]])).collect()
+    assert [r["userId"] for r in rows] == [*plain.values(), *parsed.values()]
+    texts = spark.createDataFrame([(v,) for v in [*plain, *parsed]], "text string")
+    assert [r["text"] for r in texts.where(texts["text"].rlike(dec.PLAIN_ACTIVITY)).collect()] == list(plain)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from eventide.operators.ordered import consecutive_runs, never_null
 from eventide.plans import activity as A
 from eventide.plans import events as E
 from eventide.plans import lines as L
@@ -64,3 +65,17 @@ def test_windows_are_counted_where_copies_of_records_meet(spark, tmp_path):
     assert windows.agg({"n": "sum"}).first()[0] == 1000
     assert windows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert A.activity_windows(spark, str(tmp_path), A.DAY_MS).agg({"n": "sum"}).first()[0] == 1000
+
+
+def test_runs_leave_partitioned_slots_where_they_are(spark):
+    """Only the summary, one row per user and chunk, is shuffled to the user and back; the slots are shuffled once."""
+    slots = spark.range(1000).selectExpr("id % 7 AS userId", "id * id % 500 AS slot").selectExpr("*", "slot div 100 AS chunk")
+    slots = never_null(slots, "userId", 0).repartition("userId", "chunk").distinct()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        runs = consecutive_runs(slots, ["userId"], "slot", 100, chunk="chunk")
+        assert _plan(runs).count("Exchange hashpartitioning") == 4
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plain = consecutive_runs(slots, ["userId"], "slot", 100)
+    assert sorted(runs.collect()) == sorted(plain.collect())
