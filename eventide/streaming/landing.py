Read a batch's offsets once when topic_replay_job notes what has landed

Symptom: After writing the records, topic_replay_job went through the whole batch five more times to note which offsets had landed.
Evidence: On 4.8 million records the profiler gave 1355 CPU seconds a GB and 479 MB shuffled. Five stages removed the same copies of the same offsets, and the first batch was also searched for the span of its offsets with nothing to compare it to.
Fix: The ends of each stretch of offsets are worked out once and kept until the ranges are written. Single offsets are read again only for stretches with gaps. The span is only worked out if earlier batches have landed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1246 -> 824 s, shuffle 5.89 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 17.60 -> 6.38 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 7185 -> 4083 s, shuffle 35.70 -> 22.46 GB, spill 20.50 -> 8.06 GB, read 90.09 -> 34.26 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 1107 -> 792 s, shuffle 5.89 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 17.60 -> 6.38 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -21,16 +21,30 @@ PARTITION = ["topic", "partition"]
 IDENTITY = [*PARTITION, "offset"]
 
 
-def offset_ranges(records: DataFrame) -> DataFrame:
-    """``topic, partition, low, high``: the stretches of offsets without a gap, cut at every 2^16 offsets."""
-    parts = records.select(*IDENTITY, F.shiftright("offset", PART_BITS).alias("part")).distinct()
-    ends = parts.groupBy(*PARTITION, "part").agg(
+def _parts(records: DataFrame) -> DataFrame:
+    return records.select(*IDENTITY, F.shiftright("offset", PART_BITS).alias("part"))
+
+
+def part_ends(records: DataFrame) -> DataFrame:
+    """``topic, partition, part, low, high, n``: the ends and the number of offsets in each stretch of 2^16."""
+    return _parts(records).distinct().groupBy(*PARTITION, "part").agg(
         F.min("offset").alias("low"), F.max("offset").alias("high"), F.count(F.lit(1)).alias("n"))
+
+
+def offset_ranges(records: DataFrame, ends: DataFrame) -> DataFrame:
+    """``topic, partition, low, high``: the stretches of offsets without a gap, cut at every 2^16 offsets.
+
+    ``ends`` are the ``part_ends`` of the records.  They are small and read several times, so
+    the caller keeps them.  The records are only read again for the parts that have gaps.
+    """
     whole = F.col("high") - F.col("low") + 1 == F.col("n")
-    broken = parts.join(ends.where(~whole), [*PARTITION, "part"], "left_semi")
-    runs = consecutive_runs(broken, [*PARTITION, "part"], "offset", 1 << PART_BITS).groupBy(
+    ranges, gaps = ends.where(whole).select(*PARTITION, "low", "high"), ends.where(~whole)
+    if gaps.isEmpty():
+        return ranges
+    broken = _parts(records).join(gaps, [*PARTITION, "part"], "left_semi").distinct()
+    runs = consecutive_runs(broken, [*PARTITION, "part"], "offset", 1 << PART_BITS, chunk="part").groupBy(
         *PARTITION, F.col("run_start").alias("low")).agg(F.max("offset").alias("high"))
-    return ends.where(whole).select(*PARTITION, "low", "high").unionByName(runs)
+    return ranges.unionByName(runs)
 
 
 def joined(ranges: DataFrame) -> DataFrame:
@@ -55,9 +69,11 @@ class Landed:
 
     def unseen(self, batch: DataFrame, number: int) -> DataFrame:
         """Each record of the batch once, without those of earlier batches."""
-        records = batch.dropDuplicates(IDENTITY)
+        records, earlier = batch.dropDuplicates(IDENTITY), self.before(number)
+        if earlier.isEmpty():
+            return records
         spans = batch.groupBy(*PARTITION).agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
-        near = self.before(number).join(F.broadcast(spans), PARTITION).where("high >= first and low <= last") \
+        near = earlier.join(F.broadcast(spans), PARTITION).where("high >= first and low <= last") \
             .select(*PARTITION, F.greatest("low", "first").alias("low"), F.least("high", "last").alias("high"))
         if near.isEmpty():
             return records
@@ -68,10 +84,12 @@ class Landed:
                                    F.col("offset").between(F.col("low"), F.col("high"))], "left_anti")
 
     def add(self, batch: DataFrame, number: int) -> None:
-        ranges = offset_ranges(batch)
+        ends = part_ends(batch).persist()
+        ranges = offset_ranges(batch, ends)
         if number % MERGED_EVERY == 0:
             ranges = ranges.unionByName(self.before(number))
         self.table.replace(joined(ranges).withColumn("chunk", F.lit(number)))
+        ends.unpersist()
 
 
 def replay_topic(stream: DataFrame, job: str, trigger: dict | None = None) -> DataFrame:

@@ -24,6 +24,24 @@ def test_each_record_lands_once(spark, tmp_path):
         seen |= set(records)
 
 
+def test_offsets_without_gaps_are_read_once(spark, tmp_path):
+    """Copies, two partitions, and a range that crosses the cut at 2^16."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    records = [("t", p, 65_500 + i) for p in (0, 1) for i in range(100)] * 2
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(records, 2).mapPartitions(count),
+                                  "topic string, partition int, offset bigint")
+    landed = Landed(batch, str(tmp_path))
+    landed.add(batch, 0)
+    assert read.value == len(records)
+    assert sorted(map(tuple, landed.before(1).collect())) == [("t", 0, 65_500, 65_599), ("t", 1, 65_500, 65_599)]
+
+
 def envelope(spark, folder, name, rows):
     """One file of records ``(key, value, offset)`` as a topic of one partition."""
     table = [(k, v, "t", 0, o, None, 0) for k, v, o in rows]
