Keep a first batch once in activity_typed_table

Symptom: activity_typed_table stored each batch twice while it ran, decoded and again without copies, and removed the copies a second time to note the landed offsets.
Evidence: On 4.8 million records the profiler gave 1410 CPU seconds a GB and 221 MB shuffled. One stage did nothing but store the decoded batch for the next one to read.
Fix: A first batch goes straight from decoding to the removal of copies, and both tables and the landed offsets are written from the rows kept there. Later batches are still stored first, as their offsets are also compared with earlier ones. The readings table and the profit lines share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1735 -> 1537 s, shuffle 4.92 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 14.50 -> 6.77 GB, longest task 32 -> 53 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 13090 -> 6241 s, shuffle 28.38 -> 12.77 GB, spill 18.43 -> 0.00 GB, read 80.08 -> 38.82 GB, longest task 67 -> 58 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 2551 -> 1452 s, shuffle 4.92 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 14.49 -> 6.77 GB, longest task 53 -> 46 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -121,12 +121,15 @@ def land_typed(stream: DataFrame, decode: Callable[[DataFrame], DataFrame], type
                  for name, columns in (("typed", typed), ("quarantine", rejects)))
 
     def write(batch: DataFrame, number: int) -> None:
+        if landed and number:  # Later batches are read twice: their offsets are also compared with earlier ones.
+            batch = batch.persist()
         new = (landed.unseen(batch, number) if landed else batch).withColumn("chunk", F.lit(number)).persist()
         good.replace(new.where("reason is null"))
         bad.replace(new.where("reason is not null"))
         if landed:
-            landed.add(batch, number)
+            landed.add(new, number)
         new.unpersist()
+        batch.unpersist()
 
-    every_batch(rows, job, write, trigger)
+    every_batch(rows, job, write, trigger, keep=False)
     return good.result()

@@ -50,6 +50,22 @@ def envelope(spark, folder, name, rows):
     df.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
 
 
+def test_typed_rows_of_a_first_batch_are_kept_once(spark, tmp_path, monkeypatch):
+    """Later batches are kept a second time, to compare their offsets; copies of earlier records land once."""
+    def kept():
+        return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    folder, counts, add, others = str(tmp_path), [], Landed.add, kept()
+    monkeypatch.setattr(Landed, "add", lambda self, *a: (counts.append(kept() - others), add(self, *a)))
+    for offsets in ([0, 1, 1, 3], [1, 2, 3, 4, 4]):
+        envelope(spark, folder, "topic", [(b"k", b'{"userId":7}' if o % 2 else b"bad", o) for o in offsets])
+        stream = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(f"{folder}/topic.parquet")
+        rows = ST.activity_typed_table(spark, folder, f"{folder}/job", topic=stream)
+    assert counts == [1, 2] and kept() == others
+    assert sorted(r.offset for r in rows.collect()) == [1, 3]
+    assert sorted(r.offset for r in spark.read.parquet(f"{folder}/job/quarantine").where("offset is not null").collect()) == [0, 2, 4]
+
+
 def test_an_old_record_does_not_bring_a_deleted_key_back(spark, tmp_path):
     job, topic = str(tmp_path / "job"), str(tmp_path)
     steps = [([(b"k", b"1", 5), (b"j", b"1", 6), (None, b"x", 7)], {b"k": 5, b"j": 6}), ([(b"k", None, 9)], {b"j": 6}),
